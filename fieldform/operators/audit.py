@@ -21,7 +21,7 @@ from fieldform.functions.json import (
     variant_is_boolean, variant_is_number, variant_member, variant_present, variant_text,
 )
 from fieldform.functions.text import strip_text
-from fieldform.operators.order import dump_row_numbers
+from fieldform.operators.order import global_row_number
 
 # Audit view column -> answer document key (candidate fields are members of q_candidate_info).
 VIEW_FIELDS = (
@@ -168,10 +168,14 @@ def parsed_view(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) ->
 
 
 def numbered_scope(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """In-scope submissions with their dump row numbers (counted over all submissions)."""
-    numbers = dump_row_numbers(submissions, "cce_id")
-    view = parsed_view(submissions, extra_columns).where(F.col("_in_scope"))
-    return view.join(numbers, "cce_id")
+    """In-scope submissions with their dump row numbers (counted over all submissions).
+
+    The payloads are parsed first, so the range shuffle that numbers the rows moves the dozen
+    audited answers rather than whole documents; the scope filter comes after numbering.
+    """
+    view = parsed_view(submissions, extra_columns)
+    numbered = global_row_number(view, [F.col("cce_id").asc()], "row_number", start=2)
+    return numbered.where(F.col("_in_scope"))
 
 
 def audit_view(submissions: DataFrame) -> DataFrame:

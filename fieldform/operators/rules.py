@@ -184,17 +184,24 @@ def verdict_fields(v: Column, hits: list[tuple[str, Column, Column]]) -> list[Co
 
 
 # ---- stored long tables -----------------------------------------------------------------------
+#
+# The functions below expect a long table without exact copies (see ``distinct_answers``), ideally
+# partitioned by response_id: then the context aggregate and its join back need no new shuffle.
 
 def distinct_answers(long_df: DataFrame) -> DataFrame:
     """A stored long table with exact copies removed: one row per (response_id, ord)."""
     return long_df.dropDuplicates(["response_id", "ord"])
 
 
+CONTEXT_RULES = ("tin_required", "id_required", "selected_category_required", "other_category_missing",
+                 "other_category_valid")
+
+
 def response_context(long_df: DataFrame, spec: Questionnaire) -> DataFrame:
-    """One row per response with the context the cross-field rules need.
+    """One row per response with the context the cross-field rules need: whether a tax number and
+    an id number were given, and the sorted set of selected categories.
 
-    Built from a partial aggregate, so a response with very many rows costs one small row per
-    map task. Duplicated rows do not matter (max and set union are idempotent).
+    A partial aggregate (max and set union are idempotent, so copies would not matter).
     """
     q, v = F.col("question_key"), F.col("value")
     rows = long_df.where(q.isin(TIN_KEY, *ID_KEYS, CATEGORY_KEY))
@@ -205,30 +212,28 @@ def response_context(long_df: DataFrame, spec: Questionnaire) -> DataFrame:
     )
 
 
-def stored_context() -> Context:
+def stored_context(spec: Questionnaire) -> Context:
     selected = F.coalesce(F.col("_selected"), F.array().cast("array<string>"))
     return Context(
         selected=selected,
         has_tin=F.coalesce(F.col("_has_tin"), F.lit(False)),
         has_id=F.coalesce(F.col("_has_id"), F.lit(False)),
-        other_selected=F.array_contains(selected, "other"),
+        other_selected=F.array_contains(selected, spec.other_suffix),
     )
 
 
-def with_context(long_df: DataFrame, spec: Questionnaire, context_from: DataFrame | None = None) -> DataFrame:
-    """Attach the response context by a left join on response_id (a response without context
-    rows gets the empty context). Adaptive execution splits a skewed response if needed."""
-    ctx = response_context(context_from if context_from is not None else long_df, spec)
-    return long_df.join(ctx, "response_id", "left")
+def with_context(rows: DataFrame, spec: Questionnaire, context_from: DataFrame) -> DataFrame:
+    """Attach the response context by a left join on response_id; a response without context
+    rows gets the empty context."""
+    return rows.join(response_context(context_from, spec), "response_id", "left")
 
 
-def flag_stored_answers(long_df: DataFrame, spec: Questionnaire) -> DataFrame:
-    """Flags, verdict and reasons for every distinct answer of a stored long table."""
+def flag_stored_answers(answers: DataFrame, spec: Questionnaire) -> DataFrame:
+    """Every column of the (distinct) long table plus the six flags, dq_pass and dq_failed_reason."""
     rules = rules_for(spec)
-    rows = with_context(distinct_answers(long_df), spec, context_from=long_df)
-    hits = rule_hits_for_column(rules, F.col("question_key"), F.col("value"), F.col("category"), stored_context())
-    keep = [c for c in long_df.columns]
-    return rows.select(*keep, *verdict_fields(F.col("value"), hits))
+    rows = with_context(answers, spec, context_from=answers)
+    hits = rule_hits_for_column(rules, F.col("question_key"), F.col("value"), F.col("category"), stored_context(spec))
+    return rows.select(*answers.columns, *verdict_fields(F.col("value"), hits))
 
 
 RULE_QUERIES = {
@@ -245,17 +250,15 @@ RULE_QUERIES = {
 }
 
 
-def check_stored_answers(long_df: DataFrame, spec: Questionnaire, rule_names: tuple[str, ...]) -> DataFrame:
-    """One rule (or a pair) over a stored long table: one row per distinct answer of the rule's
-    keys, with ``ok`` (never null) and the reason when it fires."""
+def check_stored_answers(answers: DataFrame, spec: Questionnaire, rule_names: tuple[str, ...]) -> DataFrame:
+    """One rule (or a pair) over a distinct long table: one row per answer of the rules' keys,
+    with ``ok`` (never null) and the first fired reason (null when none fires)."""
     rules = tuple(r for r in rules_for(spec) if r.name in rule_names)
     keys = sorted({k for r in rules for k in r.keys})
-    needs_context = any(r.name in ("tin_required", "id_required", "selected_category_required",
-                                   "other_category_missing", "other_category_valid") for r in rules)
-    rows = distinct_answers(long_df.where(F.col("question_key").isin(keys)))
-    if needs_context:
-        rows = with_context(rows, spec, context_from=long_df)
-        ctx = stored_context()
+    rows = answers.where(F.col("question_key").isin(keys))
+    if any(r.name in CONTEXT_RULES for r in rules):
+        rows = with_context(rows, spec, context_from=answers)
+        ctx = stored_context(spec)
     else:
         empty = F.array().cast("array<string>")
         ctx = Context(empty, F.lit(False), F.lit(False), F.lit(False))
