@@ -23,8 +23,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldform.functions import sql
 from fieldform.functions.text import clean_text, column_key
-from fieldform.operators.reshape import Group, ReshapeOptions, group_array, staged_groups
+from fieldform.operators.reshape import Element, Group, ReshapeOptions, group_array, staged_groups
 from fieldform.operators.rules import ALL_FLAG_COLUMNS
 from fieldform.spec import Questionnaire
 
@@ -33,43 +34,37 @@ DEFAULT_JOINER = " | "
 
 # ---- folding answer groups inside the row --------------------------------------------------
 
-def _join_distinct(values: Column, joiner: str) -> Column:
+def _join_distinct(values: str, joiner: str) -> str:
     """Distinct non-null texts of an array in first-seen order, joined; null when none."""
-    return F.nullif(F.array_join(F.array_distinct(values), joiner), F.lit(""))
+    return f"nullif(array_join(array_distinct({values}), {sql.lit(joiner)}), '')"
 
 
-def _fold(groups: list[Group], joiner: str, flags: Sequence[str]) -> list[tuple[str, Column]]:
-    """(suffix, Column) pairs: the merged value and each requested flag of a list of groups."""
+def _fold(groups: list[Group], joiner: str, flags: Sequence[str]) -> list[tuple[str, str]]:
+    """(suffix, SQL) pairs: the merged value and each requested flag of a list of groups."""
     static = [e for g in groups for e in g.static]
     dynamic = [d for g in groups for d in g.dynamic]
-    out: list[tuple[str, Column]] = []
+    out: list[tuple[str, str]] = []
     if not dynamic:
-        def member(e, name):
-            return e.struct[name] if e.exists is None else F.when(e.exists, e.struct[name])
-        out.append(("", _join_distinct(F.array(*[member(e, "value") for e in static]), joiner)))
-        exists = [F.lit(True) if e.exists is None else e.exists for e in static]
-        any_exists = exists[0]
-        for x in exists[1:]:
-            any_exists = any_exists | x
+        def member(e: Element, name: str) -> str:
+            return f"{e.struct}.{name}" if e.exists is None else f"CASE WHEN {e.exists} THEN {e.struct}.{name} END"
+        out.append(("", _join_distinct("array(" + ", ".join(member(e, "value") for e in static) + ")", joiner)))
+        any_exists = "true" if any(e.exists is None for e in static) else "(" + " OR ".join(e.exists for e in static) + ")"
         for flag in flags:
             if flag == "dq_failed_reason":
-                reasons = [F.nullif(member(e, flag), F.lit("")) for e in static]
-                out.append((flag, _join_distinct(F.array(*reasons), ";")))
+                reasons = ", ".join(f"nullif({member(e, flag)}, '')" for e in static)
+                out.append((flag, _join_distinct(f"array({reasons})", ";")))
             else:
-                ok = F.lit(True)
-                for e, x in zip(static, exists):
-                    ok = ok & (~x | e.struct[flag]) if e.exists is not None else ok & e.struct[flag]
-                out.append((flag, F.when(any_exists, ok)))
+                parts = [f"{e.struct}.{flag}" if e.exists is None else f"(NOT {e.exists} OR {e.struct}.{flag})"
+                         for e in static]
+                out.append((flag, f"CASE WHEN {any_exists} THEN ({' AND '.join(parts)}) END"))
         return out
-    arr = group_array(Group("", None, static=static, dynamic=dynamic)) if static else (
-        dynamic[0] if len(dynamic) == 1 else F.concat(*dynamic))
-    out.append(("", _join_distinct(F.filter(F.transform(arr, lambda x: x["value"]), lambda s: s.isNotNull()), joiner)))
+    arr = group_array(Group("", None, static=static, dynamic=dynamic))
+    out.append(("", _join_distinct(f"filter(transform({arr}, a -> a.value), s -> s IS NOT NULL)", joiner)))
     for flag in flags:
         if flag == "dq_failed_reason":
-            reasons = F.filter(F.transform(arr, lambda x: x[flag]), lambda r: r != "")
-            out.append((flag, _join_distinct(reasons, ";")))
+            out.append((flag, _join_distinct(f"filter(transform({arr}, a -> a.{flag}), r -> r != '')", ";")))
         else:
-            out.append((flag, F.when(F.size(arr) > 0, F.forall(arr, lambda x: x[flag]))))
+            out.append((flag, f"CASE WHEN size({arr}) > 0 THEN forall({arr}, a -> a.{flag}) END"))
     return out
 
 
@@ -99,28 +94,33 @@ def wide_from_extract(df: DataFrame, spec: Questionnaire, *, by: str = "question
             g.key if g.category in (None, "", "all") else f"{g.key}{col_sep}{g.category}")
         by_key.setdefault(name, []).append(g)
     wanted = list(keys) if keys is not None else _all_keys(spec, df, by, col_sep)
-    meta = [F.col(c) for c in meta_names]
     sep = "__" if by == "question" else col_sep
-    value_cols, flag_cols = [], []
+    value_cols: list[tuple[str, str]] = []
+    flag_cols: list[tuple[str, str]] = []
     for name in wanted:
         gs = by_key.get(name)
         if gs is None:
-            value_cols.append(F.lit(None).cast("string").alias(name))
-            flag_cols += [F.lit(None).cast("string" if f == "dq_failed_reason" else "boolean").alias(f"{name}{sep}{f}")
+            value_cols.append((name, sql.NULL_STRING))
+            flag_cols += [(f"{name}{sep}{f}", sql.NULL_STRING if f == "dq_failed_reason" else "CAST(NULL AS BOOLEAN)")
                           for f in flag_list]
             continue
         for suffix, c in _fold(gs, joiner, flag_list):
             if suffix == "":
-                value_cols.append(c.alias(name))
+                value_cols.append((name, c))
             else:
-                flag_cols.append(c.alias(f"{name}{sep}{suffix}"))
+                flag_cols.append((f"{name}{sep}{suffix}", c))
     if by == "question":
-        return order_question_columns(staged.select(*meta, *value_cols, *flag_cols), spec)
-    # by category: all values first, then one block per flag, each in key order
-    return staged.select(*meta, *value_cols, *_flag_blocks(flag_cols, wanted, flag_list, sep))
+        named = value_cols + flag_cols
+        order = ordered_question_columns([n for n, _ in named], spec.meta_columns)
+        exprs = dict(named)
+        body = [f"{exprs[n]} AS {sql.ident(n)}" for n in order]
+    else:
+        # by category: all values first, then one block per flag, each in key order
+        body = [f"{e} AS {sql.ident(n)}" for n, e in value_cols + _flag_blocks(flag_cols, wanted, flag_list)]
+    return staged.selectExpr(*[sql.ident(c) for c in meta_names], *body)
 
 
-def _flag_blocks(flag_cols: list[Column], keys: list[str], flags: list[str], sep: str) -> list[Column]:
+def _flag_blocks(flag_cols: list[tuple[str, str]], keys: list[str], flags: list[str]) -> list[tuple[str, str]]:
     per_key = len(flags)
     ordered = []
     for fi in range(per_key):

@@ -15,15 +15,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from fieldform.functions.json import json_map
-from fieldform.functions.lists import list_items
-from fieldform.functions.text import clean_text, is_truthy
-from fieldform.operators.rules import (
-    ALL_FLAG_COLUMNS, Context, Rule, rule_hits_for_key, rules_for, verdict_fields,
-)
+from pyspark.sql import DataFrame
+
+from fieldform.functions import sql
+from fieldform.operators.rules import ALL_FLAG_COLUMNS, Context, Rule, rule_hits_for_key, rules_for, verdict_fields
 from fieldform.spec import Emit, Questionnaire
 
 ANSWER_FIELDS = ("question_key", "category", "value", "source", "original_field")
@@ -31,23 +26,25 @@ ANSWER_FIELDS = ("question_key", "category", "value", "source", "original_field"
 
 @dataclass
 class Element:
-    """One answer whose existence is known per row (``exists`` None means always)."""
+    """One answer (SQL text of its struct) whose existence is known per row (``exists`` None
+    means always)."""
 
-    struct: Column
-    exists: Column | None = None
+    struct: str
+    exists: str | None = None
 
-    def or_null(self) -> Column:
-        return self.struct if self.exists is None else F.when(self.exists, self.struct)
+    def or_null(self) -> str:
+        return self.struct if self.exists is None else f"CASE WHEN {self.exists} THEN {self.struct} END"
 
 
 @dataclass
 class Group:
-    """The answers of one (question key, category) pair of a submission."""
+    """The answers of one (question key, category) pair of a submission: fixed answers and
+    answer lists (SQL text of ``array<struct>`` values)."""
 
     key: str
     category: str | None
     static: list[Element] = field(default_factory=list)
-    dynamic: list[Column] = field(default_factory=list)
+    dynamic: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -60,6 +57,10 @@ def _name(prefix: str, column: str) -> str:
     return f"__{prefix}_{column}"
 
 
+def _ref(prefix: str, column: str) -> str:
+    return sql.ident(_name(prefix, column))
+
+
 def prepare(df: DataFrame, spec: Questionnaire) -> DataFrame:
     """First stage: every cell the layout reads, cleaned once, plus the row's rule context.
 
@@ -69,17 +70,24 @@ def prepare(df: DataFrame, spec: Questionnaire) -> DataFrame:
     cols = list(df.columns)
     present = set(cols)
     meta = [c for c in spec.meta_columns if c in present]
-    out: list[Column] = [F.col(c) for c in meta]
+    out: list[str] = [sql.ident(c) for c in meta]
     done: set[str] = set()
-
-    def add(name: str, expr: Column) -> None:
+    # multi-select cells are trimmed once in a stage of their own: the decoder reads them often
+    list_cells = [c for e in spec.layout if e.kind in ("list", "per_category_list")
+                  for c in ([e.column.format(s=s) for s in (e.only or spec.suffixes)] if "{s}" in e.column else [e.column])
+                  if c in present]
+    list_cells = list(dict.fromkeys(list_cells))
+    if list_cells:
+        df = df.selectExpr("*", *[f"{sql.strip_text(sql.ident(c))} AS {_ref('s', c)}" for c in list_cells])
+
+    def add(name: str, expr: str) -> None:
         if name not in done:
             done.add(name)
-            out.append(expr.alias(name))
+            out.append(f"{expr} AS {sql.ident(name)}")
 
     for c in spec.categories:
         if c.flag_key in present:
-            add(_name("t", c.flag_key), is_truthy(F.col(c.flag_key), spec.truthy))
+            add(_name("t", c.flag_key), sql.is_truthy(sql.ident(c.flag_key), spec.truthy))
     for emit in spec.layout:
         if emit.column is None:
             continue
@@ -87,82 +95,78 @@ def prepare(df: DataFrame, spec: Questionnaire) -> DataFrame:
         for column in names:
             if column not in present:
                 continue
+            cell = sql.ident(column)
             if emit.kind in ("list", "per_category_list"):
-                add(_name("l", column), list_items(F.col(column)))
+                add(_name("l", column), sql.list_items(_ref("s", column)))
             elif emit.kind == "gps":
-                cell = F.col(column)
-                point = F.from_json(cell, "struct<latitude:string,longitude:string>")
-                add(_name("gobj", column), json_map(cell).isNotNull())
-                add(_name("glat", column), clean_text(point["latitude"]))
-                add(_name("glon", column), clean_text(point["longitude"]))
-                add(_name("v", column), clean_text(cell))
+                point = f"from_json({cell}, 'struct<latitude:string,longitude:string>')"
+                add(_name("gobj", column), sql.json_object_test(cell))
+                add(_name("glat", column), sql.clean_text(f"{point}.latitude"))
+                add(_name("glon", column), sql.clean_text(f"{point}.longitude"))
+                add(_name("v", column), sql.clean_text(cell))
             else:
-                add(_name("v", column), clean_text(F.col(column)))
+                add(_name("v", column), sql.clean_text(cell))
     for column in spec.passthrough_columns(cols):
-        add(_name("v", column), clean_text(F.col(column)))
+        add(_name("v", column), sql.clean_text(sql.ident(column)))
 
-    def clean(c: str) -> Column:
-        return clean_text(F.col(c)) if c in present else F.lit(None).cast("string")
+    def clean(c: str) -> str:
+        return sql.clean_text(sql.ident(c)) if c in present else sql.NULL_STRING
 
-    selected = F.array_compact(F.array(*[
-        F.when(is_truthy(F.col(c.flag_key), spec.truthy), F.lit(c.suffix)) if c.flag_key in present
-        else F.lit(None).cast("string")
-        for c in spec.categories
-    ]))
-    add("__sel", selected)
-    add("__has_tin", clean("q_tin_number").isNotNull())
-    add("__has_id", F.coalesce(clean("q_vca_id_number"), clean("fr_id_number")).isNotNull())
-    return df.select(*out).withColumn("__other", F.array_contains(F.col("__sel"), spec.other_suffix))
+    picks = [f"CASE WHEN {sql.is_truthy(sql.ident(c.flag_key), spec.truthy)} THEN {sql.lit(c.suffix)} END"
+             if c.flag_key in present else sql.NULL_STRING for c in spec.categories]
+    add("__sel", f"array_compact(array({', '.join(picks)}))")
+    add("__has_tin", f"({clean('q_tin_number')} IS NOT NULL)")
+    add("__has_id", f"(coalesce({clean('q_vca_id_number')}, {clean('fr_id_number')}) IS NOT NULL)")
+    return df.selectExpr(*out)
 
 
-def prepared_context() -> Context:
-    return Context(selected=F.col("__sel"), has_tin=F.col("__has_tin"), has_id=F.col("__has_id"),
-                   other_selected=F.col("__other"))
+def prepared_context(spec: Questionnaire) -> Context:
+    return Context(selected="__sel", has_tin="__has_tin", has_id="__has_id",
+                   other_selected=f"array_contains(__sel, {sql.lit(spec.other_suffix)})")
 
 
-def _answer(key: str, category: str | None, value: Column, source: str, original: str,
-            rules: tuple[Rule, ...] | None, ctx: Context) -> Column:
-    cat = F.lit(category).cast("string")
-    fields = [F.lit(key).alias("question_key"), cat.alias("category"), value.alias("value"),
-              F.lit(source).alias("source"), F.lit(original).alias("original_field")]
+def _answer(key: str, category: str | None, value: str, source: str, original: str,
+            rules: tuple[Rule, ...] | None, ctx: Context) -> str:
+    cat = sql.lit(category)
+    fields = [("question_key", sql.lit(key)), ("category", cat), ("value", value), ("source", sql.lit(source)),
+              ("original_field", sql.lit(original))]
     if rules is not None:
         fields += verdict_fields(value, rule_hits_for_key(rules, key, value, cat, ctx))
-    return F.struct(*fields)
+    return "named_struct(" + ", ".join(f"'{n}', {e}" for n, e in fields) + ")"
 
 
-def answer_groups(prepared: DataFrame, spec: Questionnaire, source_columns: list[str],
-                  options: ReshapeOptions = ReshapeOptions()) -> list[Group]:
+def answer_groups(spec: Questionnaire, source_columns: list[str], options: ReshapeOptions = ReshapeOptions()
+                  ) -> list[Group]:
     """The answer groups of every submission row, in emission order, over :func:`prepare` output.
 
     ``source_columns`` are the columns of the extract before preparation.
     """
     cols = set(source_columns)
     rules = rules_for(spec) if options.with_flags else None
-    ctx = prepared_context()
-    null = F.lit(None).cast("string")
+    ctx = prepared_context(spec)
     groups: list[Group] = []
 
-    def value_of(c: str) -> Column:
-        return F.col(_name("v", c)) if c in cols else null
+    def value_of(c: str) -> str:
+        return _ref("v", c) if c in cols else sql.NULL_STRING
 
-    def labelled(v: Column, suffix: str, emit: Emit) -> Column:
+    def labelled(v: str, suffix: str, emit: Emit) -> str:
         if options.label_categories and emit.labelled:
-            return F.concat(F.lit(spec.category(suffix).code + ": "), v)
+            return f"concat({sql.lit(spec.category(suffix).code + ': ')}, {v})"
         return v
 
-    def list_answers(emit: Emit, column: str, category: str | None, suffix: str | None) -> Column:
-        items = F.col(_name("l", column)) if column in cols else F.array().cast("array<string>")
-        padded = F.when(F.size(items) == 0, F.array(null)).otherwise(items)
-        return F.transform(padded, lambda x: _answer(
-            emit.key, category, labelled(x, suffix, emit) if suffix else x, emit.source, column, rules, ctx))
+    def list_answers(emit: Emit, column: str, category: str | None, suffix: str | None) -> str:
+        items = _ref("l", column) if column in cols else sql.EMPTY_STRINGS
+        padded = f"CASE WHEN size({items}) = 0 THEN array({sql.NULL_STRING}) ELSE {items} END"
+        body = _answer(emit.key, category, labelled("x", suffix, emit) if suffix else "x", emit.source, column, rules, ctx)
+        return f"transform({padded}, x -> {body})"
 
     for emit in spec.layout:
         if emit.kind == "flags":
             for c in spec.categories:
                 if c.flag_key not in cols:
                     continue
-                el = Element(_answer(emit.key, c.suffix, F.lit(c.label), emit.source, c.flag_key, rules, ctx),
-                             F.col(_name("t", c.flag_key)))
+                el = Element(_answer(emit.key, c.suffix, sql.lit(c.label), emit.source, c.flag_key, rules, ctx),
+                             _ref("t", c.flag_key))
                 groups.append(Group(emit.key, c.suffix, static=[el]))
         elif emit.kind == "scalar":
             if emit.column not in cols and emit.optional:
@@ -187,10 +191,11 @@ def answer_groups(prepared: DataFrame, spec: Questionnaire, source_columns: list
             if emit.column not in cols:
                 continue
             lat_key, lon_key, raw_key = spec.gps_question_keys()
-            is_object = F.col(_name("gobj", emit.column))
-            lat = Element(_answer(lat_key, None, F.col(_name("glat", emit.column)), emit.source, emit.column, rules, ctx), is_object)
-            lon = Element(_answer(lon_key, None, F.col(_name("glon", emit.column)), emit.source, emit.column, rules, ctx), is_object)
-            raw = Element(_answer(raw_key, None, value_of(emit.column), emit.source, emit.column, rules, ctx), ~is_object)
+            is_object = _ref("gobj", emit.column)
+            lat = Element(_answer(lat_key, None, _ref("glat", emit.column), emit.source, emit.column, rules, ctx), is_object)
+            lon = Element(_answer(lon_key, None, _ref("glon", emit.column), emit.source, emit.column, rules, ctx), is_object)
+            raw = Element(_answer(raw_key, None, value_of(emit.column), emit.source, emit.column, rules, ctx),
+                          f"NOT {is_object}")
             groups += [Group(lat_key, None, static=[lat]), Group(lon_key, None, static=[lon]),
                        Group(raw_key, None, static=[raw])]
         else:
@@ -204,25 +209,25 @@ def answer_groups(prepared: DataFrame, spec: Questionnaire, source_columns: list
 def materialize(prepared: DataFrame, groups: list[Group], keep: list[str]) -> tuple[DataFrame, list[Group]]:
     """Second stage: every answer struct and answer list becomes a column of its own, so the
     folds and the explode that follow read each one without rebuilding it."""
-    cols: list[Column] = [F.col(c) for c in keep]
+    cols: list[str] = [sql.ident(c) for c in keep]
     out: list[Group] = []
     i = 0
     for g in groups:
         ng = Group(g.key, g.category)
         for e in g.static:
-            cols.append(e.struct.alias(f"__e{i}"))
+            cols.append(f"{e.struct} AS __e{i}")
             exists = None
             if e.exists is not None:
-                cols.append(e.exists.alias(f"__x{i}"))
-                exists = F.col(f"__x{i}")
-            ng.static.append(Element(F.col(f"__e{i}"), exists))
+                cols.append(f"{e.exists} AS __x{i}")
+                exists = f"__x{i}"
+            ng.static.append(Element(f"__e{i}", exists))
             i += 1
         for d in g.dynamic:
-            cols.append(d.alias(f"__d{i}"))
-            ng.dynamic.append(F.col(f"__d{i}"))
+            cols.append(f"{d} AS __d{i}")
+            ng.dynamic.append(f"__d{i}")
             i += 1
         out.append(ng)
-    return prepared.select(*cols), out
+    return prepared.selectExpr(*cols), out
 
 
 def staged_groups(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = ReshapeOptions()
@@ -233,21 +238,21 @@ def staged_groups(df: DataFrame, spec: Questionnaire, options: ReshapeOptions =
     """
     meta = [c for c in spec.meta_columns if c in df.columns]
     prepared = prepare(df, spec)
-    groups = answer_groups(prepared, spec, list(df.columns), options)
+    groups = answer_groups(spec, list(df.columns), options)
     staged, groups = materialize(prepared, groups, meta)
     return staged, groups, meta
 
 
-def group_array(g: Group) -> Column:
+def group_array(g: Group) -> str:
     """All answers of a group as one array (absent ones removed)."""
     parts = []
     if g.static:
         if all(e.exists is None for e in g.static):
-            parts.append(F.array(*[e.struct for e in g.static]))
+            parts.append("array(" + ", ".join(e.struct for e in g.static) + ")")
         else:
-            parts.append(F.array_compact(F.array(*[e.or_null() for e in g.static])))
+            parts.append("array_compact(array(" + ", ".join(e.or_null() for e in g.static) + "))")
     parts.extend(g.dynamic)
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    return parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
 
 
 def reshape_long(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = ReshapeOptions()) -> DataFrame:
@@ -257,8 +262,8 @@ def reshape_long(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = R
     A single ``posexplode`` over the concatenated answer lists: one scan, no shuffle.
     """
     staged, groups, meta = staged_groups(df, spec, options)
-    answers = F.concat(*[group_array(g) for g in groups])
+    answers = "concat(" + ", ".join(group_array(g) for g in groups) + ")"
     fields = list(ANSWER_FIELDS) + (list(ALL_FLAG_COLUMNS) if options.with_flags else [])
-    exploded = staged.select(*meta, F.posexplode(answers).alias("_pos", "_a"))
-    return exploded.select(*meta, (F.col("_pos") + 1).cast("int").alias("ord"),
-                           *[F.col("_a")[f].alias(f) for f in fields])
+    metas = [sql.ident(c) for c in meta]
+    exploded = staged.selectExpr(*metas, f"posexplode({answers}) AS (_pos, _a)")
+    return exploded.selectExpr(*metas, "CAST(_pos + 1 AS INT) AS ord", *[f"_a.{f} AS {f}" for f in fields])

@@ -17,11 +17,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldform.functions.numbers import lenient_number
-from fieldform.functions.text import clean_text
+from fieldform.functions import sql
 from fieldform.spec import Questionnaire
 
 FLAGS = ("dq_present", "dq_valid_choice", "dq_numeric_ok", "dq_dependency_ok", "dq_contact_ok", "dq_gps_ok")
@@ -46,25 +45,26 @@ GPS_BOUNDS = {"q28_vca_gps_latitude": (90.0, "lat_out_of_range"), "q28_vca_gps_l
 
 @dataclass(frozen=True)
 class Context:
-    """What a rule may know about the whole response besides the answer itself."""
+    """What a rule may know about the whole response besides the answer itself (SQL text)."""
 
-    selected: Column        # array<string> of selected category suffixes
-    has_tin: Column         # boolean: a tax number was given
-    has_id: Column          # boolean: an id number was given (in either source)
-    other_selected: Column  # boolean: the ``other`` category is selected
+    selected: str        # array<string> of selected category suffixes
+    has_tin: str         # boolean: a tax number was given
+    has_id: str          # boolean: an id number was given (in either source)
+    other_selected: str  # boolean: the ``other`` category is selected
+
+
+EMPTY_CONTEXT = Context(sql.EMPTY_STRINGS, "false", "false", "false")
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A quality rule: the flag it clears, the question keys it reads, and ``fires``:
+    (key, value, category, context) -> [(failure condition, reason)] as SQL text, in reason order."""
+
     name: str
     flag: str
     keys: tuple[str, ...]
-    # (key, value, category, context) -> list of (fires, reason) pairs, in reason order
-    fires: Callable[[str, Column, Column, Context], list[tuple[Column, Column]]]
-
-
-def _lit(s: str) -> Column:
-    return F.lit(s)
+    fires: Callable[[str, str, str, Context], list[tuple[str, str]]]
 
 
 def rules_for(spec: Questionnaire) -> tuple[Rule, ...]:
@@ -72,49 +72,49 @@ def rules_for(spec: Questionnaire) -> tuple[Rule, ...]:
     choice_keys = tuple(spec.choice_lists)
 
     def choice(key, v, cat, ctx):
-        options = list(spec.vocabularies[spec.choice_lists[key]])
-        return [(v.isNotNull() & ~v.isin(options), _lit("invalid_choice"))]
+        options = spec.vocabularies[spec.choice_lists[key]]
+        return [(f"({v} IS NOT NULL AND NOT {sql.in_list(v, options)})", "'invalid_choice'")]
 
     def age(key, v, cat, ctx):
-        n = lenient_number(v)
-        return [(n.isNull() | F.isnan(n) | ~n.between(18, 99), _lit("age_out_of_range"))]
+        n = sql.lenient_number(v)
+        return [(f"({n} IS NULL OR isnan({n}) OR NOT ({n} BETWEEN 18 AND 99))", "'age_out_of_range'")]
 
     def quantity(key, v, cat, ctx):
-        n = lenient_number(v)
-        return [(n.isNull() | (n < 0), _lit("invalid_number"))]
+        n = sql.lenient_number(v)
+        return [(f"({n} IS NULL OR {n} < 0)", "'invalid_number'")]
 
     def tin(key, v, cat, ctx):
-        return [((F.lower(v) == "yes") & ~ctx.has_tin, _lit("missing_tin_when_registered"))]
+        return [(f"(lower({v}) = 'yes' AND NOT {ctx.has_tin})", "'missing_tin_when_registered'")]
 
     def id_number(key, v, cat, ctx):
-        return [((F.lower(v) == "yes") & ~ctx.has_id, _lit("missing_id_number_when_available"))]
+        return [(f"(lower({v}) = 'yes' AND NOT {ctx.has_id})", "'missing_id_number_when_available'")]
 
     def selected_required(key, v, cat, ctx):
-        fires = cat.isNotNull() & F.array_contains(ctx.selected, cat) & v.isNull()
-        return [(fires, F.concat(_lit("missing_value_for_selected_category:"), cat))]
+        fires = f"({cat} IS NOT NULL AND array_contains({ctx.selected}, {cat}) AND {v} IS NULL)"
+        return [(fires, f"concat('missing_value_for_selected_category:', {cat})")]
 
     def email(key, v, cat, ctx):
-        bad = ~v.contains("@") | v.startswith("@") | v.endswith("@")
-        return [(v.isNotNull() & bad, _lit("bad_email_format"))]
+        bad = f"(NOT contains({v}, '@') OR startswith({v}, '@') OR endswith({v}, '@'))"
+        return [(f"({v} IS NOT NULL AND {bad})", "'bad_email_format'")]
 
     def phone(key, v, cat, ctx):
-        digits = F.regexp_count(v, _lit(r"\p{Nd}"))
-        return [(v.isNotNull() & ~digits.between(9, 15), _lit("bad_phone_length"))]
+        digits = f"regexp_count({v}, {sql.lit(r'\p{Nd}')})"
+        return [(f"({v} IS NOT NULL AND NOT ({digits} BETWEEN 9 AND 15))", "'bad_phone_length'")]
 
-    labels = list(spec.labels_except_other())
+    labels = spec.labels_except_other()
     aliases = sorted({a.lower() for a in spec.category_aliases})
 
     def other_missing(key, v, cat, ctx):
-        return [(ctx.other_selected & v.isNull(), _lit("missing_q14_when_other_selected"))]
+        return [(f"({ctx.other_selected} AND {v} IS NULL)", "'missing_q14_when_other_selected'")]
 
     def other_valid(key, v, cat, ctx):
-        known = v.isin(labels) | F.lower(v).isin(aliases)
-        return [(ctx.other_selected & v.isNotNull() & ~known, _lit("q14_not_valid_category"))]
+        known = f"({sql.in_list(v, labels)} OR {sql.in_list(f'lower({v})', aliases)})"
+        return [(f"({ctx.other_selected} AND {v} IS NOT NULL AND NOT {known})", "'q14_not_valid_category'")]
 
     def gps(key, v, cat, ctx):
         bound, reason = GPS_BOUNDS[key]
-        n = lenient_number(v)
-        return [(v.isNotNull() & (n.isNull() | F.isnan(n) | (F.abs(n) > bound)), _lit(reason))]
+        n = sql.lenient_number(v)
+        return [(f"({v} IS NOT NULL AND ({n} IS NULL OR isnan({n}) OR abs({n}) > {bound}))", sql.lit(reason))]
 
     return (
         Rule("choice", "dq_valid_choice", choice_keys, choice),
@@ -131,8 +131,8 @@ def rules_for(spec: Questionnaire) -> tuple[Rule, ...]:
     )
 
 
-def rule_hits_for_key(rules: tuple[Rule, ...], key: str, v: Column, cat: Column, ctx: Context,
-                      only: tuple[str, ...] | None = None) -> list[tuple[str, Column, Column]]:
+def rule_hits_for_key(rules: tuple[Rule, ...], key: str, v: str, cat: str, ctx: Context,
+                      only: tuple[str, ...] | None = None) -> list[tuple[str, str, str]]:
     """(flag, fires, reason) for every rule that applies to a known question key."""
     hits = []
     for r in rules:
@@ -141,46 +141,37 @@ def rule_hits_for_key(rules: tuple[Rule, ...], key: str, v: Column, cat: Column,
     return hits
 
 
-def rule_hits_for_column(rules: tuple[Rule, ...], q: Column, v: Column, cat: Column, ctx: Context,
-                         only: tuple[str, ...] | None = None) -> list[tuple[str, Column, Column]]:
-    """(flag, fires, reason) for every rule, gated on a question-key column."""
+def rule_hits_for_column(rules: tuple[Rule, ...], q: str, v: str, cat: str, ctx: Context,
+                         only: tuple[str, ...] | None = None) -> list[tuple[str, str, str]]:
+    """(flag, fires, reason) for every rule, gated on a question-key column ``q``."""
     hits = []
     for r in rules:
         if only is not None and r.name not in only:
             continue
         per_key = [(k, r.fires(k, v, cat, ctx)) for k in r.keys]
-        width = len(per_key[0][1])
-        for i in range(width):
-            fires = F.lit(False)
-            reason = None
-            for k, pairs in per_key:
-                fires = F.when(q == k, F.coalesce(pairs[i][0], F.lit(False))).otherwise(fires)
-                reason = pairs[i][1] if reason is None else F.when(q == k, pairs[i][1]).otherwise(reason)
-            hits.append((r.flag, fires, reason))
+        for i in range(len(per_key[0][1])):
+            fires = " ".join(f"WHEN {q} = {sql.lit(k)} THEN coalesce({pairs[i][0]}, false)" for k, pairs in per_key)
+            reason = " ".join(f"WHEN {q} = {sql.lit(k)} THEN {pairs[i][1]}" for k, pairs in per_key)
+            hits.append((r.flag, f"(CASE {fires} ELSE false END)", f"(CASE {reason} END)"))
     return hits
 
 
-def verdict_fields(v: Column, hits: list[tuple[str, Column, Column]]) -> list[Column]:
-    """The six flags, dq_pass and dq_failed_reason (named Columns) from rule hits."""
-    fired = [(flag, F.coalesce(c, F.lit(False)), reason) for flag, c, reason in hits]
-    out = {"dq_present": v.isNotNull()}
+def verdict_fields(v: str, hits: list[tuple[str, str, str]]) -> list[tuple[str, str]]:
+    """(name, SQL) of the six flags, dq_pass and dq_failed_reason from rule hits."""
+    fired = [(flag, f"coalesce({c}, false)", reason) for flag, c, reason in hits]
+    out = {"dq_present": f"({v} IS NOT NULL)"}
     for flag in FLAGS[1:]:
         conds = [c for f, c, _ in fired if f == flag]
-        ok = F.lit(True)
-        for c in conds:
-            ok = ok & ~c
-        out[flag] = ok
-    passed = out["dq_present"]
-    for flag in FLAGS[1:]:
-        passed = passed & out[flag]
+        out[flag] = "(" + " AND ".join(f"NOT {c}" for c in conds) + ")" if conds else "true"
+    passed = "(" + " AND ".join(out[f] for f in FLAGS) + ")"
     if fired:
-        joined = F.concat_ws(";", *[F.when(c, reason) for _, c, reason in fired])
-        reason = F.when(passed, F.lit("")).otherwise(F.coalesce(F.nullif(joined, F.lit("")), F.lit("failed")))
+        joined = "concat_ws(';', " + ", ".join(f"CASE WHEN {c} THEN {reason} END" for _, c, reason in fired) + ")"
+        reason = f"CASE WHEN {passed} THEN '' ELSE coalesce(nullif({joined}, ''), 'failed') END"
     else:
-        reason = F.when(passed, F.lit("")).otherwise(F.lit("failed"))
+        reason = f"CASE WHEN {passed} THEN '' ELSE 'failed' END"
     out["dq_pass"] = passed
     out["dq_failed_reason"] = reason
-    return [out[name].alias(name) for name in ALL_FLAG_COLUMNS]
+    return [(name, out[name]) for name in ALL_FLAG_COLUMNS]
 
 
 # ---- stored long tables -----------------------------------------------------------------------
@@ -213,13 +204,9 @@ def response_context(long_df: DataFrame, spec: Questionnaire) -> DataFrame:
 
 
 def stored_context(spec: Questionnaire) -> Context:
-    selected = F.coalesce(F.col("_selected"), F.array().cast("array<string>"))
-    return Context(
-        selected=selected,
-        has_tin=F.coalesce(F.col("_has_tin"), F.lit(False)),
-        has_id=F.coalesce(F.col("_has_id"), F.lit(False)),
-        other_selected=F.array_contains(selected, spec.other_suffix),
-    )
+    selected = f"coalesce(_selected, {sql.EMPTY_STRINGS})"
+    return Context(selected=selected, has_tin="coalesce(_has_tin, false)", has_id="coalesce(_has_id, false)",
+                   other_selected=f"array_contains({selected}, {sql.lit(spec.other_suffix)})")
 
 
 def with_context(rows: DataFrame, spec: Questionnaire, context_from: DataFrame) -> DataFrame:
@@ -232,8 +219,9 @@ def flag_stored_answers(answers: DataFrame, spec: Questionnaire) -> DataFrame:
     """Every column of the (distinct) long table plus the six flags, dq_pass and dq_failed_reason."""
     rules = rules_for(spec)
     rows = with_context(answers, spec, context_from=answers)
-    hits = rule_hits_for_column(rules, F.col("question_key"), F.col("value"), F.col("category"), stored_context(spec))
-    return rows.select(*answers.columns, *verdict_fields(F.col("value"), hits))
+    hits = rule_hits_for_column(rules, "question_key", "value", "category", stored_context(spec))
+    flags = [f"{expr} AS {name}" for name, expr in verdict_fields("value", hits)]
+    return rows.selectExpr(*[sql.ident(c) for c in answers.columns], *flags)
 
 
 RULE_QUERIES = {
@@ -260,12 +248,8 @@ def check_stored_answers(answers: DataFrame, spec: Questionnaire, rule_names: tu
         rows = with_context(rows, spec, context_from=answers)
         ctx = stored_context(spec)
     else:
-        empty = F.array().cast("array<string>")
-        ctx = Context(empty, F.lit(False), F.lit(False), F.lit(False))
-    hits = rule_hits_for_column(rules, F.col("question_key"), F.col("value"), F.col("category"), ctx)
-    fired_any = F.lit(False)
-    reason = F.lit(None).cast("string")
-    for _, c, r in reversed(hits):
-        reason = F.when(c, r).otherwise(reason)
-        fired_any = fired_any | c
-    return rows.select("response_id", "ord", (~fired_any).alias("ok"), reason.alias("reason"))
+        ctx = EMPTY_CONTEXT
+    hits = rule_hits_for_column(rules, "question_key", "value", "category", ctx)
+    ok = "NOT (" + " OR ".join(c for _, c, _ in hits) + ")"
+    reason = "CASE " + " ".join(f"WHEN {c} THEN {r}" for _, c, r in hits) + " END"
+    return rows.selectExpr("response_id", "ord", f"{ok} AS ok", f"{reason} AS reason")
