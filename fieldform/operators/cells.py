@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldform.functions import sql
 from fieldform.functions.json import json_map
-from fieldform.functions.lists import list_items
 from fieldform.functions.text import clean_text, is_truthy, parse_boolean
 from fieldform.operators.extract import OBJECT_COLUMNS
 from fieldform.spec import Questionnaire
@@ -39,9 +39,9 @@ def clean_text_cells(extract: DataFrame) -> DataFrame:
     """(cce_id, column_name, value) for every cell except cce_id: trimmed of Unicode white
     space, blank made null. Inner spaces, case, accents and the text ``NA`` are kept."""
     cols = [c for c in extract.columns if c != "cce_id"]
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), clean_text(F.col(c).cast("string")).alias("value"))
-                      for c in cols])
-    return extract.select("cce_id", F.inline(cells))
+    cells = ", ".join(f"named_struct('column_name', {sql.lit(c)}, 'value', "
+                      f"{sql.clean_text(f'CAST({sql.ident(c)} AS STRING)')})" for c in cols)
+    return extract.selectExpr("cce_id", f"inline(array({cells}))")
 
 
 def list_columns(extract: DataFrame) -> list[str]:
@@ -53,8 +53,10 @@ def list_columns(extract: DataFrame) -> list[str]:
 def list_item_cells(extract: DataFrame) -> DataFrame:
     """(cce_id, column_name, pos, item) for every kept item of every multi-select cell."""
     cols = list_columns(extract)
-    per_col = F.array(*[F.struct(F.lit(c).alias("column_name"), list_items(F.col(c)).alias("items")) for c in cols])
-    cells = extract.select("cce_id", F.inline(per_col))
+    trimmed = extract.selectExpr("cce_id", *[f"{sql.strip_text(sql.ident(c))} AS {sql.ident(c)}" for c in cols])
+    per_col = ", ".join(f"named_struct('column_name', {sql.lit(c)}, 'items', {sql.list_items(sql.ident(c))})"
+                        for c in cols)
+    cells = trimmed.selectExpr("cce_id", f"inline(array({per_col}))")
     return cells.select("cce_id", "column_name", F.posexplode("items").alias("_p", "item")).select(
         "cce_id", "column_name", (F.col("_p") + 1).cast("int").alias("pos"), "item")
 

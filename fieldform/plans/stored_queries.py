@@ -128,3 +128,153 @@ def question_flags_per_response(spark: SparkSession, tables_dir: str) -> DataFra
 def quality_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pass rate of each quality dimension over all stored answers."""
     return stored.flag_pass_rates(flagged_answers(spark, tables_dir).select(*rules.FLAGS, "dq_pass"))
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
+
+# Stored answers without exact copies.
+_DISTINCT_ANSWERS = "(SELECT DISTINCT ON (response_id, ord) * FROM answer_rows)"
+
+# Trimmed text, blank as null (Unicode white space at either end).
+_TRIM = r"nullif(regexp_replace(regexp_replace(value, '^[\s\p{Z}]+', ''), '[\s\p{Z}]+$', ''), '')"
+
+COLLECT_SELECTED_CATEGORIES_SQL = f"""
+SELECT response_id,
+       coalesce(list_sort(list_distinct(list(category) FILTER (WHERE question_key = 'q13_business_category'
+                                                               AND category IS NOT NULL))), []) AS selected
+FROM {_DISTINCT_ANSWERS} a GROUP BY response_id
+"""
+
+JOINED_ANSWERS_SQL = f"""
+WITH v AS (SELECT response_id, question_key, ord, {_TRIM} AS v FROM {_DISTINCT_ANSWERS} a),
+     firsts AS (SELECT response_id, question_key, v, min(ord) AS o FROM v GROUP BY ALL)
+SELECT response_id, question_key,
+       nullif(string_agg(v, ' | ' ORDER BY o) FILTER (WHERE v IS NOT NULL), '') AS joined
+FROM firsts GROUP BY response_id, question_key
+"""
+
+PRESENCE_RATE_BY_QUESTION_SQL = f"""
+SELECT question_key, count(*) AS rows, count({_TRIM}) AS present, count({_TRIM}) / count(*) AS present_rate
+FROM {_DISTINCT_ANSWERS} a GROUP BY question_key
+"""
+
+CATEGORY_COLUMN_KEY_SQL = """
+SELECT DISTINCT question_key, category,
+       CASE WHEN category IS NULL OR category = '' OR category = 'all' THEN question_key
+            ELSE question_key || '__' || category END AS column_key
+FROM answer_rows
+"""
+
+CHOICE_CHECK_SQL = f"""
+WITH keys(question_key, list_name) AS (VALUES
+  ('q1_type_of_vca', 'type_of_vca'), ('q2_vca_position', 'vca_position'),
+  ('q22_type_of_coffee', 'type_of_coffee'), ('q22_type_of_coffee_all', 'type_of_coffee'),
+  ('q23_coffee_form', 'coffee_form'), ('q23_coffee_form_all', 'coffee_form'),
+  ('q26_receive_coffee_from', 'receive_coffee_from'), ('q26_receive_coffee_from_all', 'receive_coffee_from')),
+rows AS (SELECT a.response_id, a.ord, a.value, k.list_name FROM {_DISTINCT_ANSWERS} a JOIN keys k USING (question_key)),
+judged AS (SELECT r.*, value IS NOT NULL AND NOT EXISTS (
+             SELECT 1 FROM choice_options o WHERE o.list_name = r.list_name AND o.option = r.value) AS fires
+           FROM rows r)
+SELECT response_id, ord, NOT fires AS ok, CASE WHEN fires THEN 'invalid_choice' END AS reason FROM judged
+"""
+
+# Lenient number reading of a text ``v``: first token when it is a decimal, else digits only.
+_DEC = r"'^[+-]?(([0-9](_?[0-9])*)(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-9])*)([eE][+-]?[0-9](_?[0-9])*)?$|^[+-]?([nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY])$'"
+
+
+def _number(v: str) -> str:
+    first = f"regexp_extract(replace({v}, ',', ' '), '^[\\s\\p{{Z}}]*([^\\s\\p{{Z}}]+)', 1)"
+    digits = f"regexp_replace({v}, '[^0-9.\\-]', '', 'g')"
+    return (f"coalesce(CASE WHEN regexp_full_match({first}, {_DEC}) THEN TRY_CAST(replace({first}, '_', '') AS DOUBLE) END, "
+            f"CASE WHEN regexp_full_match({digits}, {_DEC}) THEN TRY_CAST(replace({digits}, '_', '') AS DOUBLE) END)")
+
+
+PARSE_NUMBER_COLUMNS_SQL = f"""
+SELECT DISTINCT value, {_number('value')} AS number FROM answer_rows
+WHERE question_key IN ('q18_max_operating_capacity', 'q19_max_storage', 'q20_hullers_operated',
+                       'q25_annual_kgs_received') AND value IS NOT NULL
+"""
+
+AGE_RANGE_CHECK_SQL = f"""
+WITH r AS (SELECT response_id, ord, {_number('value')} AS n FROM {_DISTINCT_ANSWERS} a WHERE question_key = 'q4_age'),
+j AS (SELECT *, n IS NULL OR isnan(n) OR n < 18 OR n > 99 AS fires FROM r)
+SELECT response_id, ord, NOT fires AS ok, CASE WHEN fires THEN 'age_out_of_range' END AS reason FROM j
+"""
+
+NON_NEGATIVE_CHECK_SQL = f"""
+WITH r AS (SELECT response_id, ord, {_number('value')} AS n FROM {_DISTINCT_ANSWERS} a
+           WHERE question_key IN ('q18_max_operating_capacity', 'q19_max_storage', 'q20_hullers_operated',
+                                  'q25_annual_kgs_received')),
+j AS (SELECT *, n IS NULL OR n < 0 AS fires FROM r)
+SELECT response_id, ord, NOT fires AS ok, CASE WHEN fires THEN 'invalid_number' END AS reason FROM j
+"""
+
+GPS_RANGE_CHECK_SQL = f"""
+WITH r AS (SELECT response_id, ord, question_key, value, {_number('value')} AS n FROM {_DISTINCT_ANSWERS} a
+           WHERE question_key IN ('q28_vca_gps_latitude', 'q28_vca_gps_longitude')),
+j AS (SELECT *, value IS NOT NULL AND (n IS NULL OR isnan(n) OR abs(n) >
+        CASE WHEN question_key = 'q28_vca_gps_latitude' THEN 90 ELSE 180 END) AS fires FROM r)
+SELECT response_id, ord, NOT fires AS ok,
+       CASE WHEN fires THEN CASE WHEN question_key = 'q28_vca_gps_latitude' THEN 'lat_out_of_range'
+                                 ELSE 'lon_out_of_range' END END AS reason FROM j
+"""
+
+_CONTEXT = f"""ctx AS (SELECT response_id,
+    bool_or(value IS NOT NULL) FILTER (WHERE question_key = 'q12_tin_number') AS has_tin,
+    bool_or(value IS NOT NULL) FILTER (WHERE question_key IN ('q9_national_id_number', 'fr_id_number')) AS has_id,
+    list(category) FILTER (WHERE question_key = 'q13_business_category' AND category IS NOT NULL) AS selected
+  FROM {_DISTINCT_ANSWERS} a GROUP BY response_id)"""
+
+TIN_REQUIRED_CHECK_SQL = f"""
+WITH {_CONTEXT},
+j AS (SELECT a.response_id, a.ord, lower(a.value) = 'yes' AND NOT coalesce(c.has_tin, false) AS fires
+      FROM {_DISTINCT_ANSWERS} a LEFT JOIN ctx c USING (response_id) WHERE a.question_key = 'q11_is_legally_registered')
+SELECT response_id, ord, NOT coalesce(fires, false) AS ok,
+       CASE WHEN fires THEN 'missing_tin_when_registered' END AS reason FROM j
+"""
+
+ID_REQUIRED_CHECK_SQL = f"""
+WITH {_CONTEXT},
+j AS (SELECT a.response_id, a.ord, lower(a.value) = 'yes' AND NOT coalesce(c.has_id, false) AS fires
+      FROM {_DISTINCT_ANSWERS} a LEFT JOIN ctx c USING (response_id) WHERE a.question_key = 'q8_has_national_id')
+SELECT response_id, ord, NOT coalesce(fires, false) AS ok,
+       CASE WHEN fires THEN 'missing_id_number_when_available' END AS reason FROM j
+"""
+
+SELECTED_CATEGORY_REQUIRED_CHECK_SQL = f"""
+WITH {_CONTEXT},
+j AS (SELECT a.response_id, a.ord, a.category,
+             a.category IS NOT NULL AND list_contains(coalesce(c.selected, []), a.category) AND a.value IS NULL AS fires
+      FROM {_DISTINCT_ANSWERS} a LEFT JOIN ctx c USING (response_id)
+      WHERE a.question_key IN ('q15_business_name', 'q16_business_address', 'q18_max_operating_capacity',
+                               'q19_max_storage'))
+SELECT response_id, ord, NOT coalesce(fires, false) AS ok,
+       CASE WHEN fires THEN 'missing_value_for_selected_category:' || category END AS reason FROM j
+"""
+
+EMAIL_CHECK_SQL = f"""
+WITH j AS (SELECT response_id, ord, value IS NOT NULL AND (NOT contains(value, '@') OR starts_with(value, '@')
+                  OR ends_with(value, '@')) AS fires
+           FROM {_DISTINCT_ANSWERS} a WHERE question_key = 'q7_email')
+SELECT response_id, ord, NOT fires AS ok, CASE WHEN fires THEN 'bad_email_format' END AS reason FROM j
+"""
+
+PHONE_CHECK_SQL = f"""
+WITH j AS (SELECT response_id, ord, value IS NOT NULL AND
+                  NOT (length(regexp_replace(value, '[^\\p{{Nd}}]', '', 'g')) BETWEEN 9 AND 15) AS fires
+           FROM {_DISTINCT_ANSWERS} a WHERE question_key IN ('q6_phone_number', 'q_candidate_phone'))
+SELECT response_id, ord, NOT fires AS ok, CASE WHEN fires THEN 'bad_phone_length' END AS reason FROM j
+"""
+
+OTHER_CATEGORY_CHECK_SQL = f"""
+WITH {_CONTEXT},
+j AS (SELECT a.response_id, a.ord, a.value, list_contains(coalesce(c.selected, []), 'other') AS trig
+      FROM {_DISTINCT_ANSWERS} a LEFT JOIN ctx c USING (response_id)
+      WHERE a.question_key = 'q14_other_business_category'),
+k AS (SELECT *, CASE WHEN trig AND value IS NULL THEN 'missing_q14_when_other_selected'
+                     WHEN trig AND NOT (value IN (SELECT label FROM categories WHERE suffix <> 'other')
+                                        OR lower(value) IN (SELECT lower(option) FROM choice_options
+                                                            WHERE list_name = 'business_category_alias'))
+                     THEN 'q14_not_valid_category' END AS reason FROM j)
+SELECT response_id, ord, reason IS NULL AS ok, reason FROM k
+"""
