@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldform.operators.partitioning import dedupe_on, work_partitions
 from fieldform.sources.tables import read_table
 from fieldform.spec import VALUE_CHAIN, Questionnaire
 
@@ -22,10 +23,10 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text extract with exact re-exported copies removed (rows equal in cce_id are copies).
 
-    Rows are hash-partitioned by cce_id, which also spreads a small single-file extract over all
-    cores for the wide per-row work that follows.
+    Rows are hash-partitioned by cce_id into a fixed number of partitions, which also spreads a
+    small single-file extract over all cores for the wide per-row work that follows.
     """
-    return read_table(spark, tables_dir, "raw_extract").dropDuplicates(["cce_id"])
+    return dedupe_on(read_table(spark, tables_dir, "raw_extract"), ["cce_id"])
 
 
 def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,4 +37,5 @@ def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     A response has a bounded number of answers (the questionnaire's size), so no partition skews.
     """
     ans = read_table(spark, tables_dir, "answer_rows")
-    return ans.repartition("response_id").dropDuplicates(["response_id", "ord"])
+    n = work_partitions(spark)
+    return ans.repartition(n, "response_id").dropDuplicates(["response_id", "ord"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldform.operators import extract, pivot, reshape
+from fieldform.operators.partitioning import spread
 from fieldform.operators.rules import ALL_FLAG_COLUMNS
 from fieldform.plans.common import distinct_extract, spec_from_tables, submissions
 from fieldform.plans.submission_queries import DEFAULT_PROJECT
@@ -74,10 +75,11 @@ def wide_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_from_database_job(spark: SparkSession, tables_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
     """Submissions of one project -> text extract -> flagged wide table by question, in one plan.
 
-    The project filter reaches the scan; each payload is parsed once; no shuffle.
+    The project filter reaches the scan and each payload is parsed once. No shuffle, unless the
+    scan has fewer splits than the cluster has cores (see :func:`spread`).
     """
     spec = spec_from_tables(spark, tables_dir)
-    subs = extract.filter_project(submissions(spark, tables_dir), project_id)
+    subs = spread(extract.filter_project(submissions(spark, tables_dir), project_id))
     return build_wide(extract.submissions_to_extract(subs, spec), spec, "question")
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fieldform.functions.json import is_json_object
 from fieldform.operators import extract, pivot
+from fieldform.operators.partitioning import spread
 from fieldform.operators.respondents import latest_upload_order
 from fieldform.spec import Questionnaire
 
@@ -101,7 +102,7 @@ def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, check
                      available_now: bool = True) -> StreamingQuery:
     """Append the wide rows of every arriving micro-batch (with their upload order)."""
     def append_wide(batch: DataFrame, batch_id: int) -> None:
-        ext = extract.submissions_to_extract(batch, spec)
+        ext = extract.submissions_to_extract(spread(batch), spec)
         wide = pivot.wide_from_extract(ext, spec, by="question")
         wide.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/versions")
 
