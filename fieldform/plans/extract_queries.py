@@ -57,3 +57,11 @@ SELECT cce_id, suffix,
                 IN (SELECT lower(option) FROM choice_options WHERE list_name = 'truthy'), false) AS selected
 FROM cells
 """
+
+CLEAN_TEXT_COLUMNS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (cce_id) * FROM raw_extract),
+cells AS (SELECT * FROM d UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (cce_id)))))
+SELECT cce_id, column_name,
+       nullif(regexp_replace(regexp_replace(cell, '^[\s\p{Z}]+', ''), '[\s\p{Z}]+$', ''), '') AS value
+FROM cells
+"""

@@ -278,3 +278,85 @@ k AS (SELECT *, CASE WHEN trig AND value IS NULL THEN 'missing_q14_when_other_se
                      THEN 'q14_not_valid_category' END AS reason FROM j)
 SELECT response_id, ord, reason IS NULL AS ok, reason FROM k
 """
+
+# The rule queries in reason order, with the quality dimension each one lowers. The other-category
+# rule lowers valid_choice or dependency depending on its reason.
+_RULES_IN_ORDER = (
+    (CHOICE_CHECK_SQL, "'valid_choice'"),
+    (AGE_RANGE_CHECK_SQL, "'numeric'"),
+    (NON_NEGATIVE_CHECK_SQL, "'numeric'"),
+    (TIN_REQUIRED_CHECK_SQL, "'dependency'"),
+    (ID_REQUIRED_CHECK_SQL, "'dependency'"),
+    (SELECTED_CATEGORY_REQUIRED_CHECK_SQL, "'dependency'"),
+    (EMAIL_CHECK_SQL, "'contact'"),
+    (PHONE_CHECK_SQL, "'contact'"),
+    (OTHER_CATEGORY_CHECK_SQL,
+     "CASE WHEN reason = 'q14_not_valid_category' THEN 'valid_choice' ELSE 'dependency' END"),
+    (GPS_RANGE_CHECK_SQL, "'gps'"),
+)
+
+_FIRED = " UNION ALL ".join(
+    f"SELECT response_id, ord, {i} AS pos, {dim} AS dim, reason FROM ({body}) WHERE NOT ok"
+    for i, (body, dim) in enumerate(_RULES_IN_ORDER, start=1))
+
+_FLAGGED = f"""
+fired AS ({_FIRED}),
+per_row AS (SELECT response_id, ord,
+                   bool_or(dim = 'valid_choice') AS c, bool_or(dim = 'numeric') AS n, bool_or(dim = 'dependency') AS d,
+                   bool_or(dim = 'contact') AS t, bool_or(dim = 'gps') AS g,
+                   string_agg(reason, ';' ORDER BY pos) AS reasons
+            FROM fired GROUP BY response_id, ord),
+flagged AS (SELECT a.response_id, a.ord, a.question_key, a.value IS NOT NULL AS dq_present,
+                   NOT coalesce(p.c, false) AS dq_valid_choice, NOT coalesce(p.n, false) AS dq_numeric_ok,
+                   NOT coalesce(p.d, false) AS dq_dependency_ok, NOT coalesce(p.t, false) AS dq_contact_ok,
+                   NOT coalesce(p.g, false) AS dq_gps_ok, p.reasons
+            FROM {_DISTINCT_ANSWERS} a LEFT JOIN per_row p USING (response_id, ord)),
+verdict AS (SELECT *, dq_present AND dq_valid_choice AND dq_numeric_ok AND dq_dependency_ok AND dq_contact_ok
+                      AND dq_gps_ok AS dq_pass FROM flagged),
+final AS (SELECT response_id, ord, question_key, dq_present, dq_valid_choice, dq_numeric_ok, dq_dependency_ok,
+                 dq_contact_ok, dq_gps_ok, dq_pass,
+                 CASE WHEN dq_pass THEN '' WHEN reasons IS NOT NULL THEN reasons ELSE 'failed' END AS dq_failed_reason
+          FROM verdict)"""
+
+FLAG_STORED_ANSWERS_SQL = f"""
+WITH {_FLAGGED}
+SELECT response_id, ord, dq_present, dq_valid_choice, dq_numeric_ok, dq_dependency_ok, dq_contact_ok, dq_gps_ok,
+       dq_pass, dq_failed_reason FROM final
+"""
+
+QUESTION_FLAGS_PER_RESPONSE_SQL = f"""
+WITH {_FLAGGED},
+firsts AS (SELECT response_id, question_key, dq_failed_reason AS reason, min(ord) AS o FROM final
+           WHERE dq_failed_reason <> '' GROUP BY ALL),
+joined AS (SELECT response_id, question_key, string_agg(reason, ';' ORDER BY o) AS reasons FROM firsts GROUP BY ALL),
+passes AS (SELECT response_id, question_key, bool_and(dq_pass) AS all_pass FROM final GROUP BY ALL)
+SELECT p.response_id, p.question_key, p.all_pass, j.reasons
+FROM passes p LEFT JOIN joined j ON p.response_id = j.response_id AND p.question_key IS NOT DISTINCT FROM j.question_key
+"""
+
+QUALITY_PASS_RATES_SQL = f"""
+WITH {_FLAGGED},
+cells AS (UNPIVOT (SELECT dq_present, dq_valid_choice, dq_numeric_ok, dq_dependency_ok, dq_contact_ok, dq_gps_ok,
+                          dq_pass FROM final)
+          ON dq_present, dq_valid_choice, dq_numeric_ok, dq_dependency_ok, dq_contact_ok, dq_gps_ok, dq_pass
+          INTO NAME flag VALUE ok),
+names(flag) AS (VALUES ('dq_present'), ('dq_valid_choice'), ('dq_numeric_ok'), ('dq_dependency_ok'),
+                       ('dq_contact_ok'), ('dq_gps_ok'), ('dq_pass'))
+SELECT n.flag, count(c.ok) AS answers, count_if(c.ok) AS passed,
+       CASE WHEN count(c.ok) > 0 THEN count_if(c.ok) / count(c.ok) END AS pass_rate
+FROM names n LEFT JOIN cells c USING (flag) GROUP BY n.flag
+"""
+
+
+def _pivot_by_question_sql(keys: tuple[str, ...]) -> str:
+    cells = ",\n       ".join(f"max(joined) FILTER (WHERE question_key = '{k}') AS {k}" for k in keys)
+    return f"""
+WITH j AS ({JOINED_ANSWERS_SQL}),
+ids AS (SELECT DISTINCT response_id FROM answer_rows)
+SELECT ids.response_id,
+       {cells}
+FROM ids LEFT JOIN j USING (response_id) GROUP BY ids.response_id
+"""
+
+
+PIVOT_BY_QUESTION_SQL = _pivot_by_question_sql(tuple(VALUE_CHAIN.question_keys()))

@@ -33,3 +33,16 @@ def incremental_wide_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = streams.submissions_stream(spark, tables_dir, "submissions.parquet")
     streams.run_to_completion(streams.start_wide_merge(stream, spec, f"{run}/out", f"{run}/checkpoints"))
     return streams.current_wide(spark, f"{run}/out")
+
+
+# ---- reference SQL (DuckDB) of the final results, used by the tests --------------------------
+
+STREAM_INGEST_SUBMISSIONS_SQL = """
+SELECT cce_id, response_id, coalesce(json_valid(responses) AND try(json_type(responses)) = 'OBJECT', false) AS payload_ok
+FROM submissions
+"""
+
+STREAM_ENUMERATOR_DAILY_COUNTS_SQL = """
+SELECT submitted_by_id, CAST(created AS DATE) AS day, count(*) AS uploads
+FROM submissions WHERE created IS NOT NULL GROUP BY ALL
+"""
