@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from fieldform.functions.numbers import DECIMAL_PATTERN
-from fieldform.functions.text import _EDGE_SPACE
+from fieldform.functions.text import _EDGE_SPACE, PYTHON_LITERALS, python_literal_pattern
 
 NULL_STRING = "CAST(NULL AS STRING)"
 EMPTY_STRINGS = "CAST(array() AS array<string>)"
@@ -60,9 +60,20 @@ def lenient_number(x: str) -> str:
     return f"coalesce({_read_decimal(first)}, {_read_decimal(digits)})"
 
 
+def python_literals_as_json(x: str) -> str:
+    for word, json_word in PYTHON_LITERALS:
+        x = f"regexp_replace({x}, {lit(python_literal_pattern(word))}, {lit('$1' + json_word + '$2')})"
+    return x
+
+
+def parse_json(x: str, schema: str) -> str:
+    """``from_json`` of the text, retried with Python ``None``/``True``/``False`` written as JSON."""
+    return f"coalesce(from_json({x}, '{schema}'), from_json({python_literals_as_json(x)}, '{schema}'))"
+
+
 def json_object_test(x: str) -> str:
-    """True when the text parses as a JSON object (single quotes allowed)."""
-    return f"(from_json({x}, 'map<string,string>') IS NOT NULL)"
+    """True when the text parses as a JSON object (single quotes and Python literals allowed)."""
+    return f"({parse_json(x, 'map<string,string>')} IS NOT NULL)"
 
 
 def _string_items(arr: str) -> str:
@@ -73,7 +84,7 @@ def _string_items(arr: str) -> str:
 
 def list_items(x: str) -> str:
     """SQL form of :func:`fieldform.functions.lists.list_items` over an already trimmed cell ``x``."""
-    as_array = f"from_json({x}, 'array<variant>')"
+    as_array = parse_json(x, "array<variant>")
     wrapped = f"from_json(concat('[', {x}, ']'), 'array<variant>')"
     first = f"substring({x}, 1, 1)"
     return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN {EMPTY_STRINGS} "

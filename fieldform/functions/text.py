@@ -11,6 +11,24 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+# Bare Python literals standing as list items or object values (``['a', None]``,
+# ``{'latitude': None}``), and the JSON words that replace them.
+PYTHON_LITERALS = (("None", "null"), ("True", "true"), ("False", "false"))
+
+
+def python_literal_pattern(word: str) -> str:
+    """Regex of ``word`` standing alone between ``[ , :`` and ``, ] }``."""
+    return rf"(?<=[\[,:])(\s*){word}(\s*)(?=[,\]}}])"
+
+
+def python_literals_as_json(c: Column) -> Column:
+    """The text with bare Python ``None``, ``True`` and ``False`` items written as JSON words,
+    so a Python-style list or dict parses as JSON (single quotes are accepted by the parser)."""
+    for word, json_word in PYTHON_LITERALS:
+        c = F.regexp_replace(c, python_literal_pattern(word), rf"$1{json_word}$2")
+    return c
+
+
 def strip_text(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
     return F.regexp_replace(c, _EDGE_SPACE, "")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldform.functions import sql
 from fieldform.functions.json import json_map
-from fieldform.functions.text import clean_text, is_truthy, parse_boolean
+from fieldform.functions.text import clean_text, is_truthy, parse_boolean, python_literals_as_json
 from fieldform.operators.extract import OBJECT_COLUMNS
 from fieldform.spec import Questionnaire
 
@@ -22,14 +22,16 @@ GPS_COLUMN = "q28_vca_gps_json"
 def split_gps(extract: DataFrame, spec: Questionnaire, column: str = GPS_COLUMN) -> DataFrame:
     """Latitude and longitude answers of an object GPS cell (even ``{}``), else one raw answer.
 
-    Objects may be JSON or single-quoted; members are trimmed and blanks made null; accuracy and
+    Objects may be JSON or single-quoted (Python-style, ``None`` allowed); members are trimmed and blanks made null; accuracy and
     altitude are dropped and nothing is parsed as a number.
     """
     lat_key, lon_key, raw_key = spec.gps_question_keys()
     cell = F.col(column)
-    point = F.from_json(cell, "struct<latitude:string,longitude:string>")
+    is_json = json_map(cell).isNotNull()
+    text = F.when(is_json, cell).otherwise(python_literals_as_json(cell))
+    point = F.from_json(text, "struct<latitude:string,longitude:string>")
     pair = lambda k, v: F.struct(F.lit(k).alias("question_key"), v.alias("value"))
-    rows = F.when(json_map(cell).isNotNull(),
+    rows = F.when(is_json | json_map(text).isNotNull(),
                   F.array(pair(lat_key, clean_text(point["latitude"])), pair(lon_key, clean_text(point["longitude"])))
                   ).otherwise(F.array(pair(raw_key, clean_text(cell))))
     return extract.select("cce_id", F.inline(rows))

@@ -99,7 +99,8 @@ def prepare(df: DataFrame, spec: Questionnaire) -> DataFrame:
             if emit.kind in ("list", "per_category_list"):
                 add(_name("l", column), sql.list_items(_ref("s", column)))
             elif emit.kind == "gps":
-                point = f"from_json({cell}, 'struct<latitude:string,longitude:string>')"
+                text = f"CASE WHEN from_json({cell}, 'map<string,string>') IS NOT NULL THEN {cell} ELSE {sql.python_literals_as_json(cell)} END"
+                point = f"from_json({text}, 'struct<latitude:string,longitude:string>')"
                 add(_name("gobj", column), sql.json_object_test(cell))
                 add(_name("glat", column), sql.clean_text(f"{point}.latitude"))
                 add(_name("glon", column), sql.clean_text(f"{point}.longitude"))
