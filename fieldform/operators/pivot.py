@@ -224,3 +224,47 @@ def fold_stored_flags(flagged: DataFrame, key_col: str = "question_key") -> Data
         F.bool_and("_p").alias("all_pass"),
         F.nullif(F.array_join(F.transform(F.array_sort(entries), lambda x: x["_v"]), ";"), F.lit("")).alias("reasons"),
     )
+
+
+def pivot_stored_with_flags(flagged: DataFrame, keys: Sequence[str], *, key_col: str = "question_key",
+                            flags: Iterable[str] | None = None, joiner: str = DEFAULT_JOINER, sep: str = "__",
+                            layout: str = "question", meta: Sequence[str] = ()) -> DataFrame:
+    """One row per response of a flagged long table: per key its merged value and, per chosen flag,
+    the AND over the key's answers (``dq_failed_reason``: distinct non-empty reason strings in
+    first-seen order joined by ``;``, null when all pass).
+
+    ``layout="question"`` orders the columns as the wide table by question (meta first, then by
+    question number and name); ``layout="category"`` puts all values first, then one block per
+    flag in key order. Every step groups on ``response_id`` first, so a table partitioned by
+    response (see the loading helpers) is aggregated without a new shuffle; a key absent from a
+    response gives null cells.
+    """
+    flag_list = _check_flags(flags)
+    bool_flags = [f for f in flag_list if f != "dq_failed_reason"]
+    group = ["response_id", key_col]
+    v = clean_text(F.col("value"))
+    r = F.nullif(F.col("dq_failed_reason"), F.lit(""))
+    step1 = flagged.groupBy(*group, v.alias("_v"), r.alias("_r")).agg(
+        F.min("ord").alias("_o"), *[F.bool_and(f).alias(f) for f in bool_flags])
+
+    def first_seen(col: str, join_with: str) -> Column:
+        entries = F.collect_list(F.when(F.col(col).isNotNull(), F.struct(F.col("_o"), F.col(col))))
+        ordered = F.transform(F.array_sort(entries), lambda e: e[col])
+        return F.nullif(F.array_join(F.array_distinct(ordered), join_with), F.lit(""))
+
+    measures = [first_seen("_v", joiner).alias("value")]
+    measures += [F.bool_and(f).alias(f) for f in bool_flags]
+    if "dq_failed_reason" in flag_list:
+        measures.append(first_seen("_r", ";").alias("dq_failed_reason"))
+    per_key = step1.groupBy(*group).agg(*measures)
+    cells = F.struct(*[F.col(c) for c in ["value", *flag_list]])
+    m = F.map_from_entries(F.collect_list(F.when(F.col(key_col).isin(list(keys)), F.struct(F.col(key_col), cells))))
+    per_response = per_key.groupBy("response_id").agg(m.alias("_m"))
+    value_cols = [(k, F.col("_m")[k]["value"]) for k in keys]
+    flag_cols = [(f"{k}{sep}{f}", F.col("_m")[k][f]) for k in keys for f in flag_list]
+    if layout == "question":
+        named = dict(value_cols + flag_cols)
+        order = ordered_question_columns(list(named), ["response_id", *meta])
+        return per_response.select("response_id", *[named[n].alias(n) for n in order if n != "response_id"])
+    blocks = _flag_blocks(flag_cols, list(keys), flag_list)
+    return per_response.select("response_id", *[c.alias(n) for n, c in value_cols + blocks])

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.operators import extract, pivot, reshape
+from fieldform.operators import extract, order, pivot, reshape
 from fieldform.operators.partitioning import spread
 from fieldform.operators.rules import ALL_FLAG_COLUMNS
 from fieldform.plans.common import distinct_extract, spec_from_tables, submissions
 from fieldform.plans.submission_queries import DEFAULT_PROJECT
-from fieldform.sources.files import write_csv
+from fieldform.sources.files import read_text_csv, write_csv
 from fieldform.sources.tables import new_run_dir, output_root, unique_stamp
 from fieldform.spec import Questionnaire
 
@@ -83,6 +83,34 @@ def wide_from_database_job(spark: SparkSession, tables_dir: str, project_id: int
     return build_wide(extract.submissions_to_extract(subs, spec), spec, "question")
 
 
+def reshape_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract -> long table without flags: meta columns, ``ord`` and the answer fields."""
+    spec = spec_from_tables(spark, tables_dir)
+    return reshape.reshape_long(distinct_extract(spark, tables_dir), spec, reshape.ReshapeOptions(with_flags=False))
+
+
+def label_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract -> long table with per-category answers labelled ``CODE: value`` (business
+    categories and the general ``all`` answers stay bare)."""
+    spec = spec_from_tables(spark, tables_dir)
+    options = reshape.ReshapeOptions(label_categories=True, with_flags=False)
+    return reshape.reshape_long(distinct_extract(spark, tables_dir), spec, options)
+
+
+def pipeline_raw_extract(spark: SparkSession, tables_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
+    """Submissions of one project -> the flat text extract, newest first, saved as a CSV dump in a
+    fresh run folder. Returns the dump read back as all-text columns, as a later run reads it.
+
+    The sort is a range-partitioned global sort; the dump keeps one file per range, in order.
+    """
+    spec = spec_from_tables(spark, tables_dir)
+    subs = extract.filter_project(submissions(spark, tables_dir), project_id)
+    ext = extract.submissions_to_extract(subs, spec).orderBy(*order.recency_order())
+    path = f"{new_run_dir(spark, 'raw_extract')}/csv"
+    write_csv(ext, path)
+    return read_text_csv(spark, path)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of one run's input, long and wide tables, and the wide table's column count.
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldform.functions.text import column_key
 from fieldform.operators import pivot, rules, stored
 from fieldform.plans.common import distinct_answers, spec_from_tables
 from fieldform.sources.tables import new_run_dir
@@ -130,6 +131,24 @@ def quality_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.flag_pass_rates(flagged_answers(spark, tables_dir).select(*rules.FLAGS, "dq_pass"))
 
 
+def pivot_by_question_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged wide table of a stored long table: per question its merged value and the
+    columns ``<key>__<flag>`` for the six flags, dq_pass and the reasons, columns ordered."""
+    keys = list(VALUE_CHAIN.question_keys())
+    return pivot.pivot_stored_with_flags(flagged_answers(spark, tables_dir), keys)
+
+
+def pivot_by_category_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagged wide table by question and category of a stored long table: one value column
+    per ``question__category`` key, then one block of flag columns per flag."""
+    spec = VALUE_CHAIN
+    pairs = spec.key_categories()
+    keys = sorted(dict.fromkeys(k if c in (None, "", "all") else f"{k}__{c}" for k, c in pairs))
+    flagged = flagged_answers(spark, tables_dir)
+    with_key = flagged.withColumn("column_key", column_key(F.col("question_key"), F.col("category")))
+    return pivot.pivot_stored_with_flags(with_key, keys, key_col="column_key", layout="category")
+
+
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
 
 # Stored answers without exact copies.
@@ -360,3 +379,35 @@ FROM ids LEFT JOIN j USING (response_id) GROUP BY ids.response_id
 
 
 PIVOT_BY_QUESTION_SQL = _pivot_by_question_sql(tuple(VALUE_CHAIN.question_keys()))
+
+
+_FLAG_MEASURES = (("dq_present", "p"), ("dq_valid_choice", "c"), ("dq_numeric_ok", "n"), ("dq_dependency_ok", "d"),
+                  ("dq_contact_ok", "t"), ("dq_gps_ok", "g"), ("dq_pass", "ok"))
+
+
+def _pivot_by_question_flags_sql(keys: tuple[str, ...]) -> str:
+    cells = {}
+    for k in keys:
+        cells[k] = f"max(joined) FILTER (WHERE question_key = '{k}')"
+        for flag, alias in _FLAG_MEASURES:
+            cells[f"{k}__{flag}"] = f"bool_and({alias}) FILTER (WHERE question_key = '{k}')"
+        cells[f"{k}__dq_failed_reason"] = f"max(reasons) FILTER (WHERE question_key = '{k}')"
+    order = pivot.ordered_question_columns(["response_id", *cells], ["response_id"])
+    select = ",\n       ".join(f'{cells[n]} AS "{n}"' for n in order if n != "response_id")
+    bools = ", ".join(f"bool_and({flag}) AS {alias}" for flag, alias in _FLAG_MEASURES)
+    return f"""
+WITH {_FLAGGED},
+j AS ({JOINED_ANSWERS_SQL}),
+firsts AS (SELECT response_id, question_key, dq_failed_reason AS reason, min(ord) AS o FROM final
+           WHERE dq_failed_reason <> '' GROUP BY ALL),
+rs AS (SELECT response_id, question_key, string_agg(reason, ';' ORDER BY o) AS reasons FROM firsts GROUP BY ALL),
+fl AS (SELECT response_id, question_key, {bools} FROM final GROUP BY ALL),
+per_key AS (SELECT fl.*, j.joined, rs.reasons FROM fl LEFT JOIN j USING (response_id, question_key)
+            LEFT JOIN rs USING (response_id, question_key))
+SELECT response_id,
+       {select}
+FROM per_key GROUP BY response_id
+"""
+
+
+PIVOT_BY_QUESTION_FLAGS_SQL = _pivot_by_question_flags_sql(tuple(VALUE_CHAIN.question_keys()))

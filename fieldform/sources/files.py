@@ -26,6 +26,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
 
 

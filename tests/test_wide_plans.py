@@ -54,3 +54,25 @@ def test_one_wide_row_per_extract_row(spark, small_dir):
     wide = pivot.wide_from_extract(ext, spec)
     assert wide.count() == ext.count()
     assert wide.where(F.col("response_id").isNull()).count() == 0
+
+
+def test_raw_extract_dump_has_the_extract_layout(spark, small_dir):
+    from fieldform.plans.jobs import pipeline_raw_extract
+    dump = pipeline_raw_extract(spark, small_dir)
+    assert dump.columns == spark.read.parquet(f"{small_dir}/raw_extract.parquet").columns
+    subs = spark.read.parquet(f"{small_dir}/submissions.parquet").where("project_id = 41")
+    assert sorted(r.cce_id for r in dump.select("cce_id").collect()) == sorted(r.cce_id for r in subs.collect())
+
+
+def test_labels_change_only_per_category_answers(spark, small_dir):
+    from fieldform.plans.jobs import label_category_values, reshape_long
+    key = ["response_id", "ord"]
+    bare = reshape_long(spark, small_dir).select(*key, "question_key", "category", F.col("value").alias("bare"))
+    labelled = label_category_values(spark, small_dir).select(*key, F.col("value").alias("lab"))
+    rows = bare.join(labelled, key).collect()
+    assert len(rows) == bare.count()
+    changed = [r for r in rows if r.bare != r.lab]
+    assert changed
+    for r in changed:
+        assert r.category not in (None, "all") and r.question_key != "q13_business_category"
+        assert r.lab == f"{r.category.upper()}: {r.bare}"
