@@ -58,13 +58,16 @@ def _fold(groups: list[Group], joiner: str, flags: Sequence[str]) -> list[tuple[
                          for e in static]
                 out.append((flag, f"CASE WHEN {any_exists} THEN ({' AND '.join(parts)}) END"))
         return out
+    # Lambda-free folds: ``(arr).field`` extracts one field of every struct as an array, so no
+    # per-element function is interpreted. array_join skips nulls; flags are never null, so a
+    # flag holds for all answers when no answer has it false.
     arr = group_array(Group("", None, static=static, dynamic=dynamic))
-    out.append(("", _join_distinct(f"filter(transform({arr}, a -> a.value), s -> s IS NOT NULL)", joiner)))
+    out.append(("", _join_distinct(f"({arr}).value", joiner)))
     for flag in flags:
         if flag == "dq_failed_reason":
-            out.append((flag, _join_distinct(f"filter(transform({arr}, a -> a.{flag}), r -> r != '')", ";")))
+            out.append((flag, _join_distinct(f"array_remove(({arr}).{flag}, '')", ";")))
         else:
-            out.append((flag, f"CASE WHEN size({arr}) > 0 THEN forall({arr}, a -> a.{flag}) END"))
+            out.append((flag, f"CASE WHEN size({arr}) > 0 THEN NOT array_contains(({arr}).{flag}, false) END"))
     return out
 
 
