@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from fieldform.functions.numbers import DECIMAL_PATTERN
-from fieldform.functions.text import _EDGE_SPACE, PYTHON_LITERALS, python_literal_pattern
+from fieldform.functions.text import PYTHON_LITERALS, WHITE_SPACE, python_literal_pattern
 
 NULL_STRING = "CAST(NULL AS STRING)"
 EMPTY_STRINGS = "CAST(array() AS array<string>)"
@@ -37,8 +37,12 @@ def in_list(expr: str, options: Iterable[str]) -> str:
     return f"({expr} IN ({', '.join(lit(o) for o in opts)}))"
 
 
+# The white-space set as a SQL literal, each character written as a \\uXXXX escape.
+_WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE) + "'"
+
+
 def strip_text(x: str) -> str:
-    return f"regexp_replace({x}, {lit(_EDGE_SPACE)}, '')"
+    return f"btrim({x}, {_WHITE_SPACE_SQL})"
 
 
 def clean_text(x: str) -> str:

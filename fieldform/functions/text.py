@@ -7,8 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (spaces, tabs, newlines, no-break spaces ...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (what ``\s`` matches in Unicode mode): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space (U+2000-U+200A), line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 # Bare Python literals standing as list items or object values (``['a', None]``,
@@ -30,8 +35,11 @@ def python_literals_as_json(c: Column) -> Column:
 
 
 def strip_text(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    ``btrim`` with the set of white-space characters needs no regular expression and is compiled
+    into the generated code."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def clean_text(c: Column) -> Column:

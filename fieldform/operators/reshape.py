@@ -18,7 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from fieldform.functions import sql
-from fieldform.operators.rules import ALL_FLAG_COLUMNS, Context, Rule, rule_hits_for_key, rules_for, verdict_fields
+from fieldform.operators.rules import (ALL_FLAG_COLUMNS, Context, Rule, needs_number, rule_hits_for_key, rules_for,
+                                       verdict_fields)
 from fieldform.spec import Emit, Questionnaire
 
 ANSWER_FIELDS = ("question_key", "category", "value", "source", "original_field")
@@ -27,10 +28,12 @@ ANSWER_FIELDS = ("question_key", "category", "value", "source", "original_field"
 @dataclass
 class Element:
     """One answer (SQL text of its struct) whose existence is known per row (``exists`` None
-    means always)."""
+    means always). ``stages`` are (level, column, SQL) the struct refers to: level 0 the value
+    read as a number, level 1 each rule's failure condition; each is computed once per row."""
 
     struct: str
     exists: str | None = None
+    stages: list[tuple[int, str, str]] = field(default_factory=list)
 
     def or_null(self) -> str:
         return self.struct if self.exists is None else f"CASE WHEN {self.exists} THEN {self.struct} END"
@@ -127,15 +130,43 @@ def prepared_context(spec: Questionnaire) -> Context:
 
 
 def _answer(key: str, category: str | None, value: str, source: str, original: str,
-            rules: tuple[Rule, ...] | None, ctx: Context) -> str:
+            rules: tuple[Rule, ...] | None, ctx: Context, hits: list[tuple[str, str, str]] | None = None) -> str:
     cat = sql.lit(category)
     fields = [("question_key", sql.lit(key)), ("category", cat), ("value", value), ("source", sql.lit(source)),
               ("original_field", sql.lit(original))]
     if rules is not None:
-        fields += verdict_fields(value, rule_hits_for_key(rules, key, value, cat, ctx))
+        fields += verdict_fields(value, hits if hits is not None else rule_hits_for_key(rules, key, value, cat, ctx))
     return "named_struct(" + ", ".join(f"'{n}', {e}" for n, e in fields) + ")"
 
 
+class _Stager:
+    """Builds fixed answers whose number reading and rule conditions are staged columns, so the
+    answer struct, its flags, its verdict and its reasons all read each condition once."""
+
+    def __init__(self, rules: tuple[Rule, ...] | None, ctx: Context):
+        self.rules, self.ctx, self.count = rules, ctx, 0
+
+    def element(self, key: str, category: str | None, value: str, source: str, original: str,
+                exists: str | None = None) -> Element:
+        if self.rules is None:
+            return Element(_answer(key, category, value, source, original, None, self.ctx), exists)
+        i = self.count
+        self.count += 1
+        stages: list[tuple[int, str, str]] = []
+        n = None
+        if needs_number(self.rules, key):
+            n = f"__n{i}"
+            stages.append((0, n, sql.lenient_number(value)))
+        hits = []
+        for j, (flag, cond, reason) in enumerate(rule_hits_for_key(self.rules, key, value, sql.lit(category),
+                                                                   self.ctx, n=n)):
+            name = f"__h{i}_{j}"
+            stages.append((1, name, f"coalesce({cond}, false)"))
+            hits.append((flag, name, reason))
+        struct = _answer(key, category, value, source, original, self.rules, self.ctx, hits)
+        return Element(struct, exists, stages)
+
+
 def answer_groups(spec: Questionnaire, source_columns: list[str], options: ReshapeOptions = ReshapeOptions()
                   ) -> list[Group]:
     """The answer groups of every submission row, in emission order, over :func:`prepare` output.
@@ -145,6 +176,7 @@ def answer_groups(spec: Questionnaire, source_columns: list[str], options: Resha
     cols = set(source_columns)
     rules = rules_for(spec) if options.with_flags else None
     ctx = prepared_context(spec)
+    stager = _Stager(rules, ctx)
     groups: list[Group] = []
 
     def value_of(c: str) -> str:
@@ -166,13 +198,13 @@ def answer_groups(spec: Questionnaire, source_columns: list[str], options: Resha
             for c in spec.categories:
                 if c.flag_key not in cols:
                     continue
-                el = Element(_answer(emit.key, c.suffix, sql.lit(c.label), emit.source, c.flag_key, rules, ctx),
-                             _ref("t", c.flag_key))
+                el = stager.element(emit.key, c.suffix, sql.lit(c.label), emit.source, c.flag_key,
+                                    _ref("t", c.flag_key))
                 groups.append(Group(emit.key, c.suffix, static=[el]))
         elif emit.kind == "scalar":
             if emit.column not in cols and emit.optional:
                 continue
-            el = Element(_answer(emit.key, emit.category, value_of(emit.column), emit.source, emit.column, rules, ctx))
+            el = stager.element(emit.key, emit.category, value_of(emit.column), emit.source, emit.column)
             groups.append(Group(emit.key, emit.category, static=[el]))
         elif emit.kind == "per_category":
             for s in emit.only or spec.suffixes:
@@ -180,7 +212,7 @@ def answer_groups(spec: Questionnaire, source_columns: list[str], options: Resha
                 if column not in cols:
                     continue
                 v = labelled(value_of(column), s, emit)
-                groups.append(Group(emit.key, s, static=[Element(_answer(emit.key, s, v, emit.source, column, rules, ctx))]))
+                groups.append(Group(emit.key, s, static=[stager.element(emit.key, s, v, emit.source, column)]))
         elif emit.kind == "list":
             groups.append(Group(emit.key, emit.category, dynamic=[list_answers(emit, emit.column, emit.category, None)]))
         elif emit.kind == "per_category_list":
@@ -193,23 +225,27 @@ def answer_groups(spec: Questionnaire, source_columns: list[str], options: Resha
                 continue
             lat_key, lon_key, raw_key = spec.gps_question_keys()
             is_object = _ref("gobj", emit.column)
-            lat = Element(_answer(lat_key, None, _ref("glat", emit.column), emit.source, emit.column, rules, ctx), is_object)
-            lon = Element(_answer(lon_key, None, _ref("glon", emit.column), emit.source, emit.column, rules, ctx), is_object)
-            raw = Element(_answer(raw_key, None, value_of(emit.column), emit.source, emit.column, rules, ctx),
-                          f"NOT {is_object}")
+            lat = stager.element(lat_key, None, _ref("glat", emit.column), emit.source, emit.column, is_object)
+            lon = stager.element(lon_key, None, _ref("glon", emit.column), emit.source, emit.column, is_object)
+            raw = stager.element(raw_key, None, value_of(emit.column), emit.source, emit.column, f"NOT {is_object}")
             groups += [Group(lat_key, None, static=[lat]), Group(lon_key, None, static=[lon]),
                        Group(raw_key, None, static=[raw])]
         else:
             raise ValueError(f"unknown layout step {emit.kind}")
 
     for column in spec.passthrough_columns(source_columns):
-        groups.append(Group(column, None, static=[Element(_answer(column, None, value_of(column), "responses", column, rules, ctx))]))
+        groups.append(Group(column, None, static=[stager.element(column, None, value_of(column), "responses", column)]))
     return groups
 
 
 def materialize(prepared: DataFrame, groups: list[Group], keep: list[str]) -> tuple[DataFrame, list[Group]]:
     """Second stage: every answer struct and answer list becomes a column of its own, so the
-    folds and the explode that follow read each one without rebuilding it."""
+    folds and the explode that follow read each one without rebuilding it. Before it, the staged
+    numbers and then the rule conditions of the fixed answers are added as columns."""
+    for level in (0, 1):
+        staged = [f"{expr} AS {name}" for g in groups for e in g.static for lv, name, expr in e.stages if lv == level]
+        if staged:
+            prepared = prepared.selectExpr("*", *staged)
     cols: list[str] = [sql.ident(c) for c in keep]
     out: list[Group] = []
     i = 0

@@ -59,67 +59,67 @@ EMPTY_CONTEXT = Context(sql.EMPTY_STRINGS, "false", "false", "false")
 @dataclass(frozen=True)
 class Rule:
     """A quality rule: the flag it clears, the question keys it reads, and ``fires``:
-    (key, value, category, context) -> [(failure condition, reason)] as SQL text, in reason order."""
+    (key, value, category, context, number) -> [(failure condition, reason)] as SQL text, in
+    reason order. ``number`` is the SQL of the value read as a number; ``numeric`` rules use it,
+    so a caller may compute it once and pass a column name."""
 
     name: str
     flag: str
     keys: tuple[str, ...]
-    fires: Callable[[str, str, str, Context], list[tuple[str, str]]]
+    fires: Callable[[str, str, str, Context, str], list[tuple[str, str]]]
+    numeric: bool = False
 
 
 def rules_for(spec: Questionnaire) -> tuple[Rule, ...]:
     """The rule set of a questionnaire, in the order their reasons are reported."""
     choice_keys = tuple(spec.choice_lists)
 
-    def choice(key, v, cat, ctx):
+    def choice(key, v, cat, ctx, n):
         options = spec.vocabularies[spec.choice_lists[key]]
         return [(f"({v} IS NOT NULL AND NOT {sql.in_list(v, options)})", "'invalid_choice'")]
 
-    def age(key, v, cat, ctx):
-        n = sql.lenient_number(v)
+    def age(key, v, cat, ctx, n):
         return [(f"({n} IS NULL OR isnan({n}) OR NOT ({n} BETWEEN 18 AND 99))", "'age_out_of_range'")]
 
-    def quantity(key, v, cat, ctx):
-        n = sql.lenient_number(v)
+    def quantity(key, v, cat, ctx, n):
         return [(f"({n} IS NULL OR {n} < 0)", "'invalid_number'")]
 
-    def tin(key, v, cat, ctx):
+    def tin(key, v, cat, ctx, n):
         return [(f"(lower({v}) = 'yes' AND NOT {ctx.has_tin})", "'missing_tin_when_registered'")]
 
-    def id_number(key, v, cat, ctx):
+    def id_number(key, v, cat, ctx, n):
         return [(f"(lower({v}) = 'yes' AND NOT {ctx.has_id})", "'missing_id_number_when_available'")]
 
-    def selected_required(key, v, cat, ctx):
+    def selected_required(key, v, cat, ctx, n):
         fires = f"({cat} IS NOT NULL AND array_contains({ctx.selected}, {cat}) AND {v} IS NULL)"
         return [(fires, f"concat('missing_value_for_selected_category:', {cat})")]
 
-    def email(key, v, cat, ctx):
+    def email(key, v, cat, ctx, n):
         bad = f"(NOT contains({v}, '@') OR startswith({v}, '@') OR endswith({v}, '@'))"
         return [(f"({v} IS NOT NULL AND {bad})", "'bad_email_format'")]
 
-    def phone(key, v, cat, ctx):
+    def phone(key, v, cat, ctx, n):
         digits = f"regexp_count({v}, {sql.lit(r'\p{Nd}')})"
         return [(f"({v} IS NOT NULL AND NOT ({digits} BETWEEN 9 AND 15))", "'bad_phone_length'")]
 
     labels = spec.labels_except_other()
     aliases = sorted({a.lower() for a in spec.category_aliases})
 
-    def other_missing(key, v, cat, ctx):
+    def other_missing(key, v, cat, ctx, n):
         return [(f"({ctx.other_selected} AND {v} IS NULL)", "'missing_q14_when_other_selected'")]
 
-    def other_valid(key, v, cat, ctx):
+    def other_valid(key, v, cat, ctx, n):
         known = f"({sql.in_list(v, labels)} OR {sql.in_list(f'lower({v})', aliases)})"
         return [(f"({ctx.other_selected} AND {v} IS NOT NULL AND NOT {known})", "'q14_not_valid_category'")]
 
-    def gps(key, v, cat, ctx):
+    def gps(key, v, cat, ctx, n):
         bound, reason = GPS_BOUNDS[key]
-        n = sql.lenient_number(v)
         return [(f"({v} IS NOT NULL AND ({n} IS NULL OR isnan({n}) OR abs({n}) > {bound}))", sql.lit(reason))]
 
     return (
         Rule("choice", "dq_valid_choice", choice_keys, choice),
-        Rule("age_range", "dq_numeric_ok", (AGE_KEY,), age),
-        Rule("non_negative", "dq_numeric_ok", QUANTITY_KEYS, quantity),
+        Rule("age_range", "dq_numeric_ok", (AGE_KEY,), age, numeric=True),
+        Rule("non_negative", "dq_numeric_ok", QUANTITY_KEYS, quantity, numeric=True),
         Rule("tin_required", "dq_dependency_ok", (REGISTERED_KEY,), tin),
         Rule("id_required", "dq_dependency_ok", (HAS_ID_KEY,), id_number),
         Rule("selected_category_required", "dq_dependency_ok", SELECTED_REQUIRED_KEYS, selected_required),
@@ -127,17 +127,24 @@ def rules_for(spec: Questionnaire) -> tuple[Rule, ...]:
         Rule("phone", "dq_contact_ok", PHONE_KEYS, phone),
         Rule("other_category_missing", "dq_dependency_ok", (OTHER_KEY,), other_missing),
         Rule("other_category_valid", "dq_valid_choice", (OTHER_KEY,), other_valid),
-        Rule("gps_range", "dq_gps_ok", tuple(GPS_BOUNDS), gps),
+        Rule("gps_range", "dq_gps_ok", tuple(GPS_BOUNDS), gps, numeric=True),
     )
 
 
+def needs_number(rules: tuple[Rule, ...], key: str) -> bool:
+    """Whether a rule that reads the value as a number applies to the key."""
+    return any(r.numeric and key in r.keys for r in rules)
+
+
 def rule_hits_for_key(rules: tuple[Rule, ...], key: str, v: str, cat: str, ctx: Context,
-                      only: tuple[str, ...] | None = None) -> list[tuple[str, str, str]]:
-    """(flag, fires, reason) for every rule that applies to a known question key."""
+                      only: tuple[str, ...] | None = None, n: str | None = None) -> list[tuple[str, str, str]]:
+    """(flag, fires, reason) for every rule that applies to a known question key. ``n`` is the
+    SQL of the value as a number (computed from ``v`` when not given)."""
+    n = n if n is not None else sql.lenient_number(v)
     hits = []
     for r in rules:
         if key in r.keys and (only is None or r.name in only):
-            hits.extend((r.flag, c, reason) for c, reason in r.fires(key, v, cat, ctx))
+            hits.extend((r.flag, c, reason) for c, reason in r.fires(key, v, cat, ctx, n))
     return hits
 
 
@@ -148,7 +155,7 @@ def rule_hits_for_column(rules: tuple[Rule, ...], q: str, v: str, cat: str, ctx:
     for r in rules:
         if only is not None and r.name not in only:
             continue
-        per_key = [(k, r.fires(k, v, cat, ctx)) for k in r.keys]
+        per_key = [(k, r.fires(k, v, cat, ctx, sql.lenient_number(v))) for k in r.keys]
         for i in range(len(per_key[0][1])):
             fires = " ".join(f"WHEN {q} = {sql.lit(k)} THEN coalesce({pairs[i][0]}, false)" for k, pairs in per_key)
             reason = " ".join(f"WHEN {q} = {sql.lit(k)} THEN {pairs[i][1]}" for k, pairs in per_key)
