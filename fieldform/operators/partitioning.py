@@ -9,8 +9,7 @@ fewer partitions than the cluster has cores. Two situations cause it:
 :func:`work_partitions` is the partition count for such work: the larger of the shuffle
 partition setting and the default parallelism. :func:`spread` adds a round-robin repartition only
 when the plan has fewer partitions than that; on a large input the scan already has thousands of
-splits and nothing is added. :func:`dedupe_on` de-duplicates on a key through one hash shuffle into
-a fixed number of partitions, which adaptive execution keeps as asked.
+splits and nothing is added. :func:`dedupe_on` de-duplicates on a key, combining copies map-side.
 """
 
 from __future__ import annotations
@@ -34,8 +33,17 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def dedupe_on(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` (which rows win among copies is unspecified), hash-partitioned on the
-    keys into :func:`work_partitions` partitions; the de-duplication reuses that partitioning,
-    so the rows cross the network once."""
+    """One row per ``keys`` (which row wins among copies is unspecified).
+
+    The de-duplication combines in every map task first, so a key copied any number of times
+    costs one row per task before the shuffle. Its result has one row per key, so hash
+    partitions are balanced. When the scan has fewer splits than :func:`work_partitions` (a
+    small input, which adaptive execution would merge into very few partitions), the distinct
+    rows are hash-partitioned on the keys into :func:`work_partitions` partitions so every core
+    gets a share of the per-row work that follows.
+    """
     keys = list(keys)
-    return df.repartition(work_partitions(df.sparkSession), *keys).dropDuplicates(keys)
+    n = work_partitions(df.sparkSession)
+    small = df.rdd.getNumPartitions() < n
+    deduped = df.dropDuplicates(keys)
+    return deduped.repartition(n, *keys) if small else deduped

@@ -23,8 +23,8 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text extract with exact re-exported copies removed (rows equal in cce_id are copies).
 
-    Rows are hash-partitioned by cce_id into a fixed number of partitions, which also spreads a
-    small single-file extract over all cores for the wide per-row work that follows.
+    Copies combine map-side; a small extract is then spread over all cores for the wide per-row
+    work that follows (see :func:`dedupe_on`).
     """
     return dedupe_on(read_table(spark, tables_dir, "raw_extract"), ["cce_id"])
 
@@ -32,10 +32,11 @@ def distinct_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored long table with exact copies removed, partitioned by response.
 
-    Rows equal in (response_id, ord) are copies. Partitioning on response_id alone satisfies the
-    de-duplication and every later per-response aggregate and join, so the table is shuffled once.
-    A response has a bounded number of answers (the questionnaire's size), so no partition skews.
+    Rows equal in (response_id, ord) are copies. They are removed first, combining in every map
+    task, so a response copied any number of times costs one row per answer and task. The distinct
+    rows are then hash-partitioned on response_id, which every later per-response aggregate and
+    join reuses. After de-duplication a response has at most one row per emitted answer (bounded
+    by the questionnaire's size), so no partition skews.
     """
     ans = read_table(spark, tables_dir, "answer_rows")
-    n = work_partitions(spark)
-    return ans.repartition(n, "response_id").dropDuplicates(["response_id", "ord"])
+    return ans.dropDuplicates(["response_id", "ord"]).repartition(work_partitions(spark), "response_id")
