@@ -27,3 +27,26 @@ def test_empty_table_writes_nothing(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(prefix="csv-", dir=scratch), "dump")
     assert not write_csv(df, path, skip_empty=True)
     assert not os.path.exists(path)
+
+
+def test_jdbc_query_single_and_parallel(spark, small_dir):
+    """The JDBC reader against an in-memory embedded database (in-process, no server)."""
+    from pyspark.sql import functions as F
+
+    from fieldform.sources.files import read_jdbc_query
+    url = "jdbc:derby:memory:fieldform_tests;create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    subs = spark.read.parquet(f"{small_dir}/submissions.parquet").select(
+        "cce_id", "response_id", "project_id", "submitted_by_id")
+    subs.write.format("jdbc").option("url", url).option("dbtable", "SUBMISSIONS").options(**driver) \
+        .mode("overwrite").save()
+    # the columns were created with quoted lower-case names
+    query = 'SELECT "cce_id", "response_id", "submitted_by_id" FROM SUBMISSIONS WHERE "project_id" = 41'
+    want = sorted(tuple(r) for r in subs.where("project_id = 41").drop("project_id").collect())
+    one = read_jdbc_query(spark, url, query, properties=driver)
+    assert sorted(tuple(r) for r in one.collect()) == want
+    bounds = subs.agg(F.min("submitted_by_id"), F.max("submitted_by_id")).first()
+    many = read_jdbc_query(spark, url, query, properties=driver, partition_column="submitted_by_id",
+                           lower_bound=bounds[0], upper_bound=bounds[1], num_partitions=4)
+    assert many.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in many.collect()) == want
