@@ -46,7 +46,7 @@ def _fold(groups: list[Group], joiner: str, flags: Sequence[str]) -> list[tuple[
     out: list[tuple[str, str]] = []
     if not dynamic:
         def member(e: Element, name: str) -> str:
-            return f"{e.struct}.{name}" if e.exists is None else f"CASE WHEN {e.exists} THEN {e.struct}.{name} END"
+            return e.member(name) if e.exists is None else f"CASE WHEN {e.exists} THEN {e.member(name)} END"
         out.append(("", _join_distinct("array(" + ", ".join(member(e, "value") for e in static) + ")", joiner)))
         any_exists = "true" if any(e.exists is None for e in static) else "(" + " OR ".join(e.exists for e in static) + ")"
         for flag in flags:
@@ -54,7 +54,7 @@ def _fold(groups: list[Group], joiner: str, flags: Sequence[str]) -> list[tuple[
                 reasons = ", ".join(f"nullif({member(e, flag)}, '')" for e in static)
                 out.append((flag, _join_distinct(f"array({reasons})", ";")))
             else:
-                parts = [f"{e.struct}.{flag}" if e.exists is None else f"(NOT {e.exists} OR {e.struct}.{flag})"
+                parts = [e.member(flag) if e.exists is None else f"(NOT {e.exists} OR {e.member(flag)})"
                          for e in static]
                 out.append((flag, f"CASE WHEN {any_exists} THEN ({' AND '.join(parts)}) END"))
         return out
@@ -90,7 +90,7 @@ def wide_from_extract(df: DataFrame, spec: Questionnaire, *, by: str = "question
     """
     flag_list = _check_flags(flags) if include_flags else []
     staged, groups, meta_names = staged_groups(
-        df, spec, ReshapeOptions(label_categories=label_categories, with_flags=bool(flag_list)))
+        df, spec, ReshapeOptions(label_categories=label_categories, with_flags=bool(flag_list)), structs=False)
     by_key: dict[str, list[Group]] = {}
     for g in groups:
         name = g.key if by == "question" else (

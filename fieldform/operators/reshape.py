@@ -34,6 +34,11 @@ class Element:
     struct: str
     exists: str | None = None
     stages: list[tuple[int, str, str]] = field(default_factory=list)
+    fields: dict[str, str] | None = None   # SQL of each struct field, for folds that skip the struct
+
+    def member(self, name: str) -> str:
+        """SQL of one field of the answer."""
+        return self.fields[name] if self.fields is not None else f"{self.struct}.{name}"
 
     def or_null(self) -> str:
         return self.struct if self.exists is None else f"CASE WHEN {self.exists} THEN {self.struct} END"
@@ -129,16 +134,26 @@ def prepared_context(spec: Questionnaire) -> Context:
                    other_selected=f"array_contains(__sel, {sql.lit(spec.other_suffix)})")
 
 
-def _answer(key: str, category: str | None, value: str, source: str, original: str,
-            rules: tuple[Rule, ...] | None, ctx: Context, hits: list[tuple[str, str, str]] | None = None) -> str:
+def _answer_fields(key: str, category: str | None, value: str, source: str, original: str,
+                   rules: tuple[Rule, ...] | None, ctx: Context, hits: list[tuple[str, str, str]] | None = None
+                   ) -> list[tuple[str, str]]:
     cat = sql.lit(category)
     fields = [("question_key", sql.lit(key)), ("category", cat), ("value", value), ("source", sql.lit(source)),
               ("original_field", sql.lit(original))]
     if rules is not None:
         fields += verdict_fields(value, hits if hits is not None else rule_hits_for_key(rules, key, value, cat, ctx))
+    return fields
+
+
+def _struct(fields: list[tuple[str, str]]) -> str:
     return "named_struct(" + ", ".join(f"'{n}', {e}" for n, e in fields) + ")"
 
 
+def _answer(key: str, category: str | None, value: str, source: str, original: str,
+            rules: tuple[Rule, ...] | None, ctx: Context, hits: list[tuple[str, str, str]] | None = None) -> str:
+    return _struct(_answer_fields(key, category, value, source, original, rules, ctx, hits))
+
+
 class _Stager:
     """Builds fixed answers whose number reading and rule conditions are staged columns, so the
     answer struct, its flags, its verdict and its reasons all read each condition once."""
@@ -149,7 +164,8 @@ class _Stager:
     def element(self, key: str, category: str | None, value: str, source: str, original: str,
                 exists: str | None = None) -> Element:
         if self.rules is None:
-            return Element(_answer(key, category, value, source, original, None, self.ctx), exists)
+            fields = _answer_fields(key, category, value, source, original, None, self.ctx)
+            return Element(_struct(fields), exists, fields=dict(fields))
         i = self.count
         self.count += 1
         stages: list[tuple[int, str, str]] = []
@@ -163,8 +179,8 @@ class _Stager:
             name = f"__h{i}_{j}"
             stages.append((1, name, f"coalesce({cond}, false)"))
             hits.append((flag, name, reason))
-        struct = _answer(key, category, value, source, original, self.rules, self.ctx, hits)
-        return Element(struct, exists, stages)
+        fields = _answer_fields(key, category, value, source, original, self.rules, self.ctx, hits)
+        return Element(_struct(fields), exists, stages, dict(fields))
 
 
 def answer_groups(spec: Questionnaire, source_columns: list[str], options: ReshapeOptions = ReshapeOptions()
@@ -238,14 +254,27 @@ def answer_groups(spec: Questionnaire, source_columns: list[str], options: Resha
     return groups
 
 
-def materialize(prepared: DataFrame, groups: list[Group], keep: list[str]) -> tuple[DataFrame, list[Group]]:
-    """Second stage: every answer struct and answer list becomes a column of its own, so the
-    folds and the explode that follow read each one without rebuilding it. Before it, the staged
-    numbers and then the rule conditions of the fixed answers are added as columns."""
+def materialize(prepared: DataFrame, groups: list[Group], keep: list[str], structs: bool = True
+                ) -> tuple[DataFrame, list[Group]]:
+    """Second stage: every answer list, and with ``structs`` every fixed answer's struct, becomes
+    a column of its own, so the folds and the explode that follow read each one without
+    rebuilding it. Before it, the staged numbers and then the rule conditions of the fixed answers
+    are added as columns. Without ``structs`` the fixed answers stay as field expressions over
+    those columns (a fold reads each field once, so no struct needs to be built)."""
     for level in (0, 1):
         staged = [f"{expr} AS {name}" for g in groups for e in g.static for lv, name, expr in e.stages if lv == level]
         if staged:
             prepared = prepared.selectExpr("*", *staged)
+    if not structs:
+        lists = [f"{d} AS __d{i}" for i, d in enumerate(d for g in groups for d in g.dynamic)]
+        renamed, i = [], 0
+        for g in groups:
+            ng = Group(g.key, g.category, static=list(g.static))
+            for _ in g.dynamic:
+                ng.dynamic.append(f"__d{i}")
+                i += 1
+            renamed.append(ng)
+        return prepared.selectExpr("*", *lists), renamed
     cols: list[str] = [sql.ident(c) for c in keep]
     out: list[Group] = []
     i = 0
@@ -267,8 +296,8 @@ def materialize(prepared: DataFrame, groups: list[Group], keep: list[str]) -> tu
     return prepared.selectExpr(*cols), out
 
 
-def staged_groups(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = ReshapeOptions()
-                  ) -> tuple[DataFrame, list[Group], list[str]]:
+def staged_groups(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = ReshapeOptions(),
+                  structs: bool = True) -> tuple[DataFrame, list[Group], list[str]]:
     """Prepare, build and materialise the answer groups of an extract.
 
     Returns the staged DataFrame, its groups and the meta columns it carries.
@@ -276,7 +305,7 @@ def staged_groups(df: DataFrame, spec: Questionnaire, options: ReshapeOptions =
     meta = [c for c in spec.meta_columns if c in df.columns]
     prepared = prepare(df, spec)
     groups = answer_groups(spec, list(df.columns), options)
-    staged, groups = materialize(prepared, groups, meta)
+    staged, groups = materialize(prepared, groups, meta, structs)
     return staged, groups, meta
 
 

@@ -50,6 +50,7 @@ def scratch() -> str:
 def spark(scratch) -> SparkSession:
     session = (SparkSession.builder.master("local[*]").appName("fieldform-tests")
                .config("spark.sql.shuffle.partitions", "8")
+               .config("spark.driver.memory", "4g")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")

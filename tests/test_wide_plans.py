@@ -76,3 +76,27 @@ def test_labels_change_only_per_category_answers(spark, small_dir):
     for r in changed:
         assert r.category not in (None, "all") and r.question_key != "q13_business_category"
         assert r.lab == f"{r.category.upper()}: {r.bare}"
+
+
+def test_category_fold_equals_flagged_pivot_of_long(spark, small_dir, scratch):
+    import tempfile
+
+    from fieldform.functions.text import column_key
+    spec = spec_from_tables(spark, small_dir)
+    ext = spark.read.parquet(f"{small_dir}/raw_extract.parquet").dropDuplicates(["cce_id"])
+    once = ext.groupBy("response_id").count().where("count = 1").select("response_id")
+    ext = ext.join(once, "response_id", "left_semi")
+    wide = pivot.wide_from_extract(ext, spec, by="category")
+    # the long table is saved first, so the pivot is planned over a plain scan
+    saved = tempfile.mkdtemp(prefix="long-", dir=scratch) + "/long"
+    reshape.reshape_long(ext, spec).write.parquet(saved)
+    long_df = spark.read.parquet(saved).withColumn("column_key", column_key(F.col("question_key"), F.col("category")))
+    present = {r.column_key for r in long_df.select("column_key").distinct().collect()}
+    value_cols = [c for c in wide.columns if c in present]
+    pivoted = pivot.pivot_stored_with_flags(long_df, value_cols, key_col="column_key", layout="category")
+    w = {r.response_id: r.asDict() for r in wide.collect()}
+    p = {r.response_id: r.asDict() for r in pivoted.collect()}
+    assert set(w) == set(p)
+    for rid, row in p.items():
+        for col, v in row.items():
+            assert w[rid][col] == v, (rid, col)
