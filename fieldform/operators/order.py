@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldform.session import checkpoint_dir
+
 
 def _ranges(spark_df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -34,6 +36,9 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank", *, d
     ranged = counts.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    # both the range totals and the ranks read these rows: save them once (see global_row_number)
+    checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_t"))
     offsets = totals.select(
         "_part",
@@ -56,12 +61,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     ``order`` must be a total order (for example ending in a unique column). One range shuffle of
     the rows, sorted inside each range; the position inside a range comes from
     ``monotonically_increasing_id`` (range index in the upper bits, row index in the lower 33),
-    and the ranges' row counts give the offsets.
+    and the ranges' row counts give the offsets. The numbered ranges are saved once with
+    ``checkpoint()`` (to the cluster's ``spark.checkpoint.dir``) and read by both steps.
     """
     n = _ranges(df, num_ranges)
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)))
+    # The range totals and the numbered rows both read ``ranged``; Spark would otherwise run the
+    # range shuffle twice. Saving it once to the shared checkpoint folder also fixes the positions
+    # and cuts the lineage, so a lost executor re-reads saved rows.
+    checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
     totals = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_t"))
     offsets = totals.select(
         "_part",
