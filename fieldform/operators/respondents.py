@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldform.functions.json import variant_is_object, variant_is_string, variant_member
 from fieldform.functions.text import strip_text
-from fieldform.session import checkpoint_dir
+from fieldform.operators.components import connected_components
+from fieldform.sources.tables import save_shared
 from fieldform.spec import Questionnaire
 
 
@@ -86,39 +87,24 @@ def link_keys(submissions: DataFrame) -> DataFrame:
     return parsed.select("cce_id", F.explode(keys).alias("key"))
 
 
-def connected_groups(members: DataFrame, max_iterations: int = 100, checkpoint_every: int = 1) -> DataFrame:
-    """Connected components of a bipartite (item, key) graph: (cce_id, group_id) with group_id
+def connected_groups(members: DataFrame) -> DataFrame:
+    """Connected components of a bipartite (cce_id, key) graph: (cce_id, group_id) with group_id
     the smallest cce_id of the item's component.
 
-    Min-label propagation over the two sides: a key takes the smallest label of its items (an
-    aggregate, combined map-side, so a key shared by a third of the items is cheap), an item takes
-    the smallest label of its keys (each item has a handful of keys). No pairs of items are ever
-    formed. Each round's labels are checkpointed to the shared checkpoint folder to cut lineage,
-    and the loop ends when no label changes.
+    Every item is linked to the smallest item that shares one of its keys, so no pairs are formed
+    and a key shared by a third of the items costs one edge per item.
     """
-    spark = members.sparkSession
-    checkpoint_dir(spark)
-    members = members.select("cce_id", "key").distinct().checkpoint()
-    labels = members.select("cce_id").distinct().withColumn("label", F.col("cce_id")).checkpoint()
-    for i in range(max_iterations):
-        key_labels = members.join(labels, "cce_id").groupBy("key").agg(F.min("label").alias("klabel"))
-        proposed = members.join(key_labels, "key").groupBy("cce_id").agg(F.min("klabel").alias("new"))
-        updated = labels.join(proposed, "cce_id", "left").select(
-            "cce_id", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-            (F.col("new") < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint() if (i + 1) % checkpoint_every == 0 else updated
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.select("cce_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "group_id")
+    members = save_shared(members.select("cce_id", "key").distinct(), "members")
+    firsts = save_shared(members.groupBy("key").agg(F.min("cce_id").alias("first")), "firsts")
+    groups = connected_components(members.join(firsts, "key").select("cce_id", "first"))
+    items = members.select("cce_id").distinct()
+    return items.join(groups, items["cce_id"] == groups["node"], "left").select(
+        "cce_id", F.coalesce("component", "cce_id").alias("group_id"))
 
 
 def link_duplicate_respondents(submissions: DataFrame) -> DataFrame:
     """Groups of submissions linked by a shared response id, id number or phone (transitively):
     cce_id, group_id (smallest cce_id of the group) and group_size."""
-    groups = connected_groups(link_keys(submissions))
-    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    groups = save_shared(connected_groups(link_keys(submissions)), "groups")
+    sizes = save_shared(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "sizes")
     return groups.join(sizes, "group_id").select("cce_id", "group_id", "group_size")

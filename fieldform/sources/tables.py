@@ -48,3 +48,16 @@ def unique_stamp(stamp: str | None = None) -> str:
 def new_run_dir(spark: SparkSession, job: str, stamp: str | None = None) -> str:
     """A fresh folder for one run of a job: ``<root>/<job>/run_ts=<stamp>-<unique>``."""
     return f"{output_root(spark)}/{job}/run_ts={unique_stamp(stamp)}"
+
+
+def save_shared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet into a fresh folder of the shared checkpoint folder, read back.
+
+    Cuts the lineage like ``checkpoint()``, but keeps column pruning, compression and known sizes:
+    a join against the saved table can broadcast it or split a skewed key at run time, and a lost
+    executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
