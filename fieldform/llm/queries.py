@@ -6,15 +6,20 @@ enough to compare between runs; texts and spans come from the operators themselv
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import mixing, sharding
+from fieldform.llm import mixing, packing, sharding, simhash
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+SHINGLE_WORDS, MOST_BITS = 4, 4
+SEQUENCE_TOKENS = 2048
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,3 +38,22 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return mixing.mix(rows, SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats")
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the smallest id of its near-duplicate group."""
+    prints = simhash.fingerprints(read_table(spark, tables_dir, "documents"), SHINGLE_WORDS)
+    return simhash.near_duplicate_groups(prints, MOST_BITS).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def ranks_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary's rank file in ``tokenizer_dir`` (default: the TOKENIZER_DIR variable)."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of each document piece in training sequences of 2048 tokens."""
+    pieces = packing.tokenize(read_table(spark, tables_dir, "documents"), ranks_path(), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
