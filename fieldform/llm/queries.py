@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import mixing, packing, sharding, simhash
+from fieldform.llm import mixing, packing, pii, quality_rules, sharding, simhash
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
@@ -57,3 +57,19 @@ def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.tokenize(read_table(spark, tables_dir, "documents"), ranks_path(), SEQUENCE_TOKENS)
     return packing.pack(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts, base rules and the learnt verdict on each document."""
+    return quality_rules.judge(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good_probability")
+
+
+def sanitise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data, and terms that reveal it."""
+    rows = pii.find_private(read_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    of = lambda kind: lambda s: s["kind"] == kind
+    counts = [F.size(F.filter("spans", of(kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    return rows.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
+                       listed(F.concat("spans", "terms")).alias("spans"))
