@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldform.operators.components import connected_components
 from fieldform.sources.tables import save_shared
 
 
@@ -50,3 +51,31 @@ def whole_units(frames: Iterator[pd.DataFrame], key: str, at_least: int) -> Iter
         held = [rows.iloc[done:]]
     if held and sum(map(len, held)):
         yield pd.concat(held, ignore_index=True)
+
+
+def first_of_group(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``size`` positions the first position of its group, given batches of linked pairs."""
+    low = np.arange(size)
+    for i, j in pairs:
+        while True:
+            a, b = low[i], low[j]
+            apart = a != b
+            if not apart.any():
+                break
+            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+            np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
+            while (low != low[low]).any():
+                low = low[low]
+    return low
+
+
+def name_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component_id): the smallest ``first_id`` among all nodes linked with a node, itself included.
+
+    ``nodes`` has one row per ``node`` with its ``first_id``; ``links`` has two columns of nodes.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "_node")
+    named = save_shared(nodes.join(groups, F.col("node") == F.col("_node"), "left").select(
+        "node", "first_id", F.coalesce("component", "node").alias("group")), "named")
+    smallest = save_shared(named.groupBy("group").agg(F.min("first_id").alias("component_id")), "smallest")
+    return save_shared(named.join(smallest, "group").select("node", "component_id"), "names")

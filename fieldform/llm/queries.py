@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import mixing, packing, pii, quality_rules, sharding, simhash
+from fieldform.llm import mixing, packing, pii, quality_rules, sharding, simhash, vectors
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
 SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SHINGLE_WORDS, MOST_BITS = 4, 4
+LEAST_COSINE = 0.93
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -73,3 +74,8 @@ def sanitise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", of(kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return rows.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
                        listed(F.concat("spans", "terms")).alias("spans"))
+
+
+def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding."""
+    return vectors.link_similar(read_table(spark, tables_dir, "embeddings"), LEAST_COSINE)

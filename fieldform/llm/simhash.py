@@ -21,8 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldform.llm.blocks import paired_blocks, whole_units
-from fieldform.operators.components import connected_components
+from fieldform.llm.blocks import first_of_group, name_groups, paired_blocks, whole_units
 from fieldform.sources.tables import save_shared
 
 BITS = 64
@@ -97,22 +96,6 @@ def close_pairs(prints: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, n
         yield i[real], j[real]
 
 
-def local_links(prints: np.ndarray, radius: int) -> np.ndarray:
-    """For each fingerprint the first position of its group among these fingerprints."""
-    low = np.arange(len(prints))
-    for i, j in close_pairs(prints, radius):
-        while True:
-            a, b = low[i], low[j]
-            apart = a != b
-            if not apart.any():
-                break
-            i, j, a, b = i[apart], j[apart], a[apart], b[apart]
-            np.minimum.at(low, np.maximum(a, b), np.minimum(a, b))
-            while (low != low[low]).any():
-                low = low[low]
-    return low
-
-
 def _bands(radius: int) -> list[int]:
     """Masks of ``radius + 2`` bands of nearly equal width."""
     cuts = [BITS * i // (radius + 2) for i in range(radius + 3)]
@@ -142,16 +125,12 @@ def near_duplicate_groups(prints: DataFrame, radius: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for unit in whole_units(frames, "unit", BLOCK_ROWS // 2):
             signed = unit["fingerprint"].unique()
-            low = local_links(signed.view(np.uint64), radius)
+            low = first_of_group(len(signed), close_pairs(signed.view(np.uint64), radius))
             linked = low != np.arange(len(low))
             yield pd.DataFrame({"a": signed[linked], "b": signed[low[linked]]})
 
     links = units.repartition("unit").sortWithinPartitions("unit").mapInPandas(run, "a long, b long")
-    groups = connected_components(links)
-    named = save_shared(distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group")), "named")
-    smallest = save_shared(named.groupBy("group").agg(F.min("first_id").alias("component_id")), "smallest")
-    names = save_shared(named.join(smallest, "group").select("fingerprint", "component_id"), "names")
+    names = name_groups(distinct.withColumnRenamed("fingerprint", "node"), links).withColumnRenamed("node", "fingerprint")
     return prints.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
