@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import mixing, packing, pii, quality_rules, sharding, simhash, vectors
+from fieldform.llm import mixing, packing, pii, quality_rules, repeats, sharding, simhash, vectors
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
@@ -19,6 +19,7 @@ SHARDS = 24
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SHINGLE_WORDS, MOST_BITS = 4, 4
 LEAST_COSINE = 0.93
+REPEATED_BYTES = 100
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -79,3 +80,9 @@ def sanitise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate group of each embedding."""
     return vectors.link_similar(read_table(spark, tables_dir, "embeddings"), LEAST_COSINE)
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that came earlier."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), REPEATED_BYTES).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
