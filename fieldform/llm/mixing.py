@@ -76,3 +76,15 @@ def mix(documents: DataFrame, weights: list[float], max_epochs: float = 3.0, see
     crossed = joined.where("_position = _cross").withColumn("_more", F.when(middle <= F.col("_rest"), 1).otherwise(0))
     return whole_positions.unionByName(crossed).select(
         "doc_id", "source", "size", "source_size", "target", (F.col("_whole") + F.col("_more")).cast("int").alias("repeats"))
+
+
+def repeat(documents: DataFrame, mixed: DataFrame) -> DataFrame:
+    """The documents as often as :func:`mix` says; rows are matched by doc_id and source.
+
+    Rows that repeat a doc_id within a source share the larger number of repeats.
+    """
+    often = save_shared(mixed.where("repeats > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
+        F.max("repeats").alias("_repeats")), "repeats")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
+    return (documents.join(often, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
+            .select(documents.columns))

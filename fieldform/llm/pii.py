@@ -106,13 +106,14 @@ def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
         F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern")), "revealing")
 
 
-def find_private(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def find_private(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), keep_text: bool = False) -> DataFrame:
     """The columns in ``keep`` with ``text``, ``spans`` (personal data) and ``terms`` (spans of revealing
-    terms). ``text`` is null where a text has neither, as nothing needs to be changed there."""
+    terms). Unless ``keep_text`` is set, ``text`` is null where a text has neither."""
     rows = find_entities(documents.select(*keep, *{"text"} - set(keep)))
     some = F.size("spans") > 0
+    text = F.col("text") if keep_text else F.when(some, F.col("text"))
     rows = save_shared(rows.select(*[c for c in keep if c != "text"], F.monotonically_increasing_id().alias("row"), "spans",
-                                   F.when(some, F.col("text")).alias("text")), "private")
+                                   text.alias("text")), "private")
     found = rows.where(some)
     patterns = revealing_terms(found.select("row", "text", "spans"), documents)
     own = (found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
@@ -127,3 +128,10 @@ def mask(text: str, spans: str) -> Column:
         struct(0 as at, '' as done), (a, s) -> if(s.start < a.at, struct(greatest(a.at, s.end) as at, a.done as done),
             struct(s.end as at, concat(a.done, substring({text}, a.at + 1, s.start - a.at), '<', s.kind, '>') as done)),
         a -> concat(a.done, substring({text}, a.at + 1)))""")
+
+
+def sanitise(documents: DataFrame) -> DataFrame:
+    """The documents with personal data and revealing terms masked in ``text``; null text becomes empty."""
+    private = find_private(documents, tuple(documents.columns), keep_text=True)
+    changed = F.when(F.size("spans") > 0, mask("text", "concat(spans, terms)")).otherwise(F.col("text"))
+    return private.withColumn("text", changed).select(documents.columns)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import mixing, packing, pii, quality_rules, repeats, sharding, simhash, vectors
+from fieldform.llm import (html_text, mixing, packing, pii, quality_model, quality_rules, repeats, sharding, simhash,
+                           vectors)
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
@@ -20,6 +21,7 @@ SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 SHINGLE_WORDS, MOST_BITS = 4, 4
 LEAST_COSINE = 0.93
 REPEATED_BYTES = 100
+LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
@@ -86,3 +88,16 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that came earlier."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), REPEATED_BYTES).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return html_text.extract(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    documents = read_table(spark, tables_dir, "documents")
+    score = quality_model.scorer(quality_model.fit(documents, read_table(spark, tables_dir, "labels")))
+    return documents.select("doc_id", quality_model.held_out().alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

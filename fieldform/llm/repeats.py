@@ -98,7 +98,7 @@ def runs_of(text: bytes, length: int, hasher: Hasher) -> Iterator[tuple[np.ndarr
         yield picks[pick], content, start + at, stop + at
 
 
-def _sorted_neighbours(rows: DataFrame) -> DataFrame:
+def sorted_neighbours(rows: DataFrame) -> DataFrame:
     """Sorts :data:`RUN` rows and keeps those that share ``first`` with another one.
 
     ``later`` tells that an earlier row (smaller doc_id, null last, then tag and start) has the same
@@ -187,10 +187,10 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
             yield from _rows(parts)
 
     # rows equal in doc_id and text are one document; each gets that document's result
-    near = _sorted_neighbours(texts.select("doc_id", "tag", "text").mapInPandas(runs, RUN))
+    near = sorted_neighbours(texts.select("doc_id", "tag", "text").mapInPandas(runs, RUN))
     near = save_shared(near.dropDuplicates(["doc_id", "tag", "start", "stop"]), "runs")
     unsure = _with_spans(texts, save_shared(_gathered(near.where("not later")), "unsure"), "inner")
-    single = _sorted_neighbours(unsure.mapInPandas(windows, RUN)).where("later")
+    single = sorted_neighbours(unsure.mapInPandas(windows, RUN)).where("later")
     covered = near.where("later").select("doc_id", "tag", "start", "stop").unionByName(
         single.select("doc_id", "tag", "start", "stop"))
     return texts, save_shared(_gathered(covered), "covered")
