@@ -34,8 +34,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats and samples documents so that each source has its share of the words."""
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mixing.repeat(docs.select(DOCUMENT), mixing.mix(sizes, queries.SOURCE_WEIGHTS))
+    sized = docs.select(*DOCUMENT, word_count(F.col("text")).alias("size"))
+    mixed = mixing.mix(sized, mixing.plan_mix(sized, queries.SOURCE_WEIGHTS)).where("repeats > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("repeats")))).select(DOCUMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -34,57 +34,57 @@ def water_fill(sources: DataFrame, budget: Column, max_epochs: float) -> DataFra
     return levels.withColumn("target", target).drop("_cap", "_budget", "_level")
 
 
-def mix(documents: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 1) -> DataFrame:
-    """How often each document enters the mix, to bring every source to its target size.
+def plan_mix(sizes: DataFrame, weights: list[float], max_epochs: float = 3.0, seed: int = 1) -> DataFrame:
+    """One row per source: its size and target, and which of its documents enter the mix how often.
 
-    ``documents`` has ``doc_id``, ``source`` and ``size`` (long). Sources take ``weights`` in turn,
-    in code-point order with null last, and share the total size. A source's ratio of target to
-    size has a whole part, which every document repeats, and a fraction, which the first documents
-    in a seeded random order add once more until the target is nearest. Adds ``source_size``,
-    ``target`` and ``repeats``; documents of size 0 keep the whole part. Reruns agree; rows equal
-    in doc_id and size are interchangeable.
+    ``sizes`` has ``doc_id``, ``source`` and ``size`` (long). Sources take ``weights`` in turn, in
+    code-point order with null last, and share the total size. A source's ratio of target to size has
+    a whole part (``whole``), which every document repeats, and a fraction: documents up to ``last``
+    in a seeded random order are taken once more, until the target is nearest.
 
     The random order is cut into equal positions whose sizes are summed first, so only the
     documents of the one position that crosses the target are ordered row by row.
     """
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11)
-    rows = save_shared(documents.select("doc_id", "source", "size", place.alias("_place"),
-                                        F.pmod("_place", F.lit(POSITIONS)).cast("int").alias("_position")), "mix")
-    positions = rows.groupBy("source", "_position").agg(F.sum("size").alias("_sum"))
+    rows = save_shared(sizes.select("source", "size", _place(seed).alias("place")), "sizes")
+    positions = rows.groupBy("source", F.col("place.position").alias("position")).agg(F.sum("size").alias("_sum"))
     in_turn = F.array(*[F.lit(float(w)) for w in weights])
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = (positions.groupBy("source").agg(F.sum("_sum").alias("size"))
                .withColumn("weight", F.get(in_turn, F.pmod(turn, F.lit(len(weights))).cast("int"))))
     filled = water_fill(sources, F.sum("size").over(Window.partitionBy()), max_epochs)
-    whole = F.floor(F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0))
+    whole = F.floor(F.when(F.col("size") > 0, F.col("target") / F.col("size")).otherwise(0.0)).cast("int")
     filled = save_shared(filled.select(
-        F.col("source").alias("_source"), F.col("size").alias("source_size"), "target", whole.alias("_whole"),
+        F.col("source").alias("_source"), F.col("size").alias("source_size"), "target", whole.alias("whole"),
         (F.col("target") - whole * F.col("size")).alias("_rest")), "targets")
-    running = Window.partitionBy("source").orderBy("_position")
-    crossing = (positions.withColumn("_end", F.sum("_sum").over(running))
-                .join(filled, F.col("source").eqNullSafe(F.col("_source")))
-                .where("_end > _rest").groupBy("_source")
-                .agg(F.min_by(F.struct("_position", (F.col("_end") - F.col("_sum")).alias("start")), "_position").alias("c")))
-    plan = save_shared(filled.join(crossing.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")), "left")
-                       .select("_source", "source_size", "target", "_whole", "_rest",
-                               F.col("c._position").alias("_cross"), F.col("c.start").alias("_start")), "plan")
-    joined = rows.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-    whole_positions = joined.where("_cross is null or _position <> _cross").withColumn(
-        "_more", F.when(F.col("_cross").isNull() | (F.col("_position") < F.col("_cross")), 1).otherwise(0))
-    one_by_one = Window.partitionBy("source").orderBy("_place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    end = F.sum("_sum").over(Window.partitionBy("source").orderBy("position"))
+    crossing = (positions.withColumn("_end", end).join(filled, same).where("_end > _rest").groupBy("source")
+                .agg(F.min("position").alias("_cross"), F.min_by(F.col("_end") - F.col("_sum"), "position").alias("_start")))
+    crossing = save_shared(crossing.withColumnRenamed("source", "_source"), "crossing")
+    one_by_one = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("_start") + F.sum("size").over(one_by_one) - F.col("size") / 2
-    crossed = joined.where("_position = _cross").withColumn("_more", F.when(middle <= F.col("_rest"), 1).otherwise(0))
-    return whole_positions.unionByName(crossed).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("_whole") + F.col("_more")).cast("int").alias("repeats"))
+    last = (rows.join(crossing, same & (F.col("place.position") == F.col("_cross"))).withColumn("_middle", middle)
+            .join(filled.select(F.col("_source").alias("_s"), "_rest"), F.col("source").eqNullSafe(F.col("_s")))
+            .groupBy("source").agg(F.max(F.when(F.col("_middle") <= F.col("_rest"), F.col("place"))).alias("last"),
+                                   F.first("_cross").alias("cross")))
+    return save_shared(filled.join(last, same, "left").select("_source", "source_size", "target", "whole", "cross", "last"), "mix")
 
 
-def repeat(documents: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents as often as :func:`mix` says; rows are matched by doc_id and source.
+def _place(seed: int) -> Column:
+    """A document's place in the seeded random order; rows equal in doc_id and size share it."""
+    bits = F.xxhash64("doc_id", "size", F.lit(seed))
+    return F.struct(F.pmod(bits, F.lit(POSITIONS)).cast("int").alias("position"), bits.alias("bits"), F.col("doc_id").alias("id"))
 
-    Rows that repeat a doc_id within a source share the larger number of repeats.
+
+def mix(documents: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
+    """Adds ``source_size``, ``target`` and ``repeats``, how often each document enters the mix.
+
+    ``documents`` has ``doc_id``, ``source`` and ``size`` as in the ``plan`` of :func:`plan_mix` with the
+    same ``seed``; all other columns are kept. Only the plan's row of a source is joined, so texts
+    are not shuffled. Reruns agree.
     """
-    often = save_shared(mixed.where("repeats > 0").groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source")).agg(
-        F.max("repeats").alias("_repeats")), "repeats")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    return (documents.join(often, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_repeats"))))
-            .select(documents.columns))
+    place = _place(seed)
+    up_to_last = F.when(F.col("cross").isNull(), 1).when(place["position"] < F.col("cross"), 1).when(place <= F.col("last"), 1).otherwise(0)
+    return (documents.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("repeats", F.col("whole") + up_to_last)
+            .select(*documents.columns, "source_size", "target", "repeats"))

@@ -119,7 +119,9 @@ def find_private(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), keep
     own = (found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
            .join(patterns, "entity").groupBy("row").agg(F.array_join(F.sort_array(F.collect_set("pattern")), "|").alias("pattern")))
     given = save_shared(found.select("row", "text").join(own, "row").select("row", find_spans("text", "pattern", "term").alias("terms")), "given")
-    return rows.join(given, "row", "left").withColumn("terms", F.coalesce("terms", F.expr(f"cast(array() as {SPAN})"))).drop("row")
+    none = F.expr(f"cast(array() as {SPAN})")
+    judged = found.join(given, "row", "left").withColumn("terms", F.coalesce("terms", none))
+    return judged.unionByName(rows.where(~some).withColumn("terms", none)).drop("row")
 
 
 def mask(text: str, spans: str) -> Column:

@@ -40,7 +40,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words each document gives to a mix of all sources, with at most three epochs of a source."""
     rows = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mixing.mix(rows, SOURCE_WEIGHTS).select(
+    return mixing.mix(rows, mixing.plan_mix(rows, SOURCE_WEIGHTS)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats")
 
 

@@ -142,5 +142,5 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int, radius: int)
     """
     groups = near_duplicate_groups(fingerprints(documents, shingle_words), radius)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(documents.where("doc_id is null"))
