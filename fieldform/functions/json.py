@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,13 +18,39 @@ def json_map(c: Column) -> Column:
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text parses as a JSON object, false otherwise (never null)."""
-    return json_map(c).isNotNull()
+    """True when the whole text is one JSON object, false otherwise (never null)."""
+    return strict_json_map(c).isNotNull()
+
+
+def strict_json_map(c: Column) -> Column:
+    """:func:`json_map` for text that is one JSON object and nothing more.
+
+    Parsing stops at the end of the first object, so text after it would go unseen. As the first of
+    two items of an array the object must be followed by the second one. Single quotes are no JSON.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 2, wrapped[0])
+
+
+def object_text(c: Column) -> Column:
+    """The text if it is a JSON object, else null."""
+    return F.when(is_json_object(c), c)
+
+
+def nested_object(c: Column, name: str, members: Sequence[str]) -> Column:
+    """Chosen members (as variants) of the object ``name`` inside a JSON object text.
+
+    A repeated member keeps its last value. Null when ``name`` holds no object.
+    """
+    typed = F.from_json(c, f"struct<{name}:variant>")[name]
+    text = F.from_json(c, f"struct<{name}:string>")[name]
+    return F.when(~F.coalesce(variant_is_string(typed), F.lit(False)),
+                  F.from_json(object_text(text), "struct<" + ",".join(f"{m}:variant" for m in members) + ">"))
 
 
 def distinct_key_count(c: Column) -> Column:
     """Number of distinct top-level keys of a JSON object text; 0 when it is not an object."""
-    m = json_map(c)
+    m = strict_json_map(c)
     return F.when(m.isNull(), F.lit(0)).otherwise(F.size(F.array_distinct(F.map_keys(m))))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import (
-    variant_is_boolean, variant_is_number, variant_member, variant_present, variant_text,
+    nested_object, object_text, variant_is_boolean, variant_is_number, variant_present, variant_text,
 )
 from fieldform.functions.text import strip_text
 from fieldform.operators.order import global_row_number
@@ -93,15 +93,17 @@ def _required(column: str) -> Callable[[], Column]:
 def _age() -> Column:
     v = _v("vca_age")
     raw = F.col("_age")
-    # a JSON number is truncated toward zero; a JSON boolean counts as 1 or 0
+    # Whole numbers are judged as text, so none is too large. A JSON number with a point or an
+    # exponent is truncated toward zero; a JSON boolean counts as 1 or 0.
     as_int = F.when(variant_is_number(raw), F.try_variant_get(raw, "$", "double").try_cast("long").cast("decimal(38,0)")) \
         .when(variant_is_boolean(raw), F.try_variant_get(raw, "$", "boolean").cast("int").cast("decimal(38,0)"))
     trimmed = strip_text(v)
-    from_text = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("decimal(38,0)"))
-    n = F.when(variant_is_number(raw) | variant_is_boolean(raw), as_int).otherwise(from_text)
+    whole = F.regexp_replace(F.regexp_replace(trimmed, r"^(-?)\+?0*(?=[0-9])", "$1"), "^-0$", "0")
+    n = F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), whole).when(
+        variant_is_number(raw) | variant_is_boolean(raw), as_int.cast("string"))
     return (F.when(_missing(v), F.lit("Missing value"))
             .when(n.isNull(), F.format_string("Invalid value: '%s'. Must be numeric between 18-99", v))
-            .when((n < 18) | (n > 99), F.format_string("Invalid age: %s. Must be between 18 and 99", n.cast("string"))))
+            .when(~n.rlike("^(1[89]|[2-9][0-9])$"), F.format_string("Invalid age: %s. Must be between 18 and 99", n)))
 
 
 def _required_if_yes(trigger: str, column: str, message: str) -> Callable[[], Column]:
@@ -150,14 +152,20 @@ def parsed_view(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) ->
     """Every submission with its audited answers as text (``_t_<view column>``), the typed age
     and photo answers, and ``_in_scope``. Parsed once; numbering is added separately."""
     keys = sorted({k.split(".")[0] for _, k in VIEW_FIELDS})
-    doc = F.from_json(F.col("responses"), "struct<" + ",".join(f"{k}:variant" for k in keys) + ">")
-    parsed = submissions.select("cce_id", *extra_columns, doc.alias("_doc"))
+    text = object_text(F.col("responses"))
+    doc = F.from_json(text, "struct<" + ",".join(f"{k}:variant" for k in keys) + ">")
+    nested: dict[str, list[str]] = {}
+    for _, key in VIEW_FIELDS:
+        if "." in key:
+            nested.setdefault(key.split(".")[0], []).append(key.split(".")[1])
+    parents = [nested_object(text, parent, members).alias(f"_in_{parent}") for parent, members in nested.items()]
+    parsed = submissions.select("cce_id", *extra_columns, doc.alias("_doc"), *parents)
     d = F.col("_doc")
     cols = []
     for name, key in VIEW_FIELDS:
         if "." in key:
             parent, member = key.split(".")
-            cols.append(variant_text(variant_member(d[parent], member)).alias(f"_t_{name}"))
+            cols.append(variant_text(F.col(f"_in_{parent}")[member]).alias(f"_t_{name}"))
         else:
             cols.append(variant_text(d[key]).alias(f"_t_{name}"))
     return parsed.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldform.functions.json import distinct_key_count, is_json_object, variant_member, variant_text
+from fieldform.functions.json import distinct_key_count, is_json_object, nested_object, object_text, variant_text
 from fieldform.spec import Questionnaire
 
 MULTI_SELECT_BASES = ("q_type_coffee_sourced", "q_coffee_form", "q_recieve_coffee_from")
@@ -51,15 +51,11 @@ def candidate_fields(submissions: DataFrame) -> DataFrame:
 
     Strings are returned exactly (untrimmed); numbers and booleans in JSON spelling; null when
     the document or the candidate is not an object or the member is absent or null. A repeated
-    top-level key keeps its last value.
+    key keeps its last value, at either level.
     """
-    doc = F.from_json(F.col("responses"), "struct<q_candidate_info:variant>")
-    cand = doc["q_candidate_info"]
-    return submissions.select(
-        "cce_id",
-        *[variant_text(variant_member(cand, member)).alias(f"candidate_{member}")
-          for member in ("name", "phone", "id_number")],
-    )
+    members = ("name", "phone", "id_number")
+    candidate = nested_object(object_text(F.col("responses")), "q_candidate_info", members)
+    return submissions.select("cce_id", *[variant_text(candidate[m]).alias(f"candidate_{m}") for m in members])
 
 
 def multi_select_keys(spec: Questionnaire) -> list[str]:

@@ -17,7 +17,6 @@ reason strings joined by ``;``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -114,7 +113,7 @@ def wide_from_extract(df: DataFrame, spec: Questionnaire, *, by: str = "question
                 flag_cols.append((f"{name}{sep}{suffix}", c))
     if by == "question":
         named = value_cols + flag_cols
-        order = ordered_question_columns([n for n, _ in named], spec.meta_columns)
+        order = in_question_order([n for n, _ in named], spec.meta_columns, spec.column_order, sep)
         exprs = dict(named)
         body = [f"{exprs[n]} AS {sql.ident(n)}" for n in order]
     else:
@@ -142,25 +141,21 @@ def _all_keys(spec: Questionnaire, df: DataFrame, by: str, col_sep: str) -> list
 
 # ---- column order ------------------------------------------------------------------------------
 
-_QNUM = re.compile(r"q(\d+)")
+def in_question_order(columns: Iterable[str], first: Sequence[str], questions: Sequence[str], sep: str = "__") -> list[str]:
+    """``first``, then each question of ``questions`` with its own flag columns, then all other columns.
 
-
-def question_sort_key(name: str) -> tuple[int, str]:
-    """Sort key of a question column: the number after a leading ``q``, then the name.
-    Unnumbered names go last, by name."""
-    m = _QNUM.match(name)
-    return (int(m.group(1)) if m else 999_999, name)
-
-
-def ordered_question_columns(columns: Sequence[str], meta: Sequence[str]) -> list[str]:
-    head = [c for c in meta if c in columns]
-    rest = sorted((c for c in columns if c not in head), key=question_sort_key)
-    return head + rest
+    Flags follow their question's value by name, and the others are sorted by name as well.
+    """
+    place = {question: i for i, question in enumerate(questions)}
+    groups: list[list[str]] = [[] for _ in range(len(questions) + 1)]
+    for column in set(columns) - set(first):
+        groups[place.get(column.split(sep)[0], len(questions))].append(column)
+    return [c for c in first if c in columns] + [c for group in groups for c in sorted(group)]
 
 
 def order_question_columns(df: DataFrame, spec: Questionnaire) -> DataFrame:
-    """Meta columns first, then question columns by (question number, name)."""
-    return df.select(*ordered_question_columns(df.columns, spec.meta_columns))
+    """Meta columns first, then the question columns in the questionnaire's order."""
+    return df.select(*in_question_order(df.columns, spec.meta_columns, spec.column_order))
 
 
 # ---- stored long tables ----------------------------------------------------------------------
@@ -190,11 +185,11 @@ def joined_answers(long_df: DataFrame, joiner: str = DEFAULT_JOINER, key_col: st
 
 
 def _pivot_joined(joined: DataFrame, keys: Sequence[str], key_col: str) -> DataFrame:
-    """Turn (response_id, key, joined) rows into one row per response with a column per key."""
-    kept = joined.where(F.col(key_col).isin(list(keys)) | F.col(key_col).isNull())
+    """Turn (response_id, key, joined) rows into one row per response with a column per key. A response
+    that has none of the keys keeps its row, with null cells."""
     m = F.map_from_entries(F.collect_list(F.when(F.col(key_col).isin(list(keys)),
                                                  F.struct(F.col(key_col), F.col("joined")))))
-    per_response = kept.groupBy("response_id").agg(m.alias("_m"))
+    per_response = joined.groupBy("response_id").agg(m.alias("_m"))
     return per_response.select("response_id", *[F.col("_m")[k].alias(k) for k in keys])
 
 
@@ -231,13 +226,14 @@ def fold_stored_flags(flagged: DataFrame, key_col: str = "question_key") -> Data
 
 def pivot_stored_with_flags(flagged: DataFrame, keys: Sequence[str], *, key_col: str = "question_key",
                             flags: Iterable[str] | None = None, joiner: str = DEFAULT_JOINER, sep: str = "__",
-                            layout: str = "question", meta: Sequence[str] = ()) -> DataFrame:
+                            layout: str = "question", meta: Sequence[str] = (),
+                            questions: Sequence[str] = ()) -> DataFrame:
     """One row per response of a flagged long table: per key its merged value and, per chosen flag,
     the AND over the key's answers (``dq_failed_reason``: distinct non-empty reason strings in
     first-seen order joined by ``;``, null when all pass).
 
-    ``layout="question"`` orders the columns as the wide table by question (meta first, then by
-    question number and name); ``layout="category"`` puts all values first, then one block per
+    ``layout="question"`` orders the columns as the wide table by question (meta first, then as in
+    ``questions``); ``layout="category"`` puts all values first, then one block per
     flag in key order. Every step groups on ``response_id`` first, so a table partitioned by
     response (see the loading helpers) is aggregated without a new shuffle; a key absent from a
     response gives null cells.
@@ -267,7 +263,7 @@ def pivot_stored_with_flags(flagged: DataFrame, keys: Sequence[str], *, key_col:
     flag_cols = [(f"{k}{sep}{f}", F.col("_m")[k][f]) for k in keys for f in flag_list]
     if layout == "question":
         named = dict(value_cols + flag_cols)
-        order = ordered_question_columns(list(named), ["response_id", *meta])
+        order = in_question_order(list(named), ["response_id", *meta], questions, sep)
         return per_response.select("response_id", *[named[n].alias(n) for n in order if n != "response_id"])
     blocks = _flag_blocks(flag_cols, list(keys), flag_list)
     return per_response.select("response_id", *[c.alias(n) for n, c in value_cols + blocks])

@@ -7,10 +7,10 @@ of the rows costs one partial row per map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldform.functions.json import variant_is_object, variant_is_string, variant_member
+from fieldform.functions.json import is_json_object, nested_object, object_text, variant_is_string
 from fieldform.functions.text import strip_text
 from fieldform.operators.components import connected_components
 from fieldform.sources.tables import save_shared
@@ -38,11 +38,21 @@ def latest_uploads(submissions: DataFrame) -> DataFrame:
     return submissions.join(chosen, "cce_id", "left_semi")
 
 
+def latest_extract_rows(extract: DataFrame) -> DataFrame:
+    """The rows of a text extract that are the latest upload of their response: later ``created`` as a
+    time, then the larger ``cce_id``. An upload without a response_id stands for itself. Copies and
+    older uploads go before the shuffle, so a response sent very often stays cheap."""
+    known = F.col("created").try_cast("timestamp")
+    newest = Window.partitionBy(F.coalesce("response_id", F.concat(F.lit("upload "), F.col("cce_id")))).orderBy(
+        known.desc_nulls_last(), F.col("cce_id").desc_nulls_last())
+    return extract.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+
+
 def selected_categories_from_payload(submissions: DataFrame, spec: Questionnaire) -> DataFrame:
     """(cce_id, response_id, adm_2_id, suffix) for every category a payload selects: its flag
     member is a JSON string that, trimmed and lower-cased, is a truthy option."""
     keys = [c.flag_key for c in spec.categories]
-    doc = F.from_json(F.col("responses"), "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">")
+    doc = F.from_json(object_text(F.col("responses")), "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">")
     truthy = sorted({t.lower() for t in spec.truthy})
     picks = []
     for c in spec.categories:
@@ -71,12 +81,13 @@ def link_keys(submissions: DataFrame) -> DataFrame:
     Keys are typed strings: the response id, the trimmed upper-cased id number, and the digits
     of the candidate's phone when it has 9 to 15 of them.
     """
-    doc = F.from_json(F.col("responses"), "struct<q_vca_id_number:variant,q_candidate_info:variant>")
-    obj = F.from_json(F.col("responses"), "map<string,string>").isNotNull()
-    parsed = submissions.select("cce_id", "response_id", doc.alias("_d"), obj.alias("_obj")).where("_obj")
+    text = F.col("responses")
+    parsed = submissions.where(is_json_object(text)).select(
+        "cce_id", "response_id", F.from_json(text, "struct<q_vca_id_number:variant>").alias("_d"),
+        nested_object(text, "q_candidate_info", ["phone"]).alias("_candidate"))
     idv = F.col("_d")["q_vca_id_number"]
     id_text = F.upper(strip_text(F.when(variant_is_string(idv), F.try_variant_get(idv, "$", "string"))))
-    phone = variant_member(F.col("_d")["q_candidate_info"], "phone")
+    phone = F.col("_candidate")["phone"]
     phone_text = F.when(variant_is_string(phone), F.try_variant_get(phone, "$", "string"))
     digits = F.regexp_replace(phone_text, r"\P{Nd}", "")
     keys = F.array_compact(F.array(

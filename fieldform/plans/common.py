@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldform.operators.partitioning import dedupe_on, work_partitions
+from fieldform.operators.partitioning import dedupe_on, spread, work_partitions
+from fieldform.operators.respondents import latest_extract_rows
 from fieldform.sources.tables import read_table
 from fieldform.spec import VALUE_CHAIN, Questionnaire
 
@@ -29,6 +30,11 @@ def distinct_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_on(read_table(spark, tables_dir, "raw_extract"), ["cce_id"])
 
 
+def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text extract with one row per response, its latest upload, spread over all cores."""
+    return spread(latest_extract_rows(read_table(spark, tables_dir, "raw_extract")))
+
+
 def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored long table with exact copies removed, partitioned by response.
 

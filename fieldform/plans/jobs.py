@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from fieldform.operators import extract, order, pivot, reshape
 from fieldform.operators.partitioning import spread
+from fieldform.operators.respondents import latest_uploads
 from fieldform.operators.rules import ALL_FLAG_COLUMNS
-from fieldform.plans.common import distinct_extract, spec_from_tables, submissions
+from fieldform.plans.common import latest_extract, spec_from_tables, submissions
 from fieldform.plans.submission_queries import DEFAULT_PROJECT
 from fieldform.sources.files import read_text_csv, write_csv
-from fieldform.sources.tables import new_run_dir, output_root, unique_stamp
+from fieldform.sources.tables import new_run_dir, output_root, read_table, unique_stamp
 from fieldform.spec import Questionnaire
 
 LONG_COLUMNS = ("ord",) + reshape.ANSWER_FIELDS
@@ -33,7 +34,7 @@ def long_flagged_job(spark: SparkSession, tables_dir: str, label_categories: boo
     projected from the saved copy (no second reshape). Returns the saved flagged table."""
     spec = spec_from_tables(spark, tables_dir)
     out = new_run_dir(spark, "long_flagged")
-    build_long_flagged(distinct_extract(spark, tables_dir), spec, label_categories).write.parquet(f"{out}/flagged")
+    build_long_flagged(latest_extract(spark, tables_dir), spec, label_categories).write.parquet(f"{out}/flagged")
     flagged = spark.read.parquet(f"{out}/flagged")
     flagged.drop(*ALL_FLAG_COLUMNS).write.parquet(f"{out}/long")
     return flagged
@@ -51,7 +52,7 @@ def save_run_partition(df: DataFrame, path: str, stamp: str) -> DataFrame:
 
 def wide_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract -> flagged wide table by question with ordered columns (not saved)."""
-    return build_wide(distinct_extract(spark, tables_dir), spec_from_tables(spark, tables_dir), "question")
+    return build_wide(latest_extract(spark, tables_dir), spec_from_tables(spark, tables_dir), "question")
 
 
 def wide_by_question_job(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def wide_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     which the CSV is written). Returns the saved table."""
     spec = spec_from_tables(spark, tables_dir)
     out = new_run_dir(spark, "wide_by_category")
-    build_wide(distinct_extract(spark, tables_dir), spec, "category").write.parquet(f"{out}/parquet")
+    build_wide(latest_extract(spark, tables_dir), spec, "category").write.parquet(f"{out}/parquet")
     saved = spark.read.parquet(f"{out}/parquet")
     write_csv(saved, f"{out}/csv")
     return saved
@@ -75,18 +76,18 @@ def wide_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_from_database_job(spark: SparkSession, tables_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
     """Submissions of one project -> text extract -> flagged wide table by question, in one plan.
 
-    The project filter reaches the scan and each payload is parsed once. No shuffle, unless the
-    scan has fewer splits than the cluster has cores (see :func:`spread`).
+    Only the latest upload of each response is used. The project filter reaches the scan and each
+    payload is parsed once.
     """
     spec = spec_from_tables(spark, tables_dir)
-    subs = spread(extract.filter_project(submissions(spark, tables_dir), project_id))
+    subs = spread(latest_uploads(extract.filter_project(submissions(spark, tables_dir), project_id)))
     return build_wide(extract.submissions_to_extract(subs, spec), spec, "question")
 
 
 def reshape_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract -> long table without flags: meta columns, ``ord`` and the answer fields."""
     spec = spec_from_tables(spark, tables_dir)
-    return reshape.reshape_long(distinct_extract(spark, tables_dir), spec, reshape.ReshapeOptions(with_flags=False))
+    return reshape.reshape_long(latest_extract(spark, tables_dir), spec, reshape.ReshapeOptions(with_flags=False))
 
 
 def label_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def label_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     categories and the general ``all`` answers stay bare)."""
     spec = spec_from_tables(spark, tables_dir)
     options = reshape.ReshapeOptions(label_categories=True, with_flags=False)
-    return reshape.reshape_long(distinct_extract(spark, tables_dir), spec, options)
+    return reshape.reshape_long(latest_extract(spark, tables_dir), spec, options)
 
 
 def pipeline_raw_extract(spark: SparkSession, tables_dir: str, project_id: int = DEFAULT_PROJECT) -> DataFrame:
@@ -117,11 +118,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     (metric, value) rows: input_rows, long_rows, wide_rows, wide_columns.
     """
     spec = spec_from_tables(spark, tables_dir)
-    ext = distinct_extract(spark, tables_dir)
+    ext = latest_extract(spark, tables_dir)
     long_df = reshape.reshape_long(ext, spec, reshape.ReshapeOptions(with_flags=False))
     wide = build_wide(ext, spec, "question")
     counts = [
-        ext.select(F.lit("input_rows").alias("metric"), F.lit(1).alias("_one")),
+        read_table(spark, tables_dir, "raw_extract").select(F.lit("input_rows").alias("metric"), F.lit(1).alias("_one")),
         long_df.select(F.lit("long_rows").alias("metric"), F.lit(1).alias("_one")),
         wide.select(F.lit("wide_rows").alias("metric"), F.lit(1).alias("_one")),
     ]

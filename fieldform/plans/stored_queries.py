@@ -135,7 +135,7 @@ def pivot_by_question_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagged wide table of a stored long table: per question its merged value and the
     columns ``<key>__<flag>`` for the six flags, dq_pass and the reasons, columns ordered."""
     keys = list(VALUE_CHAIN.question_keys())
-    return pivot.pivot_stored_with_flags(flagged_answers(spark, tables_dir), keys)
+    return pivot.pivot_stored_with_flags(flagged_answers(spark, tables_dir), keys, questions=VALUE_CHAIN.column_order)
 
 
 def pivot_by_category_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,7 +392,7 @@ def _pivot_by_question_flags_sql(keys: tuple[str, ...]) -> str:
         for flag, alias in _FLAG_MEASURES:
             cells[f"{k}__{flag}"] = f"bool_and({alias}) FILTER (WHERE question_key = '{k}')"
         cells[f"{k}__dq_failed_reason"] = f"max(reasons) FILTER (WHERE question_key = '{k}')"
-    order = pivot.ordered_question_columns(["response_id", *cells], ["response_id"])
+    order = pivot.in_question_order(["response_id", *cells], ["response_id"], VALUE_CHAIN.column_order)
     select = ",\n       ".join(f'{cells[n]} AS "{n}"' for n in order if n != "response_id")
     bools = ", ".join(f"bool_and({flag}) AS {alias}" for flag, alias in _FLAG_MEASURES)
     return f"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldform.plans.common import spec_from_tables
-from fieldform.sources.tables import new_run_dir
+from fieldform.sources.tables import new_run_dir, table_path
 from fieldform.streaming import submissions as streams
 
 
@@ -13,7 +13,7 @@ def stream_ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Ingest submissions as a stream, quarantine bad payloads; returns cce_id, response_id,
     payload_ok for every ingested row."""
     run = new_run_dir(spark, "stream_ingest")
-    stream = streams.submissions_stream(spark, tables_dir, "submissions.parquet")
+    stream = streams.submissions_stream(spark, table_path(tables_dir, "submissions"))
     streams.run_to_completion(streams.start_ingest(stream, f"{run}/out", f"{run}/checkpoints"))
     return streams.ingested(spark, f"{run}/out")
 
@@ -21,7 +21,7 @@ def stream_ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_enumerator_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads per enumerator and UTC day of creation, maintained as rows stream in."""
     run = new_run_dir(spark, "stream_daily_counts")
-    stream = streams.submissions_stream(spark, tables_dir, "submissions.parquet")
+    stream = streams.submissions_stream(spark, table_path(tables_dir, "submissions"))
     streams.run_to_completion(streams.start_daily_counts(stream, f"{run}/out", f"{run}/checkpoints"))
     return streams.current_daily_counts(spark, f"{run}/out")
 
@@ -30,7 +30,7 @@ def incremental_wide_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge arriving submissions into a wide table kept current by response (latest upload wins)."""
     spec = spec_from_tables(spark, tables_dir)
     run = new_run_dir(spark, "wide_merge")
-    stream = streams.submissions_stream(spark, tables_dir, "submissions.parquet")
+    stream = streams.submissions_stream(spark, table_path(tables_dir, "submissions"))
     streams.run_to_completion(streams.start_wide_merge(stream, spec, f"{run}/out", f"{run}/checkpoints"))
     return streams.current_wide(spark, f"{run}/out")
 

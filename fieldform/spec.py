@@ -66,6 +66,7 @@ class Questionnaire:
     gps_keys: tuple[str, str, str] = ("latitude", "longitude", "raw")
     other_suffix: str = "other"
     stored_passthrough: tuple[str, ...] = field(default_factory=tuple)
+    column_order: tuple[str, ...] = ()  # question keys in the order of their columns in a wide table
 
     # ---- derived views -------------------------------------------------------------------
 
@@ -265,6 +266,17 @@ _LAYOUT = (
     Emit("scalar", "q14_other_business_category", "q_other_business_category", optional=True),
 )
 
+# Questions in the order of the printed form.
+_COLUMN_ORDER = (
+    "q1_type_of_vca", "q2_vca_position", "q3_full_name", "q4_age", "q5_gender", "q6_phone_number", "q7_email",
+    "q8_has_national_id", "q9_national_id_number", "q11_is_legally_registered", "q12_tin_number",
+    "q13_business_category", "q14_other_business_category", "q15_business_name", "q16_business_address",
+    "q18_max_operating_capacity", "q19_max_storage", "q20_hullers_operated", "q21_total_processing_per_year",
+    "q22_type_of_coffee", "q22_type_of_coffee_all", "q23_coffee_form", "q23_coffee_form_all",
+    "q24_districts_received_from", "q25_annual_kgs_received", "q26_receive_coffee_from",
+    "q26_receive_coffee_from_all", "q28_vca_gps", "q28_vca_gps_latitude", "q28_vca_gps_longitude", "q28_vca_gps_raw",
+)
+
 VALUE_CHAIN = Questionnaire(
     meta_columns=_META,
     id_column="response_id",
@@ -277,4 +289,5 @@ VALUE_CHAIN = Questionnaire(
     ignored_columns=("metadata_json",),
     # Columns a stored long table of the standard extract carries beyond the layout.
     stored_passthrough=("cce_id", "q_vca_gender", "fr_id_number"),
+    column_order=_COLUMN_ORDER,
 )

@@ -27,18 +27,18 @@ from fieldform.operators.respondents import latest_upload_order
 from fieldform.spec import Questionnaire
 
 
-def submissions_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of ``folder`` whose names match ``file_pattern``, as a stream.
+def submissions_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream: one file, or a folder of part files to which more are added.
 
-    New files that appear in the folder are picked up by later micro-batches; the schema is taken
-    from the files present at the start.
+    New files are picked up by later micro-batches; the schema is taken from those present at the
+    start. The path is given as a pattern that matches only itself, as a stream takes a single file
+    by pattern only.
     """
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _trigger(writer, available_now: bool):
@@ -75,7 +75,7 @@ def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
 def daily_counts(stream: DataFrame) -> DataFrame:
     """Running uploads per (submitted_by_id, UTC day of created); rows without created are left out."""
     days = stream.where(F.col("created").isNotNull()).select(
-        "submitted_by_id", F.to_date(F.col("created")).alias("day"))
+        "submitted_by_id", F.date_from_unix_date(F.floor(F.unix_seconds("created") / 86400).cast("int")).alias("day"))
     return days.groupBy("submitted_by_id", "day").agg(F.count(F.lit(1)).alias("uploads"))
 
 

@@ -71,3 +71,12 @@ def test_wide_merge_keeps_latest_upload(spark, small_dir, arriving):
     assert wide.count() == latest.count()
     got = {r.response_id: r.cce_id for r in wide.select("response_id", "cce_id").collect()}
     assert got == {r.response_id: r.cce_id for r in latest.collect()}
+
+
+def test_a_table_may_be_one_file_or_a_folder(spark, small_dir, arriving):
+    folder, second, rows = arriving
+    second()
+    for path in (folder, f"{small_dir}/submissions.parquet"):
+        run = tempfile.mkdtemp(prefix="table-", dir=os.path.dirname(folder))
+        streams.run_to_completion(streams.start_ingest(streams.submissions_stream(spark, path), f"{run}/out", f"{run}/chk"))
+        assert streams.ingested(spark, f"{run}/out").count() == rows
