@@ -90,12 +90,11 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     return marked, [text for article, text in page.blocks if article or not marked]
 
 
-def _suffixes(host: str, blocks: list[str]) -> tuple[list[list[str]], np.ndarray]:
-    """The tokens of each block, and a hash of the tokens from each position of the page on."""
-    words = [b.split() for b in blocks]
-    stream = [w for block in words for w in block]
-    hashes = [xxhash.xxh64_intdigest("\0".join((host, *stream[i:i + SHARED_TOKENS]))) for i in range(len(stream) - SHARED_TOKENS + 1)]
-    return words, np.array(hashes, np.uint64).view(np.int64)
+def _suffixes(host: str, words: list[str]) -> list[int]:
+    """A hash of the first tokens of each suffix of a block; a shorter block has itself alone."""
+    last = max(1, len(words) - SHARED_TOKENS + 1)
+    hashes = [xxhash.xxh64_intdigest("\0".join((host, *words[i:i + SHARED_TOKENS]))) for i in range(last)]
+    return np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
 def _host(url: str | None) -> str:
@@ -107,14 +106,10 @@ def _host(url: str | None) -> str:
 
 def unique_runs(host: str, blocks: list[str], shared: set[int]) -> list[str]:
     """The blocks without the token runs whose suffixes are ``shared`` with another page."""
-    words, hashes = _suffixes(host, blocks)
-    covered = np.zeros(sum(map(len, words)) + 1, bool)
-    for i in np.flatnonzero([h in shared for h in hashes.tolist()]):
-        covered[i:i + SHARED_TOKENS] = True
-    kept, at = [], 0
-    for block in words:
-        kept.append(" ".join(w for w, gone in zip(block, covered[at:at + len(block)]) if not gone))
-        at += len(block)
+    kept = []
+    for words in map(str.split, blocks):
+        covered = {k for i, h in enumerate(_suffixes(host, words)) if h in shared for k in range(i, i + SHARED_TOKENS)}
+        kept.append(" ".join(w for i, w in enumerate(words) if i not in covered))
     return [k for k in kept if k]
 
 
@@ -132,7 +127,8 @@ def extract(pages: DataFrame) -> DataFrame:
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for page_id, url, tag, text in zip(frame["page_id"], frame["url"], frame["tag"], frame["text"]):
-                first = np.unique(_suffixes(_host(url), text.split("\n"))[1])
+                host = _host(url)
+                first = sorted({h for block in text.split("\n") if block for h in _suffixes(host, block.split())})
                 yield pd.DataFrame({"first": first, "second": 0, "doc_id": page_id, "tag": tag, "start": 0, "stop": 0}).astype({"doc_id": "Int64"})
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
