@@ -189,7 +189,11 @@ def find_repeats(documents: DataFrame, length: int) -> tuple[DataFrame, DataFram
     # rows equal in doc_id and text are one document; each gets that document's result
     near = sorted_neighbours(texts.select("doc_id", "tag", "text").mapInPandas(runs, RUN))
     near = save_shared(near.dropDuplicates(["doc_id", "tag", "start", "stop"]), "runs")
-    unsure = _with_spans(texts, save_shared(_gathered(near.where("not later")), "unsure"), "inner")
+    # a run needs a closer look only if another content has the same picked bytes
+    contents = near.where("not later")
+    varied = save_shared(contents.groupBy("first").agg(F.count(F.lit(1)).alias("contents")).where("contents > 1").select("first"), "varied")
+    doubtful = _gathered(contents.join(varied, "first", "left_semi"))
+    unsure = _with_spans(texts, save_shared(doubtful, "unsure"), "inner")
     single = sorted_neighbours(unsure.mapInPandas(windows, RUN)).where("later")
     covered = near.where("later").select("doc_id", "tag", "start", "stop").unionByName(
         single.select("doc_id", "tag", "start", "stop"))
