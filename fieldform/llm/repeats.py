@@ -2,7 +2,7 @@
 
 Only the first ``length`` bytes of a suffix matter, so equal neighbours in the sorted order are
 exactly the repeated windows of that length. Sorting every suffix of a corpus would move many times
-its size. So the first pass sorts one suffix out of about forty: each window picks the position in it
+its size. So the first pass sorts one suffix out of about thirty: each window picks the position in it
 whose next bytes have the smallest hash, and equal windows pick the same position. Neighbouring
 windows with one pick form a run. The digits of the sort are the picked bytes and then the run's
 whole content:
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from fieldform.sources.tables import save_shared
 
-PICKED_BYTES = 28
+PICKED_BYTES = 48
 STEP = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
