@@ -21,7 +21,7 @@ from fieldform.functions.json import (
     nested_object, object_text, variant_is_boolean, variant_is_number, variant_present, variant_text,
 )
 from fieldform.functions.text import strip_text
-from fieldform.operators.order import global_row_number
+from fieldform.operators.order import dump_row_numbers
 
 # Audit view column -> answer document key (candidate fields are members of q_candidate_info).
 VIEW_FIELDS = (
@@ -175,21 +175,18 @@ def parsed_view(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) ->
     )
 
 
-def numbered_scope(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """In-scope submissions with their dump row numbers (counted over all submissions).
+def with_row_numbers(rows: DataFrame, submissions: DataFrame) -> DataFrame:
+    """``rows`` with the dump row number of their upload, counted over all submissions.
 
-    The payloads are parsed first, so the range shuffle that numbers the rows moves the dozen
-    audited answers rather than whole documents; the scope filter comes after numbering.
+    Only the ids are sorted and numbered; the numbers then join the rows that are reported.
     """
-    view = parsed_view(submissions, extra_columns)
-    numbered = global_row_number(view, [F.col("cce_id").asc()], "row_number", start=2)
-    return numbered.where(F.col("_in_scope"))
+    return rows.join(dump_row_numbers(submissions), "cce_id")
 
 
 def audit_view(submissions: DataFrame) -> DataFrame:
     """The twelve audited answers of each in-scope submission, with its dump row number.
     ``response_id`` is the submission's ``cce_id``."""
-    v = numbered_scope(submissions)
+    v = with_row_numbers(parsed_view(submissions).where("_in_scope"), submissions)
     return v.select("row_number", F.col("cce_id").alias("response_id"),
                     *[F.col(f"_t_{name}").alias(name) for name, _ in VIEW_FIELDS])
 
@@ -197,10 +194,11 @@ def audit_view(submissions: DataFrame) -> DataFrame:
 def check_failures(submissions: DataFrame, question: str) -> DataFrame:
     """The failing rows of one check: row_number, response_id, current_value, error_reason."""
     check = CHECKS_BY_QUESTION[question]
-    v = numbered_scope(submissions)
-    out = v.select("row_number", F.col("cce_id").alias("response_id"),
-                   F.col(f"_t_{check.column}").alias("current_value"), check.reason().alias("error_reason"))
-    return out.where(F.col("error_reason").isNotNull())
+    failed = parsed_view(submissions).where("_in_scope").select(
+        "cce_id", F.col(f"_t_{check.column}").alias("current_value"), check.reason().alias("error_reason")
+    ).where(F.col("error_reason").isNotNull())
+    return with_row_numbers(failed, submissions).select(
+        "row_number", F.col("cce_id").alias("response_id"), "current_value", "error_reason")
 
 
 def _failure_entries() -> Column:
@@ -212,35 +210,40 @@ def _failure_entries() -> Column:
     ])
 
 
-def failure_log(submissions: DataFrame) -> DataFrame:
-    """The failure log: one row per failed (check, submission), all twelve checks in one pass."""
-    v = numbered_scope(submissions)
+def judged(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Every submission with ``in_scope`` and ``failures``, the checks it fails in their order (null when
+    out of scope). Each document is parsed once for all twelve checks."""
     failed = F.filter(_failure_entries(), lambda e: e["error_reason"].isNotNull())
-    exploded = v.select("row_number", F.col("cce_id").alias("response_id"), F.inline(failed))
+    return parsed_view(submissions, extra_columns).select(
+        "cce_id", *extra_columns, F.col("_in_scope").alias("in_scope"), F.when(F.col("_in_scope"), failed).alias("failures"))
+
+
+def failure_log(judged_rows: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The failure log: one row per failed check of each submission in ``judged_rows``."""
+    numbered = with_row_numbers(judged_rows.where(F.size("failures") > 0).select("cce_id", "failures"), submissions)
+    exploded = numbered.select("row_number", F.col("cce_id").alias("response_id"), F.inline("failures"))
     return exploded.select("question", "question_text", "row_number", "response_id", "current_value",
                            "error_reason", "valid_options")
 
 
-def pass_rates(submissions: DataFrame) -> DataFrame:
+def pass_rates(judged_rows: DataFrame) -> DataFrame:
     """Per check: in-scope submissions checked, passed and failed, with percentages rounded half
-    to even to one decimal. One aggregate over the parsed view; all twelve checks appear."""
-    v = parsed_view(submissions).where(F.col("_in_scope"))
-    aggs = [F.count(F.lit(1)).alias("_checked")]
-    aggs += [F.count_if(c.reason().isNotNull()).alias(f"_f_{c.question}") for c in CHECKS]
-    totals = v.agg(*aggs)
+    to even to one decimal. One aggregate; all twelve checks appear."""
+    failed = F.col("failures.question")
+    totals = judged_rows.where("in_scope").agg(
+        F.count(F.lit(1)).alias("checked"),
+        *[F.count_if(F.array_contains(failed, c.question)).alias(f"_f_{c.question}") for c in CHECKS])
     rows = F.array(*[F.struct(F.lit(c.question).alias("question"), F.col(f"_f_{c.question}").alias("failed"))
                      for c in CHECKS])
-    out = totals.select(F.col("_checked").alias("checked"), F.inline(rows))
+    out = totals.select("checked", F.inline(rows)).withColumn("passed", F.col("checked") - F.col("failed"))
     pct = lambda x: F.when(F.col("checked") > 0, F.bround(F.col(x) * 100.0 / F.col("checked"), 1))
-    out = out.select("question", F.col("checked").cast("long"), (F.col("checked") - F.col("failed")).cast("long").alias("passed"),
-                     F.col("failed").cast("long"))
     return out.select("question", "checked", "passed", "failed", pct("passed").alias("pass_pct"),
                       pct("failed").alias("fail_pct"))
 
 
-def failures_by_question(log: DataFrame) -> DataFrame:
+def failures_by_question(judged_rows: DataFrame) -> DataFrame:
     """Failure-log rows per question; questions without failures do not appear."""
-    return log.groupBy("question").agg(F.count(F.lit(1)).alias("failures"))
+    return judged_rows.select(F.explode("failures.question").alias("question")).groupBy("question").agg(F.count(F.lit(1)).alias("failures"))
 
 
 def failure_preview(log: DataFrame, per_question: int = 5) -> DataFrame:
@@ -259,10 +262,8 @@ def failure_preview(log: DataFrame, per_question: int = 5) -> DataFrame:
 def enumerator_failure_rates(submissions: DataFrame) -> DataFrame:
     """Per enumerator: in-scope submissions checked, those failing at least one check, and the
     share failing. A partial aggregate, so a busy enumerator costs one row per map task."""
-    v = parsed_view(submissions, ("submitted_by_id",)).where(F.col("_in_scope"))
-    any_fail = F.lit(False)
-    for c in CHECKS:
-        any_fail = any_fail | c.reason().isNotNull()
-    agg = v.groupBy("submitted_by_id").agg(F.count(F.lit(1)).alias("checked"), F.count_if(any_fail).alias("failed"))
+    v = judged(submissions, ("submitted_by_id",)).where("in_scope")
+    agg = v.groupBy("submitted_by_id").agg(F.count(F.lit(1)).alias("checked"),
+                                           F.count_if(F.size("failures") > 0).alias("failed"))
     return agg.select("submitted_by_id", F.col("checked").cast("long"), F.col("failed").cast("long"),
                       (F.col("failed") / F.col("checked")).alias("fail_rate"))

@@ -149,13 +149,15 @@ def rule_hits_for_key(rules: tuple[Rule, ...], key: str, v: str, cat: str, ctx:
 
 
 def rule_hits_for_column(rules: tuple[Rule, ...], q: str, v: str, cat: str, ctx: Context,
-                         only: tuple[str, ...] | None = None) -> list[tuple[str, str, str]]:
-    """(flag, fires, reason) for every rule, gated on a question-key column ``q``."""
+                         only: tuple[str, ...] | None = None, n: str | None = None) -> list[tuple[str, str, str]]:
+    """(flag, fires, reason) for every rule, gated on a question-key column ``q``. ``n`` is the SQL of
+    the value as a number (computed from ``v`` when not given)."""
+    n = n if n is not None else sql.lenient_number(v)
     hits = []
     for r in rules:
         if only is not None and r.name not in only:
             continue
-        per_key = [(k, r.fires(k, v, cat, ctx, sql.lenient_number(v))) for k in r.keys]
+        per_key = [(k, r.fires(k, v, cat, ctx, n)) for k in r.keys]
         for i in range(len(per_key[0][1])):
             fires = " ".join(f"WHEN {q} = {sql.lit(k)} THEN coalesce({pairs[i][0]}, false)" for k, pairs in per_key)
             reason = " ".join(f"WHEN {q} = {sql.lit(k)} THEN {pairs[i][1]}" for k, pairs in per_key)
@@ -222,11 +224,15 @@ def with_context(rows: DataFrame, spec: Questionnaire, context_from: DataFrame)
     return rows.join(response_context(context_from, spec), "response_id", "left")
 
 
-def flag_stored_answers(answers: DataFrame, spec: Questionnaire) -> DataFrame:
-    """Every column of the (distinct) long table plus the six flags, dq_pass and dq_failed_reason."""
+def flag_stored_answers(answers: DataFrame, spec: Questionnaire, number: str | None = None) -> DataFrame:
+    """Every column of the (distinct) long table plus the six flags, dq_pass and dq_failed_reason.
+    ``number`` is the SQL that reads ``value`` as a number, when not the usual lenient way."""
     rules = rules_for(spec)
-    rows = with_context(answers, spec, context_from=answers)
-    hits = rule_hits_for_column(rules, "question_key", "value", "category", stored_context(spec))
+    numeric = sorted({k for r in rules if r.numeric for k in r.keys})
+    # read once into a column of its own, as several rules use it
+    read = f"CASE WHEN {sql.in_list('question_key', numeric)} THEN {number or sql.lenient_number('value')} END"
+    rows = with_context(answers, spec, context_from=answers).withColumn("_number", F.expr(read))
+    hits = rule_hits_for_column(rules, "question_key", "value", "category", stored_context(spec), n="_number")
     flags = [f"{expr} AS {name}" for name, expr in verdict_fields("value", hits)]
     return rows.selectExpr(*[sql.ident(c) for c in answers.columns], *flags)
 
@@ -246,11 +252,14 @@ RULE_QUERIES = {
 
 
 def check_stored_answers(answers: DataFrame, spec: Questionnaire, rule_names: tuple[str, ...]) -> DataFrame:
-    """One rule (or a pair) over a distinct long table: one row per answer of the rules' keys,
-    with ``ok`` (never null) and the first fired reason (null when none fires)."""
+    """One rule (or a pair) over a long table: one row per distinct answer of the rules' keys, with
+    ``ok`` (never null) and the first fired reason (null when none fires).
+
+    The table may hold exact copies. Other questions are filtered out first, at the scan, so only the
+    answers that the rules read are de-duplicated."""
     rules = tuple(r for r in rules_for(spec) if r.name in rule_names)
     keys = sorted({k for r in rules for k in r.keys})
-    rows = answers.where(F.col("question_key").isin(keys))
+    rows = distinct_answers(answers.where(F.col("question_key").isin(keys)))
     if any(r.name in CONTEXT_RULES for r in rules):
         rows = with_context(rows, spec, context_from=answers)
         ctx = stored_context(spec)

@@ -1,6 +1,7 @@
 """Summaries of a stored long table (one row per response x question x category x item).
 
-All expect the table without exact copies and are aggregates with map-side combining.
+All are aggregates with map-side combining. Only :func:`presence_rates` counts rows, so only it needs the
+table without exact copies.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldform.operators import audit
 from fieldform.plans.common import submissions
-from fieldform.sources.files import write_csv
+from fieldform.sources.files import read_text_csv, write_csv
 from fieldform.sources.tables import new_run_dir, run_stamp
 
 
@@ -82,17 +82,18 @@ def audit_tin_required_if(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_pass_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per check: in-scope submissions checked, passed and failed, with percentages."""
-    return audit.pass_rates(submissions(spark, tables_dir))
+    return audit.pass_rates(audit.judged(submissions(spark, tables_dir)))
 
 
 def audit_failures_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failure-log rows per question (questions with failures only)."""
-    return audit.failures_by_question(audit.failure_log(submissions(spark, tables_dir)))
+    return audit.failures_by_question(audit.judged(submissions(spark, tables_dir)))
 
 
 def audit_failure_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five failures of each check, in dump order."""
-    return audit.failure_preview(audit.failure_log(submissions(spark, tables_dir)))
+    subs = submissions(spark, tables_dir)
+    return audit.failure_preview(audit.failure_log(audit.judged(subs), subs))
 
 
 def enumerator_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,20 +105,34 @@ def audit_failure_log_job(spark: SparkSession, tables_dir: str, stamp: str | Non
     """The whole audit run: the failure log with question texts as CSV (nothing when empty), and
     pass-rate, per-question and preview summaries, all under one run-stamped folder.
 
-    The log is computed once and saved as Parquet; the CSV and the summaries are read from that
-    saved copy, so the payloads are parsed a single time. Returns the saved log.
+    The checks' outcome is saved once per submission; the log and the summaries are read from that
+    copy, so the payloads are parsed a single time. Returns the saved log.
     """
     subs = submissions(spark, tables_dir)
     out = new_run_dir(spark, "audit_failure_log", stamp or run_stamp())
-    audit.failure_log(subs).write.parquet(f"{out}/log")
+    audit.judged(subs).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    audit.failure_log(judged, subs).write.parquet(f"{out}/log")
     log = spark.read.parquet(f"{out}/log")
     write_csv(log, f"{out}/failed_checks_csv", skip_empty=True)
-    audit.pass_rates(subs).write.parquet(f"{out}/pass_rates")
-    audit.failures_by_question(log).write.parquet(f"{out}/failures_by_question")
+    audit.pass_rates(judged).write.parquet(f"{out}/pass_rates")
+    audit.failures_by_question(judged).write.parquet(f"{out}/failures_by_question")
     audit.failure_preview(log).write.parquet(f"{out}/preview")
     return log
 
 
+def csv_dump_audit_job(spark: SparkSession, tables_dir: str, stamp: str | None = None) -> DataFrame:
+    """Saves the submissions as a CSV dump and audits the dump as read back: which of the twelve checks
+    each upload fails (null when out of scope). The failure log is saved as CSV, nothing when empty."""
+    out = new_run_dir(spark, "csv_dump_audit", stamp or run_stamp())
+    write_csv(submissions(spark, tables_dir), f"{out}/dump")
+    dump = read_text_csv(spark, f"{out}/dump")
+    audit.judged(dump).write.parquet(f"{out}/judged")
+    judged = spark.read.parquet(f"{out}/judged")
+    write_csv(audit.failure_log(judged, dump), f"{out}/failed_checks_csv", skip_empty=True)
+    return judged.select("cce_id", "in_scope", F.col("failures.question").alias("failed_questions"))
+
+
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
 #
 # The view reads each payload's members with json_each so that a repeated key keeps its last

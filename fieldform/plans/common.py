@@ -35,6 +35,11 @@ def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(latest_extract_rows(read_table(spark, tables_dir, "raw_extract")))
 
 
+def stored_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored long table as it is, exact copies included, for results that copies cannot change."""
+    return read_table(spark, tables_dir, "answer_rows")
+
+
 def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored long table with exact copies removed, partitioned by response.
 
@@ -44,5 +49,4 @@ def distinct_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     join reuses. After de-duplication a response has at most one row per emitted answer (bounded
     by the questionnaire's size), so no partition skews.
     """
-    ans = read_table(spark, tables_dir, "answer_rows")
-    return ans.dropDuplicates(["response_id", "ord"]).repartition(work_partitions(spark), "response_id")
+    return stored_answers(spark, tables_dir).dropDuplicates(["response_id", "ord"]).repartition(work_partitions(spark), "response_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldform.functions.text import column_key
 from fieldform.operators import pivot, rules, stored
-from fieldform.plans.common import distinct_answers, spec_from_tables
+from fieldform.plans.common import distinct_answers, spec_from_tables, stored_answers
 from fieldform.sources.tables import new_run_dir
 from fieldform.spec import VALUE_CHAIN
 
@@ -17,41 +17,41 @@ FLAG_OUTPUT = ("response_id", "ord") + rules.ALL_FLAG_COLUMNS
 
 def parse_number_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct quantity answer text read as a number, the lenient way the rules read it."""
-    return stored.number_readings(distinct_answers(spark, tables_dir))
+    return stored.number_readings(stored_answers(spark, tables_dir))
 
 
 def collect_selected_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business categories each response selected."""
-    return stored.selected_categories(distinct_answers(spark, tables_dir))
+    return stored.selected_categories(stored_answers(spark, tables_dir))
 
 
 def joined_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each response's answers to a question merged into one cell, first-seen order."""
-    return pivot.joined_answers(distinct_answers(spark, tables_dir))
+    return pivot.joined_answers(stored_answers(spark, tables_dir))
 
 
 def pivot_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per response, one merged-value column per question key of the questionnaire."""
-    return pivot.pivot_stored_by_question(distinct_answers(spark, tables_dir), VALUE_CHAIN)
+    return pivot.pivot_stored_by_question(stored_answers(spark, tables_dir), VALUE_CHAIN)
 
 
 def pivot_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per response, one merged-value column per question and category pair."""
-    return pivot.pivot_stored_by_category(distinct_answers(spark, tables_dir), VALUE_CHAIN)
+    return pivot.pivot_stored_by_category(stored_answers(spark, tables_dir), VALUE_CHAIN)
 
 
 def presence_rate_by_question(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per question, stored answers present and their share."""
-    return stored.presence_rates(distinct_answers(spark, tables_dir))
+    return stored.presence_rates(rules.distinct_answers(stored_answers(spark, tables_dir)))
 
 
 def category_column_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide-table column key of each stored question and category pair."""
-    return stored.column_keys(distinct_answers(spark, tables_dir))
+    return stored.column_keys(stored_answers(spark, tables_dir))
 
 
 def _check(spark: SparkSession, tables_dir: str, query: str) -> DataFrame:
-    return rules.check_stored_answers(distinct_answers(spark, tables_dir), spec_from_tables(spark, tables_dir),
+    return rules.check_stored_answers(stored_answers(spark, tables_dir), spec_from_tables(spark, tables_dir),
                                       rules.RULE_QUERIES[query])
 
 
