@@ -32,6 +32,10 @@ def _texts(values: tuple[str, ...]) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
+def _per_category(key: str, categories: Column) -> Column:
+    return F.transform(categories, lambda c: F.concat(F.lit(f"{key}__"), c))
+
+
 def due_key() -> Column:
     """The name under which an answer counts: ``question__category`` where it is due per category."""
     q = F.col("question_key")
@@ -54,7 +58,7 @@ def due_questions(answers: DataFrame) -> DataFrame:
     due += [F.when(F.array_contains("_selected", c), _texts(keys)).otherwise(none) for c, keys in DUE_FOR_CATEGORY.items()]
     for key in PER_CATEGORY + PER_NAMED_CATEGORY:
         asked = F.col("_selected") if key in PER_CATEGORY else F.array_remove("_selected", "other")
-        due.append(F.transform(asked, lambda c, key=key: F.concat(F.lit(f"{key}__"), c)))
+        due.append(_per_category(key, asked))
     return seen.select("response_id", F.concat(*due).alias("due"), "given")
 
 
