@@ -321,6 +321,17 @@ def group_array(g: Group) -> str:
     return parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")"
 
 
+def all_answers(groups: list[Group]) -> str:
+    """The answers of all groups as one array, in emission order."""
+    return "concat(" + ", ".join(group_array(g) for g in groups) + ")"
+
+
+def answer_counts(df: DataFrame, spec: Questionnaire) -> DataFrame:
+    """``answers``: how many rows each row of the extract has in the long table."""
+    staged, groups, _ = staged_groups(df, spec, ReshapeOptions(with_flags=False))
+    return staged.selectExpr(f"size({all_answers(groups)}) AS answers")
+
+
 def reshape_long(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = ReshapeOptions()) -> DataFrame:
     """One row per answer: the meta columns, ``ord`` (1-based emission order within the
     submission), the answer fields and, with ``with_flags``, the quality flags.
@@ -328,7 +339,7 @@ def reshape_long(df: DataFrame, spec: Questionnaire, options: ReshapeOptions = R
     A single ``posexplode`` over the concatenated answer lists: one scan, no shuffle.
     """
     staged, groups, meta = staged_groups(df, spec, options)
-    answers = "concat(" + ", ".join(group_array(g) for g in groups) + ")"
+    answers = all_answers(groups)
     fields = list(ANSWER_FIELDS) + (list(ALL_FLAG_COLUMNS) if options.with_flags else [])
     metas = [sql.ident(c) for c in meta]
     exploded = staged.selectExpr(*metas, f"posexplode({answers}) AS (_pos, _a)")

@@ -115,18 +115,16 @@ def pipeline_raw_extract(spark: SparkSession, tables_dir: str, project_id: int =
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of one run's input, long and wide tables, and the wide table's column count.
 
-    (metric, value) rows: input_rows, long_rows, wide_rows, wide_columns.
+    (metric, value) rows: input_rows, long_rows, wide_rows, wide_columns. Long and wide rows are counted in
+    one pass, as a response has one wide row and as many long rows as answers.
     """
     spec = spec_from_tables(spark, tables_dir)
     ext = latest_extract(spark, tables_dir)
-    long_df = reshape.reshape_long(ext, spec, reshape.ReshapeOptions(with_flags=False))
-    wide = build_wide(ext, spec, "question")
-    counts = [
-        read_table(spark, tables_dir, "raw_extract").select(F.lit("input_rows").alias("metric"), F.lit(1).alias("_one")),
-        long_df.select(F.lit("long_rows").alias("metric"), F.lit(1).alias("_one")),
-        wide.select(F.lit("wide_rows").alias("metric"), F.lit(1).alias("_one")),
-    ]
-    union = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    agg = union.groupBy("metric").agg(F.count("_one").cast("long").alias("value"))
-    cols = spark.createDataFrame([("wide_columns", len(wide.columns))], "metric string, value long")
-    return agg.unionByName(cols)
+    metric = lambda name, value: F.struct(F.lit(name).alias("metric"), value.cast("long").alias("value"))
+    received = read_table(spark, tables_dir, "raw_extract").agg(F.count(F.lit(1)).alias("n")).select(
+        F.inline(F.array(metric("input_rows", F.col("n")))))
+    built = reshape.answer_counts(ext, spec).agg(F.count(F.lit(1)).alias("wide"), F.sum("answers").alias("long"))
+    columns = len(build_wide(ext, spec, "question").columns)
+    return received.unionByName(built.select(F.inline(F.array(
+        metric("long_rows", F.coalesce("long", F.lit(0))), metric("wide_rows", F.col("wide")),
+        metric("wide_columns", F.lit(columns))))))

@@ -1,29 +1,34 @@
 """Streaming jobs over submissions files as they arrive.
 
-All three survive a stop or a lost executor: progress lives in checkpoint folders, outputs are
-appended only, and a replayed micro-batch rewrites nothing.
+All three survive a stop or a lost executor: progress lives in checkpoint folders, written files are
+never changed, and a replayed micro-batch gives the same result.
 
-* :func:`start_ingest` writes every submission with ``payload_ok`` to one file sink and the bad
-  payloads with their text to a second (both exactly-once through the sinks' commit logs).
+* :func:`start_ingest` writes every submission to one file sink, exactly once through the sink's
+  commit log; rows with a bad payload keep its text and go to a folder of their own, the quarantine.
 * :func:`start_daily_counts` keeps (enumerator, day) counts in the state store without a
   watermark, so rows arriving months late still count toward their own day; each micro-batch
   appends the keys it changed with their new totals and the batch id, and the current table is
   the newest total per key (a replayed batch repeats identical rows).
-* :func:`start_wide_merge` appends each micro-batch's wide rows; the current wide table keeps
-  the latest upload per response (later ``created``, then larger ``cce_id``), so replays and
-  resubmissions resolve the same way.
+* :func:`start_wide_merge` keeps a stored wide table with the latest upload per response (later
+  ``created``, then larger ``cce_id``). A batch writes the parts of the table it touches into a new
+  folder; one small file then names the folders in use, so a stop leaves the old table or the new
+  one. Merging a batch again, or an older upload that comes late, changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fieldform.functions.json import is_json_object
 from fieldform.operators import extract, pivot
 from fieldform.operators.partitioning import spread
-from fieldform.operators.respondents import latest_upload_order
+from fieldform.operators.respondents import latest_upload_order, latest_uploads
 from fieldform.spec import Questionnaire
 
 
@@ -47,27 +52,28 @@ def _trigger(writer, available_now: bool):
 
 # ---- ingestion with quarantine -----------------------------------------------------------------
 
-def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True
-                 ) -> list[StreamingQuery]:
-    """Start the parsed and quarantine sinks; returns both queries."""
-    checked = stream.select("cce_id", "response_id", is_json_object(F.col("responses")).alias("payload_ok"),
-                            "responses")
-    parsed = _trigger(checked.select("cce_id", "response_id", "payload_ok").writeStream.format("parquet")
-                      .option("path", f"{out_dir}/parsed").option("checkpointLocation", f"{checkpoint_dir}/parsed")
-                      .outputMode("append"), available_now).start()
-    bad = _trigger(checked.where(~F.col("payload_ok")).select("cce_id", "response_id", "responses")
-                   .writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
-                   .option("checkpointLocation", f"{checkpoint_dir}/quarantine").outputMode("append"),
-                   available_now).start()
-    return [parsed, bad]
+INGESTED = "cce_id string, response_id string, responses string, payload_ok boolean"
+
+
+def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start the sink of parsed and quarantined rows; each payload is read and parsed once."""
+    ok = is_json_object(F.col("responses"))
+    checked = stream.select("cce_id", "response_id", ok.alias("payload_ok"), "responses").select(
+        "cce_id", "response_id", F.when(~F.col("payload_ok"), F.col("responses")).alias("responses"), "payload_ok")
+    writer = (checked.writeStream.format("parquet").partitionBy("payload_ok").option("path", f"{out_dir}/ingested")
+              .option("checkpointLocation", f"{checkpoint_dir}/ingest").outputMode("append"))
+    return _trigger(writer, available_now).start()
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/parsed")
+    """Every submission that has arrived, with ``payload_ok``."""
+    return spark.read.schema(INGESTED).parquet(f"{out_dir}/ingested").select("cce_id", "response_id", "payload_ok")
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    """The submissions with a bad payload, with its text; only their folder is read."""
+    return spark.read.schema(INGESTED).parquet(f"{out_dir}/ingested").where(~F.col("payload_ok")).select(
+        "cce_id", "response_id", "responses")
 
 
 # ---- daily counts per enumerator -----------------------------------------------------------
@@ -98,29 +104,63 @@ def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- wide table kept current by response -------------------------------------------------------
 
+MERGE_STATE = "sequence long, parts array<string>, columns string"
+
+
+def _merge_state(spark: SparkSession, out_dir: str) -> Row:
+    """The newest state: the folder that holds each part now (null: no rows yet), and the table's schema."""
+    return spark.read.schema(MERGE_STATE).parquet(f"{out_dir}/states").orderBy(F.col("sequence").desc()).first()
+
+
+def _add_merge_state(spark: SparkSession, out_dir: str, sequence: int, parts: list[str | None], columns: str | None) -> None:
+    state = spark.createDataFrame([(sequence, parts, columns)], MERGE_STATE)
+    state.coalesce(1).write.mode("append").parquet(f"{out_dir}/states")
+
+
 def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Append the wide rows of every arriving micro-batch (with their upload order)."""
-    def append_wide(batch: DataFrame, batch_id: int) -> None:
-        ext = extract.submissions_to_extract(spread(batch), spec)
-        wide = pivot.wide_from_extract(ext, spec, by="question")
-        wide.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{out_dir}/versions")
-
-    writer = stream.writeStream.foreachBatch(append_wide).option("checkpointLocation", f"{checkpoint_dir}/wide_merge")
+                     available_now: bool = True, parts: int = 32) -> StreamingQuery:
+    """Merge the wide rows of every arriving micro-batch into the stored table.
+
+    The table is cut into ``parts`` by a hash of the response; choose so many that one part fits a
+    task. The number is fixed by the table's first batch. Only parts that a batch touches are written
+    anew. Replaced folders stay, for readers that still use them, and can be removed when no state
+    in use names them.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        state = _merge_state(spark, out_dir)
+        held = list(state.parts)
+        part = F.pmod(F.xxhash64("response_id"), F.lit(len(held))).cast("int")
+        touched = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
+        ext = extract.submissions_to_extract(spread(latest_uploads(batch)), spec)
+        rows = wide = pivot.wide_from_extract(ext, spec, by="question")
+        replaced = [f"{out_dir}/{held[p]}" for p in touched if held[p]]
+        if replaced:
+            rows = wide.unionByName(spark.read.schema(wide.schema).parquet(*replaced))
+        newest = Window.partitionBy("part", "response_id").orderBy(latest_upload_order().desc())
+        version = f"rows/{uuid.uuid4().hex}"
+        (rows.withColumn("part", part).repartition("part").withColumn("_nth", F.row_number().over(newest))
+         .where("_nth = 1").drop("_nth").write.partitionBy("part").parquet(f"{out_dir}/{version}"))
+        for p in touched:
+            held[p] = f"{version}/part={p}"
+        _add_merge_state(spark, out_dir, state.sequence + 1, held, wide.schema.json())
+
+    _add_merge_state(stream.sparkSession, out_dir, 0, [None] * parts, None)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/wide_merge")
     return _trigger(writer, available_now).start()
 
 
-def current_wide(spark: SparkSession, out_dir: str, id_column: str = "response_id") -> DataFrame:
+def current_wide(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per response: its latest upload's wide row (later created, then larger cce_id).
 
-    An aggregate with map-side combining; a response re-sent many times costs one partial row
-    per map task.
+    A plain read of the parts that the newest state names.
     """
-    versions = spark.read.parquet(f"{out_dir}/versions").drop("batch_id")
-    cols = [c for c in versions.columns if c != id_column]
-    latest = versions.groupBy(id_column).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), latest_upload_order()).alias("_w"))
-    return latest.select(id_column, *[F.col("_w")[c].alias(c) for c in cols])
+    state = _merge_state(spark, out_dir)
+    if state.columns is None:
+        raise ValueError("no batch has been merged yet")
+    schema = StructType.fromJson(json.loads(state.columns))
+    paths = [f"{out_dir}/{p}" for p in state.parts if p]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def run_to_completion(queries: list[StreamingQuery] | StreamingQuery, timeout_s: int | None = None) -> None:

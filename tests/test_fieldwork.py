@@ -100,21 +100,49 @@ def test_due_flags_excuse_only_answers_nobody_owed(spark, folder):
     assert sum(r.passed for r in totals) == sum(bool(r.dq_pass) for r in due)
 
 
-def test_capacity_totals(spark, folder):
+def _selected(spark, folder):
+    """(latest upload, its document, category suffix) for every category that a response selects."""
     truthy = {r.option.lower() for r in read_table(spark, folder, "choice_options").where("list_name = 'truthy'").collect()}
     flags = {r.suffix: r.flag_key for r in read_table(spark, folder, "categories").collect()}
-    groups = defaultdict(list)
     for r in _latest(read_table(spark, folder, "submissions").collect()):
         doc = _document(r.responses) or {}
         for suffix, key in flags.items():
             if isinstance(doc.get(key), str) and doc[key].strip(WHITE_SPACE).lower() in truthy:
-                groups[r.adm_2_id, suffix].append(doc.get(f"q_{suffix}_max_storage"))
+                yield r, doc, suffix
+
+
+def _declared(told):
+    """The quantities among the answers, or None if one is in a form the test leaves out."""
+    numbers = [_number(str(t).replace(",", "")) for t in told if t is not None and not isinstance(t, (bool, list, dict))]
+    return None if None in numbers else [n for n in numbers if 0 <= n < math.inf]
+
+
+def test_sourcing_flows(spark, folder):
+    flows = defaultdict(lambda: (set(), []))
+    for r, doc, suffix in _selected(spark, folder):
+        source = doc.get(f"q_district_coffee_received_{suffix}")
+        if isinstance(source, str) and source.strip(WHITE_SPACE):
+            named = " ".join(source.translate(dict.fromkeys(map(ord, WHITE_SPACE), " ")).split()).lower()
+            responses, told = flows[named, r.adm_2_id]
+            responses.add(r.response_id)
+            told.append(doc.get(f"q_coffee_recieved_in_a_year_kgs_{suffix}"))
+    got = {(r.source_district, r.adm_2_id): r for r in fieldwork_queries.district_sourcing_flows(spark, folder).collect()}
+    assert {k: r.businesses for k, r in got.items()} == {k: len(v[0]) for k, v in flows.items()}
+    for key, (_, told) in flows.items():
+        numbers = _declared(told)
+        if numbers is not None:
+            assert got[key].annual_kgs == (pytest.approx(sum(numbers)) if numbers else None)
+
+
+def test_capacity_totals(spark, folder):
+    groups = defaultdict(list)
+    for r, doc, suffix in _selected(spark, folder):
+        groups[r.adm_2_id, suffix].append(doc.get(f"q_{suffix}_max_storage"))
     got = {(r.adm_2_id, r.suffix): r for r in fieldwork_queries.category_capacity_totals(spark, folder).collect()}
     assert {k: r.businesses for k, r in got.items()} == {k: len(v) for k, v in groups.items()}
     for key, told in groups.items():
-        numbers = [_number(str(t).replace(",", "")) for t in told if t is not None and not isinstance(t, (bool, list, dict))]
-        if None not in numbers:
-            numbers = [n for n in numbers if 0 <= n < math.inf]
+        numbers = _declared(told)
+        if numbers is not None:
             assert got[key].storage_median == (pytest.approx(median(numbers)) if numbers else None)
             assert got[key].storage_total == (pytest.approx(sum(numbers)) if numbers else None)
 

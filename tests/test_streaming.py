@@ -73,6 +73,22 @@ def test_wide_merge_keeps_latest_upload(spark, small_dir, arriving):
     assert got == {r.response_id: r.cce_id for r in latest.collect()}
 
 
+def test_merging_again_or_late_changes_nothing(spark, small_dir, scratch):
+    """Newer uploads first, then their older ones, then everything again on fresh checkpoints."""
+    spec = spec_from_tables(spark, small_dir)
+    subs = spark.read.parquet(f"{small_dir}/submissions.parquet")
+    latest = respondents.latest_uploads(subs)
+    run = tempfile.mkdtemp(prefix="merge-", dir=scratch)
+    latest.write.parquet(f"{run}/newer")
+    subs.join(latest, "cce_id", "left_anti").write.parquet(f"{run}/older")
+    states = []
+    for n, part in enumerate(("newer", "older", "newer")):
+        stream = streams.submissions_stream(spark, f"{run}/{part}")
+        streams.run_to_completion(streams.start_wide_merge(stream, spec, f"{run}/out", f"{run}/chk{n}", parts=4))
+        states.append(sorted(map(str, streams.current_wide(spark, f"{run}/out").collect())))
+    assert len(states[0]) == latest.count() and states[0] == states[1] == states[2]
+
+
 def test_a_table_may_be_one_file_or_a_folder(spark, small_dir, arriving):
     folder, second, rows = arriving
     second()
