@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by a forest of random-projection trees.
 
-A tree splits the vectors by their projection on random directions until its leaves are small.
-Vectors close to a split go to both sides, and several trees are grown, so two similar vectors
-almost surely share a leaf somewhere. Inside a leaf all pairs are compared exactly.
+A tree splits the vectors by their projection on random directions until its leaves are small, or
+too dense for a split to keep similar vectors together. Vectors close to a split go to both sides,
+and several trees are grown, so two similar vectors almost surely share a leaf somewhere. Inside a
+leaf all pairs are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,22 +21,35 @@ from fieldform.sources.tables import save_shared
 TREES = 6
 SAMPLE_ROWS = 10_000
 LEAF_ROWS = 400
-OVERLAP = 0.15
+DIRECTIONS = 4
+MOST_PAIRS = 0.8
 BLOCK_ROWS = 1500
 
 
-def grow_tree(sample: np.ndarray, levels: int, rng: np.random.Generator) -> tuple | None:
+def grow_tree(sample: np.ndarray, leaf_points: float, reach: float, rng: np.random.Generator) -> tuple | None:
     """Nested (direction, low, high, left, right): up to ``high`` goes left, from ``low`` on right.
 
-    The range between both holds ``OVERLAP`` of the sample around its median. A branch ends early
-    when its part of the sample is used up.
+    The range between both is as wide as the projections of two linked vectors typically differ,
+    where ``reach`` is the largest distance of linked vectors. It lies where the sides have the fewest
+    pairs left, so a dense group is passed by. A branch ends at ``leaf_points`` of the sample, or where
+    no direction saves enough: what is left there is too dense to be split without losing links.
     """
-    if levels == 0 or len(sample) < 20:
+    if len(sample) <= max(leaf_points, 20):
         return None
-    direction = rng.standard_normal(sample.shape[1]).astype(np.float32)
+    best = (MOST_PAIRS,)
+    for direction in rng.standard_normal((DIRECTIONS, sample.shape[1])).astype(np.float32):
+        at = np.sort(sample @ direction)
+        middle = np.quantile(at, np.linspace(0.25, 0.75, 21))
+        left = np.searchsorted(at, middle + reach / 2, "right") / len(at)
+        right = 1 - np.searchsorted(at, middle - reach / 2) / len(at)
+        i = np.argmin(left ** 2 + right ** 2)
+        best = min(best, (left[i] ** 2 + right[i] ** 2, middle[i] - reach / 2, middle[i] + reach / 2, direction), key=lambda x: x[0])
+    if len(best) == 1:
+        return None
+    _, low, high, direction = best
     at = sample @ direction
-    low, high = np.quantile(at, [0.5 - OVERLAP / 2, 0.5 + OVERLAP / 2])
-    return direction, low, high, grow_tree(sample[at <= high], levels - 1, rng), grow_tree(sample[at >= low], levels - 1, rng)
+    return (direction, low, high, grow_tree(sample[at <= high], leaf_points, reach, rng),
+            grow_tree(sample[at >= low], leaf_points, reach, rng))
 
 
 def leaves_of(tree: tuple | None, vectors: np.ndarray, rows: np.ndarray, leaf: int = 1) -> Iterator[tuple[int, np.ndarray]]:
@@ -81,9 +95,9 @@ def link_similar(embeddings: DataFrame, threshold: float, seed: int = 1) -> Data
     total, width = distinct.agg(F.count(F.lit(1)), F.max(F.size("embedding"))).first()
     sample = distinct.orderBy(F.xxhash64("node", F.lit(seed))).limit(SAMPLE_ROWS).select("embedding").toPandas()["embedding"]
     rng = np.random.default_rng(seed)
-    levels = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF_ROWS))))
     points = _unit(sample, width or 1).astype(np.float32)
-    trees = [grow_tree(points, levels, rng) for _ in range(TREES)]
+    reach = np.sqrt(max(0.0, 2 - 2 * threshold))
+    trees = [grow_tree(points, LEAF_ROWS * len(points) / max(total, 1), reach, rng) for _ in range(TREES)]
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

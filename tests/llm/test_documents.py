@@ -183,6 +183,17 @@ def test_similar_vectors_link(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
 
 
+def test_a_dense_group_keeps_its_links_in_deep_trees(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 100)
+    rng = np.random.default_rng(6)
+    points = rng.standard_normal((3000, 64))
+    points[:1000] = points[0] + 0.23 * rng.standard_normal((1000, 64))
+    rows = [(i, p.tolist(), 1) for i, p in enumerate(points.astype(np.float32))]
+    got = vectors.link_similar(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), 0.93).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert sum(r.n_links for r in got) >= 0.98 * ((unit @ unit.T >= 0.93).sum() - len(points))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     sizes = none.select("doc_id", "source", F.lit(1).cast("long").alias("size"))
