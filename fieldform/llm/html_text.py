@@ -26,6 +26,7 @@ SHARED_TOKENS = 6
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "button", "textarea"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
+HEAD = {"title", "style", "script", "noscript", "template", "meta", "link", "base"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol",
@@ -37,21 +38,34 @@ NAMES = re.compile(r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|p
 
 
 class PageText(HTMLParser):
-    """Collects the blocks of a page: (inside an article, text), furniture left out."""
+    """Collects the blocks of a page: (inside an article, named like furniture, text), furniture left out.
+
+    Names are a weak sign, as a class can describe the layout around an article or its topic. So they
+    never leave out an article or what is around it; see :func:`page_blocks` for all other text.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[bool, bool, str]] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, left out, inside an article
+        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, left out, inside an article, named like furniture
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((bool(self.open) and self.open[-1][2], text))
+            self.blocks.append((*(self.open[-1][2:] if self.open else (False, False)), text))
         self.parts = []
 
+    def close_head(self) -> None:
+        """The head's end tag is optional: the head also ends at the first thing that can't be in it."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in HEAD:
+            self.close_head()
         if tag in BLOCKS:
             self.flush()
         elif tag == "br":
@@ -60,12 +74,16 @@ class PageText(HTMLParser):
             self.open.pop()  # a paragraph ends where the next one begins
         if tag in EMPTY or tag not in CONTAINERS:
             return
-        out, article = self.open[-1][1:] if self.open else (False, False)
+        out, article, named = self.open[-1][1:] if self.open else (False, False, False)
         own = {k: v or "" for k, v in attrs}
-        named = NAMES.search(own.get("class", "")) or NAMES.search(own.get("id", "")) or own.get("role", "").lower() in ROLES
         hidden = "hidden" in own or own.get("aria-hidden") == "true"
-        out = out or tag in SILENT or tag in FURNITURE or bool(named) or hidden or (tag == "header" and not article)
-        self.open.append((tag, out, not out and (article or tag in ("article", "main"))))
+        role = own.get("role", "").lower() in ROLES
+        out = out or tag in SILENT or tag in FURNITURE or role or hidden or (tag == "header" and not article)
+        if tag in ("article", "main"):  # one inside another article can be a comment, so names around it count
+            article, named = True, named and any(t == "article" for t, *_ in self.open)
+        else:
+            named = named or bool(NAMES.search(own.get("class", "")) or NAMES.search(own.get("id", "")))
+        self.open.append((tag, out, not out and article, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -76,18 +94,26 @@ class PageText(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.close_head()
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
 
 
 def page_blocks(html: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the blocks of the article, or else of the whole page."""
+    """Whether the page marks its article, and the blocks of the article, or else of the whole page.
+
+    Blocks named like furniture are left out, unless they hold over four fifths of the text: then the
+    name belongs to the layout.
+    """
     page = PageText()
     page.feed(html or "")
     page.close()
     page.flush()
-    marked = any(article for article, _ in page.blocks)
-    return marked, [text for article, text in page.blocks if article or not marked]
+    marked = any(article for article, _, _ in page.blocks)
+    blocks = [(named, text) for article, named, text in page.blocks if article or not marked]
+    size = [sum(len(text) for named, text in blocks if named == side) for side in (False, True)]
+    return marked, [text for named, text in blocks if not named or size[1] > 4 * size[0]]
 
 
 def _suffixes(host: str, words: list[str]) -> list[int]:

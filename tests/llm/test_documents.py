@@ -169,6 +169,18 @@ def test_pages_keep_articles_and_lose_what_a_host_repeats(spark):
     assert got == {i: f"story {i}{i} is <new> here" for i in range(4)} | {9: f"Title\n{site}\nmore & more", 10: ""}
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="content with-sidebar"><nav>menu</nav><article><p>the story</p></article></div>',
+    '<article class="post category-social"><p>the story</p><div class="share">tell</div></article>',
+    '<div class="content with-sidebar"><p>the story</p></div>',
+    "<html><head><title>Title</title><body><p>the story</p></body></html>",
+    "<head><meta charset=utf-8><title>Title</title><p>the story</p>",
+    '<article><p>the story</p><div class="comments"><article>me too</article></div></article>',
+])
+def test_class_words_and_open_heads_keep_the_article(html):
+    assert html_text.page_blocks(html)[1] == ["the story"]
+
+
 def test_similar_vectors_link(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((120, 16))
