@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of each piece, and its place in the training sequences."""
-    pieces = packing.tokenize(docs, queries.ranks_path(), queries.SEQUENCE_TOKENS)
+    pieces = packing.tokenize(docs, queries.ranks_path(), queries.SEQUENCE_TOKENS, keep_ids=True)
     return packing.pack(pieces, queries.SEQUENCE_TOKENS)
 
 

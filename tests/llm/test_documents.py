@@ -3,12 +3,14 @@
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fieldform.llm import html_text, mixing, packing, pii, quality_model, quality_rules, repeats, sharding, simhash, vectors
 from fieldform.llm.queries import ranks_path
 
@@ -142,6 +144,11 @@ def test_packing_is_whole_and_tight(documents, texts):
     assert total == sum(len(p.ids) for p in pieces) and len(sequences) <= 1.1 * total / 128 + 2
 
 
+def test_packed_sequences_hold_their_tokens(spark, documents):
+    rows = corpus_pipeline.pack_sequences(spark, documents, "").collect()
+    assert rows and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, np.uint32).tobytes()) == r.ids_crc32 for r in rows)
+
+
 def test_tokens_equal_the_public_tokenizer(texts):
     tokenizers = pytest.importorskip("tokenizers")
     from fieldform.llm.tokens import Encoder
