@@ -1,9 +1,10 @@
-"""Main text of web pages: page structure first, then what pages of one host repeat.
+"""Main text of web pages: what pages of one host repeat goes, and page structure guards the rest.
 
-Pages that mark their article give it away by structure. On all other pages the furniture of a site
-shows by repetition: the token streams of a host's pages are sorted as suffixes, through a threshold
-length, and token runs that distinct pages share are removed. Unique runs stay. Text inside a marked
-article is never judged by repetition, so an article that a host shows twice stays whole.
+The furniture of a site shows by repetition. The token streams of a host's pages are compared as
+suffixes, through a threshold length, and long token runs that many pages with different main text
+share are removed. Phrases, quotes and articles that a host shows more than once stay. Where a page
+marks its article, the stream is the article's text, compared with other articles of the host, and
+an article is never removed as a whole.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldform.llm.repeats import RUN, sorted_neighbours
 from fieldform.sources.tables import save_shared
 
-SHARED_TOKENS = 6
+SHARED_TOKENS = 10
+LEAST_PAGES = 4
+LEAST_SHARE = 0.05
+BATCH_ROWS = 50_000
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "button", "textarea"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
@@ -116,10 +119,13 @@ def page_blocks(html: str | None) -> tuple[bool, list[str]]:
     return marked, [text for named, text in blocks if not named or size[1] > 4 * size[0]]
 
 
-def _suffixes(host: str, words: list[str]) -> list[int]:
-    """A hash of the first tokens of each suffix of a block; a shorter block has itself alone."""
+def _suffixes(words: list[str], marked: bool) -> list[int]:
+    """A hash of the first tokens of each suffix of a block; a shorter block has itself alone, or
+    nothing inside an article, where it can be a common heading."""
+    if marked and len(words) < SHARED_TOKENS:
+        return []
     last = max(1, len(words) - SHARED_TOKENS + 1)
-    hashes = [xxhash.xxh64_intdigest("\0".join((host, *words[i:i + SHARED_TOKENS]))) for i in range(last)]
+    hashes = [xxhash.xxh64_intdigest("\0".join(words[i:i + SHARED_TOKENS])) for i in range(last)]
     return np.array(hashes, np.uint64).view(np.int64).tolist()
 
 
@@ -130,45 +136,54 @@ def _host(url: str | None) -> str:
         return ""
 
 
-def unique_runs(host: str, blocks: list[str], shared: set[int]) -> list[str]:
-    """The blocks without the token runs whose suffixes are ``shared`` with another page."""
+def unique_runs(blocks: list[str], marked: bool, shared: set[int]) -> list[str]:
+    """The blocks without the token runs whose suffixes are ``shared``; all of them if an article would be empty."""
     kept = []
     for words in map(str.split, blocks):
-        covered = {k for i, h in enumerate(_suffixes(host, words)) if h in shared for k in range(i, i + SHARED_TOKENS)}
+        covered = {k for i, h in enumerate(_suffixes(words, marked)) if h in shared for k in range(i, i + SHARED_TOKENS)}
         kept.append(" ".join(w for i, w in enumerate(words) if i not in covered))
-    return [k for k in kept if k]
+    return [k for k in kept if k] or (blocks if marked else [])
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, its blocks joined by line breaks.
 
-    A null or empty page has an empty text. Pages equal in page_id, url and html are one page.
+    A null or empty page has an empty text. A run is furniture if it stands on at least
+    ``LEAST_PAGES`` pages and ``LEAST_SHARE`` of the host's pages. Pages count once for each
+    different main text, which is the longest block besides the run's own.
     """
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             parsed = [page_blocks(h) for h in frame["html"]]
-            yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "tag": frame["tag"],
+            sites = [xxhash.xxh64_intdigest(f"{m} {_host(u)}") for (m, _), u in zip(parsed, frame["url"])]
+            yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "site": np.array(sites, np.uint64).view(np.int64),
                                 "marked": [m for m, _ in parsed], "text": ["\n".join(b) for _, b in parsed]})
 
     def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for page_id, url, tag, text in zip(frame["page_id"], frame["url"], frame["tag"], frame["text"]):
-                host = _host(url)
-                first = sorted({h for block in text.split("\n") if block for h in _suffixes(host, block.split())})
-                yield pd.DataFrame({"first": first, "second": 0, "doc_id": page_id, "tag": tag, "start": 0, "stop": 0}).astype({"doc_id": "Int64"})
+            found = []
+            for site, marked, text in zip(frame["site"], frame["marked"], frame["text"]):
+                blocks = text.split("\n") if text else []
+                longest = [*sorted(set(blocks), key=lambda b: (-len(b), b))[:2], "", ""]
+                first, second = np.array([xxhash.xxh64_intdigest(b) for b in longest[:2]], np.uint64).view(np.int64).tolist()
+                found += [(h, second if b == longest[0] else first, site) for b in set(blocks) for h in _suffixes(b.split(), marked)]
+                if len(found) >= BATCH_ROWS:
+                    yield pd.DataFrame(found, columns=["run", "main", "site"], dtype="int64")
+                    found = []
+            yield pd.DataFrame(found, columns=["run", "main", "site"], dtype="int64")
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [text if shared is None else "\n".join(unique_runs(_host(url), text.split("\n"), set(shared)))
-                     for url, text, shared in zip(frame["url"], frame["text"], frame["shared"])]
+            texts = [text if shared is None else "\n".join(unique_runs(text.split("\n"), marked, set(shared)))
+                     for marked, text, shared in zip(frame["marked"], frame["text"], frame["shared"])]
             yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "text": texts})
 
-    tagged = pages.select("page_id", "url", "html", F.hash("page_id", "url", "html").alias("tag"))
-    parsed = save_shared(tagged.mapInPandas(parse, "page_id long, url string, tag int, marked boolean, text string"), "pages")
-    unmarked = parsed.where("not marked")
-    rows = unmarked.dropDuplicates(["page_id", "tag"]).mapInPandas(suffixes, RUN)
-    shared = save_shared(sorted_neighbours(rows).groupBy(F.col("doc_id").alias("_id"), F.col("tag").alias("_tag")).agg(
-        F.collect_list("first").alias("shared")), "shared")
-    judged = unmarked.join(shared, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("tag") == F.col("_tag")), "left")
-    cleaned = judged.select("page_id", "url", "text", "shared").mapInPandas(clean, "page_id long, url string, text string")
-    return parsed.where("marked").select("page_id", "url", "text").unionByName(cleaned)
+    parsed = save_shared(pages.select("page_id", "url", "html").mapInPandas(
+        parse, "page_id long, url string, site long, marked boolean, text string"), "pages")
+    sizes = parsed.groupBy("site").agg(F.count(F.lit(1)).alias("size"))
+    runs = parsed.select("site", "marked", "text").mapInPandas(suffixes, "run long, main long, site long")
+    common = runs.groupBy("site", "run").agg(F.count_distinct("main").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+    shared = save_shared(common.join(sizes, "site").where(F.col("pages") >= LEAST_SHARE * F.col("size"))
+                         .groupBy("site").agg(F.collect_list("run").alias("shared")), "shared")
+    return parsed.join(shared, "site", "left").select("page_id", "url", "marked", "text", "shared").mapInPandas(
+        clean, "page_id long, url string, text string")

@@ -176,6 +176,19 @@ def test_pages_keep_articles_and_lose_what_a_host_repeats(spark):
     assert got == {i: f"story {i}{i} is <new> here" for i in range(4)} | {9: f"Title\n{site}\nmore & more", 10: ""}
 
 
+def test_hosts_lose_furniture_but_no_phrases_or_repeated_articles(spark):
+    """The pages are made up; each word of ``own`` stands on one page only."""
+    own = lambda i, n=12: " ".join(f"w{i}x{k}" for k in range(n))
+    plea = "please subscribe to our letter to read more such fine stories every week"
+    pages = [(i, f"<article><p>{own(i)}</p><p>{plea}</p></article>") for i in range(6)]
+    pages += [(i, f"<p>{own(i)} at the end of the day it was {own(-i)}</p>") for i in range(10, 16)]
+    pages += [(i, f"<p>{own(99, 30)}</p><p>{own(98, 20)}</p><p>seen {i}</p>") for i in range(20, 26)]
+    rows = [(i, f"https://a.example/{i}", html) for i, html in pages]
+    got = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == ({i: own(i) for i in range(6)} | {i: f"{own(i)} at the end of the day it was {own(-i)}" for i in range(10, 16)}
+                   | {i: f"{own(99, 30)}\n{own(98, 20)}\nseen {i}" for i in range(20, 26)})
+
+
 @pytest.mark.parametrize("html", [
     '<div class="content with-sidebar"><nav>menu</nav><article><p>the story</p></article></div>',
     '<article class="post category-social"><p>the story</p><div class="share">tell</div></article>',
