@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldform.llm.sharding import number_slots
-from fieldform.llm.tokens import Encoder
+from fieldform.llm.tokens import Encoder, added_tokens
 from fieldform.sources.tables import save_shared
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -29,15 +29,17 @@ PIECES_WITH_IDS = PIECES + ", ids array<long>"
 def tokenize(documents: DataFrame, ranks_path: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """The pieces of every document: its token ids and a final ``end_id``, cut to ``capacity``.
 
-    A null text is empty, so it has the final id alone. ``ranks_path`` is the vocabulary's rank file;
-    it is read once, where this is called, and sent along with the tasks (some hundred kB).
+    A null text is empty, so it has the final id alone. ``ranks_path`` is the vocabulary's rank file,
+    with the tokenizer file beside it; both are read once, where this is called, and what is needed is
+    sent along with the tasks (some hundred kB).
     """
     with open(ranks_path) as file:
         ranks = file.read()
+    added = added_tokens(ranks_path)
     end = int(end_id).to_bytes(4, "little")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(ranks)
+        encoder = Encoder(ranks, added)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"]):

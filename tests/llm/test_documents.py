@@ -151,11 +151,11 @@ def test_packed_sequences_hold_their_tokens(spark, documents):
 
 def test_tokens_equal_the_public_tokenizer(texts):
     tokenizers = pytest.importorskip("tokenizers")
-    from fieldform.llm.tokens import Encoder
+    from fieldform.llm.tokens import Encoder, added_tokens
     reference = tokenizers.Tokenizer.from_file(ranks_path().replace(".tiktoken", ".json"))
     with open(ranks_path()) as file:
-        encoder = Encoder(file.read())
-    for t in [*texts, "a  b", "a \n b", "\n\n \n b", " x ", "don't, 's", "a\0 b", "x\t y  "]:
+        encoder = Encoder(file.read(), added_tokens(ranks_path()))
+    for t in [*texts, "a  b", "a \n b", "\n\n \n b", " x ", "don't, 's", "a\0 b", "x\t y  ", "a <|endoftext|> b<|endoftext|>", "<|endoftext|>"]:
         assert encoder.ids(t or "") == np.array(reference.encode(t or "", add_special_tokens=False).ids, np.uint32).tobytes()
 
 
