@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.llm import (html_text, mixing, packing, pii, quality_model, quality_rules, repeats, sharding, simhash,
-                           vectors)
+from fieldform.llm import (bpe, html_text, importance, mixing, packing, pii, quality_model, quality_rules, repeats,
+                           sharding, simhash, vectors)
 from fieldform.llm.words import word_count
 from fieldform.sources.tables import read_table
 
@@ -24,6 +24,8 @@ REPEATED_BYTES = 100
 LEAST_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_50k.json"
+DRAWN_PERCENT, DRAW_SEED = 10, "2024"
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +103,17 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality_model.scorer(quality_model.fit(documents, read_table(spark, tables_dir, "labels")))
     return documents.select("doc_id", quality_model.held_out().alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                               DRAWN_PERCENT, DRAW_SEED)
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of each document's token ids, and digest of the text they decode to."""
+    encode, decode = bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
