@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 # Where byte-level vocabularies of this family start a new piece of text.
 WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 CERTAIN_BREAK = regex.compile(r"(?<=\S) (?=\S)")
+# White space that hangs together across a space; everywhere else a new word starts at each space.
+JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
 SEGMENT_CHARS = 1_000_000
 MOST_WORDS = 500_000
+MOST_PAIRS = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,9 +56,11 @@ class Vocabulary:
         self.marks = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.mark = re.compile("(" + "|".join(map(re.escape, sorted(self.marks, key=len, reverse=True))) + ")") if self.marks else None
         self.tokens |= {i: mark.encode() for mark, i in self.marks.items()}
+        self.sizes = {i: len(token) for i, token in self.tokens.items()}
         self.known: dict[str, bytes] = {}
+        self.stay_apart = lru_cache(MOST_PAIRS)(self._stay_apart)
 
-    def stay_apart(self, left: int, right: int) -> bool:
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Whether two tokens that meet remain two tokens.
 
         Looks back in time: at each moment the two touching parts must not have a merge that comes before
@@ -76,7 +81,7 @@ class Vocabulary:
     def last_token(self, word: bytes, end: int, last: list[int]) -> int:
         """The last token of ``word[:end]``, given those of all shorter prefixes."""
         longest = self.reach.get(word[end - 3:end], 2) if end > 3 else end
-        for start in range(max(0, end - longest), end):
+        for start in range(end - longest if end > longest else 0, end):
             token = self.ids.get(word[start:end])
             if token is not None and (start == 0 or self.stay_apart(last[start - 1], token)):
                 return token
@@ -85,21 +90,28 @@ class Vocabulary:
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words. Sorted, they are the paths of their trie in depth-first order: what a word
         shares with the one before it is the part of the path whose states stay."""
-        path, last = b"", []
+        path, last, sizes = b"", [], self.sizes
         for word, text in sorted((text.encode(), text) for text in words):
-            shared, most = 0, min(len(path), len(word))
-            while shared < most and path[shared] == word[shared]:
-                shared += 1
+            shared = min(len(path), len(word))
+            if path[:shared] != word[:shared]:
+                shared = next(i for i, (a, b) in enumerate(zip(path, word)) if a != b)
             path = word
             del last[shared:]
             for end in range(shared + 1, len(word) + 1):
                 last.append(self.last_token(word, end, last))
-            ids, end = array("I"), len(word)
+            ids, end = [], len(word)
             while end:
-                ids.append(last[end - 1])
-                end -= len(self.tokens[last[end - 1]])
-            ids.reverse()
-            self.known[text] = ids.tobytes()
+                token = last[end - 1]
+                ids.append(token)
+                end -= sizes[token]
+            self.known[text] = array("I", ids[::-1]).tobytes()
+
+    def split(self, part: str) -> list[str]:
+        """The words of a text that has a space at most in front; most are letters, then perhaps a stop or comma."""
+        word = part.rstrip(".,")
+        if word[word[:1] == " ":].isalpha():
+            return [word, part[len(word):]] if len(word) < len(part) else [part]
+        return WORDS.findall(part)
 
     def _segments(self, text: str) -> Iterator[str]:
         """A long text in parts that no word crosses, so that its words are never in memory all at once."""
@@ -110,11 +122,17 @@ class Vocabulary:
         yield text[start:]
 
     def _encode_plain(self, texts: list[str]) -> list[bytes]:
-        split = [WORDS.findall(text) for text in texts]
+        """Texts are cut at spaces, and only parts not met before are split into words."""
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        self.learn(set(chain.from_iterable(split)) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        parts = [WORDS.findall(text) if "\0" in text or JOINED_SPACES.search(text) else text.replace(" ", "\0 ").split("\0")
+                 for text in texts]
+        words = {part: self.split(part) for part in set(chain.from_iterable(parts)) - self.known.keys()}
+        self.learn(set(chain.from_iterable(words.values())) - self.known.keys())
+        for part, split in words.items():
+            if len(split) != 1:
+                self.known[part] = b"".join(map(self.known.__getitem__, split))
+        return [b"".join(map(self.known.__getitem__, found)) for found in parts]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers; marks are one token each."""
@@ -151,7 +169,8 @@ def codec(vocabulary_path: str):
     """(encode, decode): functions of a text column and of a column of packed ids.
 
     ``encode`` gives the ids as little-endian unsigned 32-bit numbers in a binary value, four bytes a token;
-    ``decode`` turns them back into the text. A null text is empty. The vocabulary file is read once, where
+    ``decode`` turns them back into the text. ``encode`` is marked as not repeatable only so that Spark never
+    runs it once more inside ``decode``. A null text is empty. The vocabulary file is read once, where
     this is called, and travels with the tasks (about a megabyte).
     """
     with open(vocabulary_path, encoding="utf-8") as file:
@@ -165,4 +184,4 @@ def codec(vocabulary_path: str):
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([vocabulary(definition).decode(packed) for packed in ids], dtype=object)
 
-    return encode, decode
+    return encode.asNondeterministic(), decode
