@@ -25,7 +25,7 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 CERTAIN_BREAK = regex.compile(r"(?<=\S) (?=\S)")
 # White space that hangs together across a space; everywhere else a new word starts at each space.
 JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
-SEGMENT_CHARS = 1_000_000
+SEGMENT_CHARS = 4_000_000
 MOST_WORDS = 500_000
 MOST_PAIRS = 200_000
 
@@ -50,9 +50,11 @@ class Vocabulary:
             left, right = map(in_bytes, merge.split(" ") if isinstance(merge, str) else merge)
             made, pair = self.ids[left + right], (self.ids[left], self.ids[right])
             self.order[made], self.halves[made], self.merges[pair] = place, pair, place
-        self.reach: dict[bytes, int] = {}  # by last three bytes, the length of the longest token
+        endings: dict[bytes, set[int]] = {}
         for token in self.ids:
-            self.reach[token[-3:]] = max(self.reach.get(token[-3:], 2), len(token))
+            endings.setdefault(token[-4:], {3, 2, 1}).add(len(token))
+        # by last four bytes, how long tokens with this ending are, longest first
+        self.lengths = {ending: tuple(sorted(found, reverse=True)) for ending, found in endings.items() if len(ending) == 4}
         self.marks = {t["content"]: t["id"] for t in told["added_tokens"]}
         self.mark = re.compile("(" + "|".join(map(re.escape, sorted(self.marks, key=len, reverse=True))) + ")") if self.marks else None
         self.tokens |= {i: mark.encode() for mark, i in self.marks.items()}
@@ -78,33 +80,31 @@ class Vocabulary:
             else:
                 return True
 
-    def last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The last token of ``word[:end]``, given those of all shorter prefixes."""
-        longest = self.reach.get(word[end - 3:end], 2) if end > 3 else end
-        for start in range(end - longest if end > longest else 0, end):
-            token = self.ids.get(word[start:end])
-            if token is not None and (start == 0 or self.stay_apart(last[start - 1], token)):
-                return token
-        raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
-
     def learn(self, words: Iterable[str]) -> None:
         """Encodes distinct words. Sorted, they are the paths of their trie in depth-first order: what a word
-        shares with the one before it is the part of the path whose states stay."""
-        path, last, sizes = b"", [], self.sizes
-        for word, text in sorted((text.encode(), text) for text in words):
+        shares with the one before it is the part of the path whose states, the last tokens, stay."""
+        ids, sizes, lengths, stay_apart = self.ids, self.sizes, self.lengths, self.stay_apart
+        path, last = b"", []
+        for text in sorted(words):  # as their bytes would be sorted
+            word = text.encode()
             shared = min(len(path), len(word))
             if path[:shared] != word[:shared]:
                 shared = next(i for i, (a, b) in enumerate(zip(path, word)) if a != b)
             path = word
             del last[shared:]
             for end in range(shared + 1, len(word) + 1):
-                last.append(self.last_token(word, end, last))
-            ids, end = [], len(word)
+                for size in lengths.get(word[end - 4:end], (3, 2, 1)) if end > 4 else range(end, 0, -1):
+                    token = ids.get(word[end - size:end]) if size <= end else None
+                    if token is not None and (size == end or stay_apart(last[end - size - 1], token)):
+                        last.append(token)
+                        break
+                else:
+                    raise ValueError(f"the vocabulary lacks the byte {word[end - 1]}")
+            found, end = [], len(word)
             while end:
-                token = last[end - 1]
-                ids.append(token)
-                end -= sizes[token]
-            self.known[text] = array("I", ids[::-1]).tobytes()
+                found.append(last[end - 1])
+                end -= sizes[last[end - 1]]
+            self.known[text] = array("I", found[::-1]).tobytes()
 
     def split(self, part: str) -> list[str]:
         """The words of a text that has a space at most in front; most are letters, then perhaps a stop or comma."""

@@ -85,23 +85,32 @@ def with_previous(rows: DataFrame, group: str, order: list[str], carried: list[s
     return before.select(*rows.columns, F.when(previous[group] == F.col(group), previous).alias("previous"))
 
 
+def valid_places(submissions: DataFrame, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns with ``latitude`` and ``longitude``, of submissions whose GPS answer is a place on earth."""
+    place = nested_object(object_text(F.col("responses")), "q_vca_gps", ["latitude", "longitude"])
+    read = submissions.select(*carried, place.alias("_place")).select(
+        *carried, *[lenient_number(variant_text(F.col("_place")[name])).alias(name) for name in ("latitude", "longitude")])
+    return read.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+
+
+def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+    """The distance over the ground between two places given in degrees."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half_lon = (F.radians(lon_a) - F.radians(lon_b)) / 2
+    chord = F.pow(F.sin((a - b) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin(half_lon), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+
+
 def travel_speeds(submissions: DataFrame) -> DataFrame:
     """Gap, distance and speed between consecutive interviews of an enumerator."""
-    place = nested_object(object_text(F.col("responses")), "q_vca_gps", ["latitude", "longitude"])
     timed = latest_uploads(submissions).where(
         "submitted_by_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL AND end_time >= start_time")
-    placed = timed.select("cce_id", "submitted_by_id", "start_time", "end_time", place.alias("_place")).select(
-        "cce_id", "submitted_by_id", "start_time", "end_time",
-        *[lenient_number(variant_text(F.col("_place")[name])).alias(name) for name in ("latitude", "longitude")])
-    placed = placed.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    placed = valid_places(timed, ["cce_id", "submitted_by_id", "start_time", "end_time"])
     rows = with_previous(placed, "submitted_by_id", ["start_time", "cce_id"], ["cce_id", "end_time", "latitude", "longitude"])
     rows = rows.where("previous IS NOT NULL")
     micros = lambda c: F.unix_micros(c.cast("timestamp"))
     gap = (micros(F.col("start_time")) - micros(F.col("previous.end_time"))) / 1e6
-    lat, lat0 = F.radians("latitude"), F.radians("previous.latitude")
-    half_lon = (F.radians("longitude") - F.radians("previous.longitude")) / 2
-    chord = F.pow(F.sin((lat - lat0) / 2), 2) + F.cos(lat) * F.cos(lat0) * F.pow(F.sin(half_lon), 2)
-    distance = 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
+    distance = great_circle_km(*[F.col(c) for c in ("latitude", "longitude", "previous.latitude", "previous.longitude")])
     return rows.select("cce_id", "submitted_by_id", F.col("previous.cce_id").alias("previous_cce_id"),
                        gap.alias("gap_seconds"), distance.alias("distance_km")).withColumn(
         "speed_kmh", F.when(F.col("gap_seconds") > 0, F.col("distance_km") / (F.col("gap_seconds") / 3600)))
