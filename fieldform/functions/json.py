@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Whether a key repeated inside an object keeps its last value; without it Spark rejects the object.
+LAST_KEY_WINS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def let_last_key_win(spark: SparkSession) -> None:
+    """Makes typed JSON values of this session accept objects that repeat a key."""
+    spark.conf.set(LAST_KEY_WINS, "true")
+
 
 def json_map(c: Column) -> Column:
     """The text parsed as a JSON object of text values; null when it is not an object.
@@ -32,6 +40,12 @@ def strict_json_map(c: Column) -> Column:
     return F.when(F.size(wrapped) == 2, wrapped[0])
 
 
+def strict_members(c: Column, members: str) -> Column:
+    """The ``members`` (fields of a struct type) of text that is one JSON object and nothing more, parsed once."""
+    wrapped = F.from_json(F.concat(F.lit("["), c, F.lit(",null]")), f"array<struct<{members}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 2, F.get(wrapped, F.lit(0)))
+
+
 def object_text(c: Column) -> Column:
     """The text if it is a JSON object, else null."""
     return F.when(is_json_object(c), c)

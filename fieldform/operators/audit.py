@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import (
-    nested_object, object_text, variant_is_boolean, variant_is_number, variant_present, variant_text,
+    let_last_key_win, strict_members, variant_is_boolean, variant_is_number, variant_member, variant_present, variant_text,
 )
 from fieldform.functions.text import strip_text
 from fieldform.operators.order import dump_row_numbers
@@ -150,22 +150,17 @@ CHECKS_BY_QUESTION = {c.question: c for c in CHECKS}
 
 def parsed_view(submissions: DataFrame, extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Every submission with its audited answers as text (``_t_<view column>``), the typed age
-    and photo answers, and ``_in_scope``. Parsed once; numbering is added separately."""
+    and photo answers, and ``_in_scope``. Each document is parsed once; numbering is added separately."""
+    let_last_key_win(submissions.sparkSession)
     keys = sorted({k.split(".")[0] for _, k in VIEW_FIELDS})
-    text = object_text(F.col("responses"))
-    doc = F.from_json(text, "struct<" + ",".join(f"{k}:variant" for k in keys) + ">")
-    nested: dict[str, list[str]] = {}
-    for _, key in VIEW_FIELDS:
-        if "." in key:
-            nested.setdefault(key.split(".")[0], []).append(key.split(".")[1])
-    parents = [nested_object(text, parent, members).alias(f"_in_{parent}") for parent, members in nested.items()]
-    parsed = submissions.select("cce_id", *extra_columns, doc.alias("_doc"), *parents)
+    doc = strict_members(F.col("responses"), ",".join(f"{k}:variant" for k in keys))
+    parsed = submissions.select("cce_id", *extra_columns, doc.alias("_doc"))
     d = F.col("_doc")
     cols = []
     for name, key in VIEW_FIELDS:
         if "." in key:
             parent, member = key.split(".")
-            cols.append(variant_text(F.col(f"_in_{parent}")[member]).alias(f"_t_{name}"))
+            cols.append(variant_text(variant_member(d[parent], member)).alias(f"_t_{name}"))
         else:
             cols.append(variant_text(d[key]).alias(f"_t_{name}"))
     return parsed.select(

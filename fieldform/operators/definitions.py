@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldform.functions.json import is_json_object, variant_present, variant_text, variant_type
+from fieldform.functions.json import is_json_object, let_last_key_win, variant_present, variant_text, variant_type
 from fieldform.functions.numbers import lenient_number
 from fieldform.functions.text import clean_text
 
@@ -31,6 +31,7 @@ def judge_answers(submissions: DataFrame, questions: DataFrame) -> DataFrame:
     ``questions`` has one row per question; a form's questions travel together, so each document is parsed
     once. A repeated member keeps its last value.
     """
+    let_last_key_win(submissions.sparkSession)
     forms = questions.groupBy("form_id").agg(F.sort_array(F.collect_list(F.struct(*QUESTION))).alias("_questions"))
     text = F.when(is_json_object(F.col("answers")), F.col("answers"))
     members = F.map_entries(F.from_json(text, "map<string,variant>"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fieldform.functions.json import distinct_key_count, is_json_object, nested_object, object_text, variant_text
+from fieldform.functions.json import (
+    distinct_key_count, is_json_object, nested_object, object_text, strict_members, variant_text,
+)
 from fieldform.spec import Questionnaire
 
 MULTI_SELECT_BASES = ("q_type_coffee_sourced", "q_coffee_form", "q_recieve_coffee_from")
@@ -87,22 +88,21 @@ def extract_columns(spec: Questionnaire) -> list[str]:
 
 def submissions_to_extract(submissions: DataFrame, spec: Questionnaire) -> DataFrame:
     """The flat text extract of submissions: metadata columns kept as they are, every answer as
-    text. One parse per document; no shuffle."""
+    text. One parse per document, which must hold one JSON object and nothing more; no shuffle."""
     objects = [k for _, k in OBJECT_COLUMNS]
     multi = multi_select_keys(spec)
     scalars = scalar_answer_keys(spec)
     names = list(dict.fromkeys(objects + multi + scalars))
-    rsp_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     profile_keys = list(dict.fromkeys(k for _, ks in PROFILE_MEMBERS for k in ks))
-    frp_schema = T.StructType([T.StructField(n, T.StringType()) for n in profile_keys])
+    texts = lambda keys: ",".join(f"`{key}`:string" for key in keys)
     cand_schema = "struct<" + ",".join(f"{m}:string" for _, m in CANDIDATE_MEMBERS) + ">"
 
     rsp = F.col("_rsp")
     meta = [c for c in spec.meta_columns if c in submissions.columns]
     parsed = submissions.select(
         "cce_id", *meta,
-        F.from_json(F.col("responses"), rsp_schema).alias("_rsp"),
-        F.from_json(F.col("farmer_responses"), frp_schema).alias("_frp"),
+        strict_members(F.col("responses"), texts(names)).alias("_rsp"),
+        strict_members(F.col("farmer_responses"), texts(profile_keys)).alias("_frp"),
     )
     cand = F.from_json(rsp["q_candidate_info"], cand_schema)
     cols: list[Column] = [F.col("cce_id"), *[F.col(c) for c in meta]]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import (
-    is_json_object, nested_object, object_text, variant_is_number, variant_is_string, variant_present, variant_text,
+    is_json_object, let_last_key_win, nested_object, object_text, variant_is_number, variant_is_string, variant_present, variant_text,
     variant_type,
 )
 from fieldform.functions.numbers import lenient_number
@@ -27,6 +27,11 @@ def _quantity(v: Column) -> Column:
     return F.when((n >= 0) & (n < float("inf")), n)
 
 
+def plain_name(c: Column) -> Column:
+    """A place or category as typed, without regard to case and spacing."""
+    return F.lower(strip_text(F.regexp_replace(c, r"(?U)\s+", " ")))
+
+
 def business_answers(submissions: DataFrame, spec: Questionnaire, answers: dict[str, str]) -> DataFrame:
     """One row per response and selected category (cce_id, response_id, adm_2_id, suffix) with the category's
     own ``answers``, given as column name -> key with ``{s}`` for the category, as variants."""
@@ -59,7 +64,7 @@ def sourcing_flows(submissions: DataFrame, spec: Questionnaire) -> DataFrame:
     rows = business_answers(submissions, spec, {"source": "q_district_coffee_received_{s}",
                                                 "kgs": "q_coffee_recieved_in_a_year_kgs_{s}"})
     source = F.when(variant_is_string(F.col("source")), variant_text(F.col("source")))
-    named = rows.select(F.lower(strip_text(F.regexp_replace(source, r"(?U)\s+", " "))).alias("source_district"),
+    named = rows.select(plain_name(source).alias("source_district"),
                         "adm_2_id", "response_id", _quantity(F.col("kgs")).alias("kgs")).where("source_district <> ''")
     per_business = named.groupBy("source_district", "adm_2_id", "response_id").agg(F.sum("kgs").alias("kgs"))
     return per_business.groupBy("source_district", "adm_2_id").agg(
@@ -121,8 +126,10 @@ def travel_speeds(submissions: DataFrame) -> DataFrame:
 def resubmission_changes(submissions: DataFrame) -> DataFrame:
     """Answers that each resubmission added, removed or changed against the upload before it.
 
-    Uploads are paired by id first; only documents of paired uploads are then taken apart.
+    Uploads are paired by id first; only documents of paired uploads are then taken apart. Numbers are compared as
+    they are written.
     """
+    let_last_key_win(submissions.sparkSession)
     readable = submissions.where(is_json_object(F.col("responses")))
     known = readable.select("response_id", "cce_id", F.coalesce(F.unix_micros(F.col("created").cast("timestamp")),
                                                                 F.lit(-2**63)).alias("created"))
@@ -133,11 +140,15 @@ def resubmission_changes(submissions: DataFrame) -> DataFrame:
         F.struct(F.col("earlier").alias("cce_id"), F.lit(False).alias("is_later")))))
     answers = readable.join(sides.drop("response_id"), "cce_id").select(
         "response_id", "later", "earlier", "is_later",
-        F.posexplode(F.from_json("responses", "map<string,variant>")).alias("pos", "answer_key", "answer"))
+        F.map_entries(F.from_json("responses", "map<string,variant>")).alias("_typed"),
+        F.map_values(F.from_json("responses", "map<string,string>")).alias("_text"))
+    answers = answers.select("response_id", "later", "earlier", "is_later", F.posexplode(F.arrays_zip("_typed", "_text")).alias("pos", "_member"))
+    answers = answers.select("response_id", "later", "earlier", "is_later", "pos", F.col("_member._typed.key").alias("answer_key"),
+                             F.col("_member._typed.value").alias("answer"), F.col("_member._text").alias("text"))
     v = F.col("answer")
     nested = variant_type(v).startswith("OBJECT") | variant_type(v).startswith("ARRAY")
     told = answers.select("response_id", "later", "earlier", "answer_key", "is_later", "pos",
-                          F.when(variant_present(v), F.struct(nested.alias("nested"), variant_text(v).alias("text"))).alias("answer"))
+                          F.when(variant_present(v), F.struct(nested.alias("nested"), F.when(nested, variant_text(v)).otherwise(F.col("text")).alias("text"))).alias("answer"))
     side = lambda is_later: F.max_by(F.struct("answer"), F.when(F.col("is_later") == is_later, F.col("pos")))["answer"]
     both = told.groupBy("response_id", "later", "earlier", "answer_key").agg(side(True).alias("new"), side(False).alias("old"))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")

@@ -24,10 +24,14 @@ def work_partitions(spark: SparkSession) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least :func:`work_partitions` partitions (round-robin when it has fewer)."""
+def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """``df`` over at least :func:`work_partitions` partitions (round-robin when its ``scan`` has fewer).
+
+    ``scan`` is the table that ``df`` is made from, without any shuffle: its splits are known from planning,
+    while counting the partitions behind a shuffle would run it.
+    """
     n = work_partitions(df.sparkSession)
-    if df.rdd.getNumPartitions() >= n:
+    if scan.rdd.getNumPartitions() >= n:
         return df
     return df.repartition(n)
 

@@ -32,7 +32,8 @@ def distinct_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text extract with one row per response, its latest upload, spread over all cores."""
-    return spread(latest_extract_rows(read_table(spark, tables_dir, "raw_extract")))
+    extract = read_table(spark, tables_dir, "raw_extract")
+    return spread(latest_extract_rows(extract), extract)
 
 
 def stored_answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.operators import completeness, definitions, fieldwork
+from fieldform.operators import completeness, definitions, districts, encounters, fieldwork, summaries
 from fieldform.plans.common import distinct_answers, spec_from_tables, stored_answers, submissions
 from fieldform.sources.tables import new_run_dir, read_table
 
+SPAN_DAYS = 28
 MOST_QUESTIONS = 10_000  # definitions are configuration; a larger table is refused, not cut
 
 
@@ -47,6 +48,16 @@ def interview_travel_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fieldwork.travel_speeds(submissions(spark, tables_dir))
 
 
+def simultaneous_interviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interviews that different enumerators held at the same time in one district."""
+    return encounters.simultaneous_interviews(submissions(spark, tables_dir))
+
+
+def nearby_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses within 200 metres of each other."""
+    return encounters.nearby_businesses(submissions(spark, tables_dir))
+
+
 def resubmission_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each resubmission changed against the upload before it."""
     return fieldwork.resubmission_changes(submissions(spark, tables_dir))
@@ -74,3 +85,25 @@ def survey_by_definition_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         keys = [row.question_key for row in layout if row.form_id == form]
         definitions.wide_answers(judged.where(F.col("form_id") == form), keys).write.parquet(f"{out}/wide_form_{form}")
     return spark.read.parquet(f"{out}/long").select("submission_id", "question_key", "value", "ok", "reason")
+
+
+def fieldwork_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads, respondents and audit failures per project, district and enumerator with all subtotals."""
+    return summaries.fieldwork_subtotals(submissions(spark, tables_dir))
+
+
+def active_respondents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores one small summary per project and day; from these alone, counts the respondents of each 28 days."""
+    out = new_run_dir(spark, "active_respondents")
+    summaries.daily_respondents(submissions(spark, tables_dir)).write.parquet(out)
+    return summaries.respondents_in_spans(spark.read.parquet(out), SPAN_DAYS)
+
+
+def district_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's name, learnt from its business addresses."""
+    return districts.district_names(submissions(spark, tables_dir), spec_from_tables(spark, tables_dir))
+
+
+def upstream_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All districts whose coffee reaches a district through main sources."""
+    return districts.upstream_districts(submissions(spark, tables_dir), spec_from_tables(spark, tables_dir))

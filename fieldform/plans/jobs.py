@@ -80,8 +80,8 @@ def wide_from_database_job(spark: SparkSession, tables_dir: str, project_id: int
     payload is parsed once.
     """
     spec = spec_from_tables(spark, tables_dir)
-    subs = spread(latest_uploads(extract.filter_project(submissions(spark, tables_dir), project_id)))
-    return build_wide(extract.submissions_to_extract(subs, spec), spec, "question")
+    subs = extract.filter_project(submissions(spark, tables_dir), project_id)
+    return build_wide(extract.submissions_to_extract(spread(latest_uploads(subs), subs), spec), spec, "question")
 
 
 def reshape_long(spark: SparkSession, tables_dir: str) -> DataFrame:

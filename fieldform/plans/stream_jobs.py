@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldform.plans.common import spec_from_tables
 from fieldform.sources.tables import new_run_dir, table_path
+from fieldform.streaming import fieldwork
 from fieldform.streaming import submissions as streams
 
 
@@ -35,6 +36,14 @@ def incremental_wide_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.current_wide(spark, f"{run}/out")
 
 
+def stream_field_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each enumerator's field shifts, kept current while uploads stream in."""
+    run = new_run_dir(spark, "field_shifts")
+    stream = streams.submissions_stream(spark, table_path(tables_dir, "submissions"))
+    streams.run_to_completion(fieldwork.start_field_shifts(stream, f"{run}/out", f"{run}/checkpoints"))
+    return fieldwork.current_field_shifts(spark, f"{run}/out")
+
+
 # ---- reference SQL (DuckDB) of the final results, used by the tests --------------------------
 
 STREAM_INGEST_SUBMISSIONS_SQL = """

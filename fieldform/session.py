@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+from fieldform.functions.json import LAST_KEY_WINS
+
 # Adaptive execution re-plans joins and partition counts from runtime sizes and splits skewed
 # join partitions; timestamps are UTC throughout. The daily-count stream keeps one state row per
 # (enumerator, day) for good, since rows months late must still count; RocksDB keeps that state
@@ -15,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    LAST_KEY_WINS: "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

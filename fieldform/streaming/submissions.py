@@ -46,7 +46,7 @@ def submissions_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def _trigger(writer, available_now: bool):
+def trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
@@ -62,7 +62,7 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available
         "cce_id", "response_id", F.when(~F.col("payload_ok"), F.col("responses")).alias("responses"), "payload_ok")
     writer = (checked.writeStream.format("parquet").partitionBy("payload_ok").option("path", f"{out_dir}/ingested")
               .option("checkpointLocation", f"{checkpoint_dir}/ingest").outputMode("append"))
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def start_daily_counts(stream: DataFrame, out_dir: str, checkpoint_dir: str, ava
 
     writer = (daily_counts(stream).writeStream.outputMode("update").foreachBatch(append_changes)
               .option("checkpointLocation", f"{checkpoint_dir}/daily_counts"))
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, check
         held = list(state.parts)
         part = F.pmod(F.xxhash64("response_id"), F.lit(len(held))).cast("int")
         touched = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
-        ext = extract.submissions_to_extract(spread(latest_uploads(batch)), spec)
+        ext = extract.submissions_to_extract(spread(latest_uploads(batch), batch), spec)
         rows = wide = pivot.wide_from_extract(ext, spec, by="question")
         replaced = [f"{out_dir}/{held[p]}" for p in touched if held[p]]
         if replaced:
@@ -147,7 +147,7 @@ def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, check
 
     _add_merge_state(stream.sparkSession, out_dir, 0, [None] * parts, None)
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/wide_merge")
-    return _trigger(writer, available_now).start()
+    return trigger(writer, available_now).start()
 
 
 def current_wide(spark: SparkSession, out_dir: str) -> DataFrame:
