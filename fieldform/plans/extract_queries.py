@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldform.operators import cells
+from fieldform.operators import cells, embedded
+from fieldform.operators.extract import OBJECT_COLUMNS
 from fieldform.plans.common import distinct_extract, spec_from_tables
 from fieldform.spec import VALUE_CHAIN
 
@@ -34,6 +35,11 @@ def parse_boolean_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.boolean_cells(distinct_extract(spark, tables_dir), "is_test")
 
 
+def decode_embedded_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of the extract's embedded objects: metadata, GPS position and candidate."""
+    return embedded.decode_objects(distinct_extract(spark, tables_dir), [column for column, _ in OBJECT_COLUMNS])
+
+
 # ---- reference SQL (DuckDB) over the same tables, used by the tests ---------------------------
 
 PARSE_BOOLEAN_COLUMNS_SQL = r"""

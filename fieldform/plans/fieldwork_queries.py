@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldform.operators import completeness, definitions, districts, encounters, fieldwork, summaries
+from fieldform.operators import completeness, definitions, districts, encounters, fieldwork, questionnaire_rules, summaries
 from fieldform.plans.common import distinct_answers, spec_from_tables, stored_answers, submissions
 from fieldform.sources.tables import new_run_dir, read_table
 
@@ -107,3 +107,10 @@ def district_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upstream_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All districts whose coffee reaches a district through main sources."""
     return districts.upstream_districts(submissions(spark, tables_dir), spec_from_tables(spark, tables_dir))
+
+
+def questionnaire_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves every broken rule of the questionnaire; ``broken_rules`` stays callable from the session's SQL."""
+    out = new_run_dir(spark, "questionnaire_rules")
+    questionnaire_rules.violations(submissions(spark, tables_dir), spec_from_tables(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)

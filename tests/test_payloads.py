@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import distinct_key_count, is_json_object
-from fieldform.operators import audit, extract, pivot, respondents
+from fieldform.operators import audit, definitions, extract, fieldwork, pivot, respondents
+from fieldform.operators.partitioning import spread
 from fieldform.spec import VALUE_CHAIN
 from fieldform.streaming.submissions import daily_counts
 
@@ -72,3 +73,35 @@ def test_days_are_utc_in_any_session(spark):
         assert [r.day for r in daily_counts(rows).collect()] == [dt.date(2024, 1, 1)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_repeated_nested_keys_leave_a_document_readable(spark):
+    rows = spark.createDataFrame([("a", "r", "2024-01-01", '{"x": {"k": 1, "k": 2}, "y": "40.0", "z": 1}'),
+                                  ("b", "r", "2024-01-02", '{"x": {"k": 2}, "y": 40.0, "z": 2}')], "cce_id string, response_id string, created string, responses string")
+    changes = fieldwork.resubmission_changes(rows.withColumn("created", F.col("created").cast("timestamp"))).collect()
+    assert [(r.answer_key, r.old_value, r.new_value) for r in changes] == [("z", "1", "2")]
+
+
+def test_repeated_nested_keys_leave_a_form_readable(spark):
+    forms = spark.createDataFrame([(1, 7, None, '{"meta": {"k": 1, "k": 2}, "name": "Ana"}')], "submission_id long, form_id long, created timestamp, answers string")
+    questions = spark.createDataFrame([(7, "name", "name", "text", True, None, None, None, None, None)],
+                                      "form_id long, question_key string, field string, kind string, required boolean, options array<string>, "
+                                      "min_value double, max_value double, required_when_field string, required_when_value string")
+    assert definitions.judge_answers(forms, questions).first().answers[0].value == "Ana"
+
+
+def test_text_after_a_document_spoils_it(spark):
+    rows = spark.createDataFrame([("a", '{"q_vca_position": "Owner"} junk', "{}"), ("b", '{"q_vca_position": "Owner"}', '{"name": "Bo"} junk')],
+                                 "cce_id string, responses string, farmer_responses string")
+    got = {r.cce_id: (r.q_vca_position, r.fr_name) for r in extract.submissions_to_extract(rows, VALUE_CHAIN).collect()}
+    assert got == {"a": (None, None), "b": ("Owner", None)}
+
+
+def test_spreading_runs_no_shuffle(spark, small_dir):
+    """Only building the plan: no job may start."""
+    table = spark.read.parquet(f"{small_dir}/raw_extract.parquet")
+    spark.sparkContext.setJobGroup("spreading", "spreading")
+    spread(respondents.latest_extract_rows(table), table)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("spreading")
+    spark.sparkContext.setJobGroup("other", "other")
+    assert list(started) == []
