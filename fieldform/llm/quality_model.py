@@ -80,6 +80,10 @@ class QualityModel:
     def __init__(self, texts: Sequence[str | None], labels: Sequence[int], seed: int = 1):
         rng = np.random.default_rng(seed)
         self.words = WordVectors([t or "" for t in texts])
+        if not len(labels):  # nothing to learn from: every score is a half
+            self.centre, self.spread, self.temperature = 0.0, 1.0, 1.0
+            self.layers = [np.zeros((WIDTH + 3, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)]
+            return
         x = np.array([self.words.pool(t) for t in texts], np.float64).reshape(-1, WIDTH + 3)
         y = np.asarray(labels, np.float64)
         self.centre, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3

@@ -137,10 +137,11 @@ def near_duplicate_groups(prints: DataFrame, radius: int) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The documents with one left of each near-duplicate group: the one with the smallest doc_id.
 
-    Documents without a doc_id stay, as they can't be told apart; rows that repeat a doc_id are one
-    document, of which one row stays.
+    Documents without a doc_id stay, as they can't be told apart. Of rows equal in doc_id and text one stays;
+    different texts under one doc_id stay together, so that none is lost for another's sake.
     """
     groups = near_duplicate_groups(fingerprints(documents, shingle_words), radius)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = documents.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = documents.join(kept.hint("merge"), "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
+    once = once.dropDuplicates(["doc_id", "_text"]).drop("_text")
     return once.unionByName(documents.where("doc_id is null"))

@@ -168,6 +168,20 @@ def test_classifier_tells_unseen_texts(texts):
     assert ((model.scores(["", None, "x"]) >= 0) & (model.scores(["", None, "x"]) <= 1)).all()
 
 
+def test_no_labels_no_opinion(spark):
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    documents = spark.createDataFrame([(1, "a text"), (2, None), (3, "")], "doc_id long, text string")
+    score = quality_model.scorer(quality_model.fit(documents, none))
+    assert [r.s for r in documents.select(score("text").alias("s")).collect()] == [0.5] * 3
+
+
+def test_different_texts_of_one_id_both_stay(spark):
+    """The texts are made up; the first comes twice."""
+    texts = [" ".join(f"{word}{i}" for i in range(80)) for word in ("tea", "tea", "rain")]
+    rows = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    assert sorted(r.text for r in simhash.drop_near_duplicates(rows, 4, 4).collect()) == sorted(set(texts))
+
+
 def test_pages_keep_articles_and_lose_what_a_host_repeats(spark):
     site = "Read all about tea and coffee on our little site"
     pages = [(i, f"https://a.example/{i}", f"<div>{site}</div><p>story {i}{i} is &lt;new&gt;<br>here<script>var x='</p>'</script>") for i in range(4)]
