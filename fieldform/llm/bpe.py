@@ -25,9 +25,9 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 CERTAIN_BREAK = regex.compile(r"(?<=\S) (?=\S)")
 # White space that hangs together across a space; everywhere else a new word starts at each space.
 JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
-SEGMENT_CHARS = 4_000_000
-MOST_WORDS = 500_000
-MOST_PAIRS = 200_000
+SEGMENT_CHARS = 2_000_000
+MOST_WORDS = 250_000
+MOST_PAIRS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
