@@ -11,13 +11,15 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from math import inf
 
 import pandas as pd
+import pyarrow as pa
 import regex
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Where byte-level vocabularies of this family start a new piece of text.
@@ -28,6 +30,7 @@ JOINED_SPACES = re.compile(r"\s (?:\s|\Z)")
 SEGMENT_CHARS = 2_000_000
 MOST_WORDS = 250_000
 MOST_PAIRS = 100_000
+BATCH_BYTES = 8_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -165,23 +168,51 @@ def vocabulary(definition: str) -> Vocabulary:
     return Vocabulary(definition)
 
 
-def codec(vocabulary_path: str):
-    """(encode, decode): functions of a text column and of a column of packed ids.
+def _definition(vocabulary_path: str) -> str:
+    """The vocabulary file's text. It is read where the plan is built and travels with the tasks (about a megabyte)."""
+    with open(vocabulary_path, encoding="utf-8") as file:
+        return file.read()
+
+
+def encode_documents(documents: DataFrame, vocabulary_path: str, decode: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids`` of every document: little-endian unsigned 32-bit numbers in a binary value.
 
-    ``encode`` gives the ids as little-endian unsigned 32-bit numbers in a binary value, four bytes a token;
-    ``decode`` turns them back into the text. ``encode`` is marked as not repeatable only so that Spark never
-    runs it once more inside ``decode``. A null text is empty. The vocabulary file is read once, where
-    this is called, and travels with the tasks (about a megabyte).
+    With ``decode`` also ``decoded``, the text that the ids lead back to. A null text is empty; other columns are
+    ignored. Rows leave a task every ``BATCH_BYTES``, so texts of any number and length need little memory.
     """
-    with open(vocabulary_path, encoding="utf-8") as file:
-        definition = file.read()
+    definition = _definition(vocabulary_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(definition)
+
+        def packed(rows: list[tuple]) -> pa.RecordBatch:
+            doc_ids, ids = ([row[i] for row in rows] for i in (0, 1))
+            columns = {"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.array(ids, pa.binary())}
+            if decode:
+                columns["decoded"] = pa.array(map(words.decode, ids), pa.string())
+            return pa.RecordBatch.from_pydict(columns)
+
+        for batch in batches:
+            rows, held = [], 0
+            encoded = words.encode(text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
+                rows.append((doc_id, ids))
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield packed(rows)
+                    rows, held = [], 0
+            yield packed(rows)
+
+    schema = "doc_id long, ids binary" + ", decoded string" * decode
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+
 
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(vocabulary(definition).encode(texts)), dtype=object)
+def decoder(vocabulary_path: str) -> Callable[[str], Column]:
+    """A column function from packed ids to their text."""
+    definition = _definition(vocabulary_path)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
         return pd.Series([vocabulary(definition).decode(packed) for packed in ids], dtype=object)
 
-    return encode.asNondeterministic(), decode
+    return decode

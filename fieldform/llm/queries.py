@@ -113,7 +113,7 @@ def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of each document's token ids, and digest of the text they decode to."""
-    encode, decode = bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    encoded = bpe.encode_documents(read_table(spark, tables_dir, "documents"), path, decode=True)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(decode("ids").cast("binary"), 256).alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -38,9 +38,10 @@ def test_ids_and_text_equal_the_library(texts, path, monkeypatch):
         assert vocabulary.decode(ids) == reference.decode(want, skip_special_tokens=False)
 
 
-def test_columns_round_trip(spark, texts, path):
-    encode, decode = bpe.codec(path)
-    rows = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, ids string").repartition(3)
-    got = rows.select("doc_id", encode("text").alias("packed")).select("doc_id", decode("packed").alias("text")).collect()
-    assert {r.doc_id: r.text for r in got} == {i: t or "" for i, t in enumerate(texts)}
-    assert rows.limit(0).select(encode("text")).count() == 0
+def test_documents_round_trip(spark, texts, path):
+    rows = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)] + [(None, "a", "own")], "doc_id long, text string, ids string").repartition(3)
+    decode = bpe.decoder(path)
+    got = bpe.encode_documents(rows, path, decode=True).select("doc_id", "decoded", decode("ids").alias("text")).collect()
+    want = {i: t or "" for i, t in enumerate(texts)} | {None: "a"}
+    assert {r.doc_id: r.text for r in got} == {r.doc_id: r.decoded for r in got} == want and len(got) == len(want)
+    assert bpe.encode_documents(rows.limit(0), path).count() == 0
