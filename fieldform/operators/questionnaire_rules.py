@@ -23,8 +23,7 @@ def _type(key: str) -> str:
 
 def _text(key: str) -> str:
     """A string or number as text, else null."""
-    told = f"{_type(key)} = 'STRING' OR {_type(key)} IN ('BIGINT', 'DOUBLE') OR {_type(key)} LIKE 'DECIMAL%'"
-    return f"CASE WHEN {told} THEN try_variant_get(d, '$.{key}', 'string') END"
+    return f"CASE WHEN {_type(key)} RLIKE '^(STRING|BIGINT|DOUBLE|DECIMAL)' THEN try_variant_get(d, '$.{key}', 'string') END"
 
 
 def _given(key: str) -> str:
@@ -34,8 +33,8 @@ def _given(key: str) -> str:
 def _positive(key: str, whole: bool = False) -> str:
     """A declared quantity above zero; commas group digits."""
     number = lenient_number(f"replace({_text(key)}, ',', '')")
-    checked = f"{number} > 0 AND {number} < double('infinity')" + (f" AND {number} = floor({number})" if whole else "")
-    return f"coalesce({checked}, false)"
+    finite = f"{number} BETWEEN double('4.9E-324') AND double('1.7976931348623157E308')"  # told once, as it is long
+    return f"coalesce({finite}" + (f" AND {number} % 1 = 0" if whole else "") + ", false)"
 
 
 def _says(text: str, word: str) -> str:
@@ -45,7 +44,7 @@ def _says(text: str, word: str) -> str:
 def _recorded(key: str) -> str:
     """A photo answer of JSON true or 1."""
     value = f"try_variant_get(d, '$.{key}', 'double')"
-    return f"(({_type(key)} = 'BOOLEAN' OR {_type(key)} = 'BIGINT' OR {_type(key)} LIKE 'DECIMAL%' OR {_type(key)} = 'DOUBLE') AND coalesce({value} = 1, false))"
+    return f"({_type(key)} RLIKE '^(BOOLEAN|BIGINT|DOUBLE|DECIMAL)' AND coalesce({value} = 1, false))"
 
 
 def rules(spec: Questionnaire) -> list[tuple[str, str, str, str]]:
@@ -72,16 +71,16 @@ def rules(spec: Questionnaire) -> list[tuple[str, str, str, str]]:
 def register_rules(spark: SparkSession, spec: Questionnaire) -> None:
     """Makes ``broken_rules(document)`` known to the session's SQL; null for text that is no JSON object.
 
-    The document is parsed by an outer function and handed to an inner one, so it is parsed once.
+    The document is parsed once, as the one item of a list whose items are then checked.
     """
     let_last_key_win(spark)
     broken = ", ".join(f"CASE WHEN {applies} AND NOT {kept} THEN named_struct('question', {lit(question)}, 'category', {lit(category)}) END"
                        for question, category, applies, kept in rules(spec))
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {FUNCTION}_of(d VARIANT) RETURNS ARRAY<{RULE}> "
-              f"RETURN CASE WHEN schema_of_variant(d) LIKE 'OBJECT%' THEN array_compact(array({broken})) END")
     items = "from_json(concat('[', document, ',null]'), 'array<variant>', map('allowSingleQuotes', 'false'))"
+    checked = f"CASE WHEN schema_of_variant(d) LIKE 'OBJECT%' THEN array_compact(array({broken})) END"
+    # text after the document would make more than two items, or none
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {FUNCTION}(document STRING) RETURNS ARRAY<{RULE}> "
-              f"RETURN {FUNCTION}_of(CASE WHEN size({items}) = 2 THEN get({items}, 0) END)")
+              f"RETURN get(transform(filter(array({items}), i -> size(i) = 2), i -> get(transform(slice(i, 1, 1), d -> {checked}), 0)), 0)")
 
 
 def violations(submissions: DataFrame, spec: Questionnaire) -> DataFrame:
