@@ -1,17 +1,22 @@
 """Main text of web pages: what pages of one host repeat goes, and page structure guards the rest.
 
-The furniture of a site shows by repetition. The token streams of a host's pages are compared as
-suffixes, through a threshold length, and long token runs that many pages with different main text
-share are removed. Phrases, quotes and articles that a host shows more than once stay. Where a page
-marks its article, the stream is the article's text, compared with other articles of the host, and
-an article is never removed as a whole.
+The furniture of a site shows by repetition. A page is the stream of its tokens, cut into blocks such
+as paragraphs and menu items. The streams of a host's pages are compared as suffixes, each through a
+threshold length, and a run that pages with different main text share is removed. Only whole blocks
+are ever removed, never words within a sentence. So a suffix needs comparing only where a block
+begins or ends, which is one position in about thirty.
+
+Structure decides first: menus, footers, forms, scripts and elements named like furniture are left
+out, and an article that holds most of the text stands for the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -24,8 +29,7 @@ from fieldform.sources.tables import save_shared
 
 SHARED_TOKENS = 10
 LEAST_PAGES = 4
-LEAST_SHARE = 0.05
-BATCH_ROWS = 50_000
+MAIN_SHARE = 0.25
 SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "head", "title", "select", "button", "textarea"}
 FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
@@ -34,35 +38,63 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav", "ol",
           "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul"}
-CONTAINERS = SILENT | FURNITURE | {"article", "main", "header", "div", "section", "ul", "ol", "dl", "table", "figure", "details", "p", "span"}
-NAMES = re.compile(r"(?:^|[-_\s])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|side-?bar|menu|nav(?:bar|igation)?|"
-                   r"breadcrumbs?|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|comments?|"
-                   r"replies|footer|login|widget)(?:$|[-_\s])", re.I)
+# Names such as "with-sidebar" tell of the layout around an element, not of the element.
+NAMES = re.compile(r"(?:^|\s)(?!(?:with|without|has|no)[-_])(?:\S*[-_])?(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|"
+                   r"side-?bar|menu|nav(?:bar|igation)?|breadcrumbs?|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|"
+                   r"sharing|social|related|comments?|replies|footer|login|widget)(?:$|[-_\s])", re.I)
+
+
+class Element(NamedTuple):
+    tag: str
+    out: bool = False  # its text is left out
+    article: bool = False  # inside an article
+    named: bool = False  # named like furniture
+
+
+class Block(NamedTuple):
+    text: str
+    article: bool
+    named: bool
+    link: bool  # all of it is link text
 
 
 class PageText(HTMLParser):
-    """Collects the blocks of a page: (inside an article, named like furniture, text), furniture left out.
+    """Collects the blocks of a page, furniture left out.
 
-    Names are a weak sign, as a class can describe the layout around an article or its topic. So they
-    never leave out an article or what is around it; see :func:`page_blocks` for all other text.
+    Names are a weaker sign than tags, so they never leave out an article or what is around it.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, bool, str]] = []
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, left out, inside an article, named like furniture
+        self.open: list[Element] = []
+        self.count: Counter[str] = Counter()  # open elements by tag
+        self.in_link, self.link = False, True
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((*(self.open[-1][2:] if self.open else (False, False)), text))
-        self.parts = []
+            around = self.open[-1] if self.open else Element("")
+            self.blocks.append(Block(text, around.article, around.named, self.link))
+        self.parts, self.link = [], True
+
+    def close_from(self, i: int) -> None:
+        self.count.subtract(e.tag for e in self.open[i:])
+        del self.open[i:]
 
     def close_head(self) -> None:
         """The head's end tag is optional: the head also ends at the first thing that can't be in it."""
-        if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+        if self.open and self.open[-1].tag == "head":
+            self.close_from(-1)
+
+    def close_paragraph(self) -> None:
+        """A paragraph ends where the next block begins."""
+        i = len(self.open) - 1
+        while i >= 0 and self.open[i].tag not in BLOCKS:
+            i -= 1
+        if i >= 0 and self.open[i].tag == "p":
+            self.close_from(i)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -71,62 +103,97 @@ class PageText(HTMLParser):
             self.close_head()
         if tag in BLOCKS:
             self.flush()
+            self.close_paragraph()
         elif tag == "br":
             self.parts.append(" ")
-        if tag == "p" and self.open and self.open[-1][0] == "p":
-            self.open.pop()  # a paragraph ends where the next one begins
-        if tag in EMPTY or tag not in CONTAINERS:
+        elif tag == "a":
+            self.in_link = True
+        if tag in EMPTY or not attrs and tag not in BLOCKS and tag not in SILENT and tag not in FURNITURE:
             return
-        out, article, named = self.open[-1][1:] if self.open else (False, False, False)
+        around = self.open[-1] if self.open else Element("")
         own = {k: v or "" for k, v in attrs}
-        hidden = "hidden" in own or own.get("aria-hidden") == "true"
-        role = own.get("role", "").lower() in ROLES
-        out = out or tag in SILENT or tag in FURNITURE or role or hidden or (tag == "header" and not article)
+        named = any(k in own and NAMES.search(own[k]) for k in ("class", "id"))
+        out = (tag in SILENT or tag in FURNITURE or own.get("role", "").lower() in ROLES or "hidden" in own
+               or own.get("aria-hidden") == "true" or tag == "header" and not around.article)
         if tag in ("article", "main"):  # one inside another article can be a comment, so names around it count
-            article, named = True, named and any(t == "article" for t, *_ in self.open)
+            element = Element(tag, out or around.out, True, around.named and self.count["article"] > 0)
+        elif tag in BLOCKS:
+            element = Element(tag, out or around.out, around.article, around.named or named and tag != "body")
+        elif out or named:  # inside a line; others need no place on the stack
+            element = Element(tag, True, around.article, around.named)
         else:
-            named = named or bool(NAMES.search(own.get("class", "")) or NAMES.search(own.get("id", "")))
-        self.open.append((tag, out, not out and article, named))
+            return
+        self.open.append(element)
+        self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
+        elif tag == "a":
+            self.in_link = False
+        if self.count[tag] > 0:
+            self.close_from(max(i for i, e in enumerate(self.open) if e.tag == tag))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
             self.close_head()
-        if not (self.open and self.open[-1][1]):
+        if not (self.open and self.open[-1].out):
             self.parts.append(data)
+            self.link = self.link and (self.in_link or not data.strip())
 
 
-def page_blocks(html: str | None) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the blocks of the article, or else of the whole page.
+def page_blocks(html: str | None) -> tuple[bool, list[str], list[bool]]:
+    """Whether an article stands for the page; the texts of its blocks, or of the page's; which are links.
 
-    Blocks named like furniture are left out, unless they hold over four fifths of the text: then the
-    name belongs to the layout.
+    An article stands for the page if it holds at least half of the text. Blocks named like furniture
+    are left out, unless the page has no others.
     """
     page = PageText()
     page.feed(html or "")
     page.close()
     page.flush()
-    marked = any(article for article, _, _ in page.blocks)
-    blocks = [(named, text) for article, named, text in page.blocks if article or not marked]
-    size = [sum(len(text) for named, text in blocks if named == side) for side in (False, True)]
-    return marked, [text for named, text in blocks if not named or size[1] > 4 * size[0]]
+    blocks = [b for b in page.blocks if not b.named] or page.blocks
+    inside = [b for b in blocks if b.article]
+    marked = bool(inside) and 2 * sum(len(b.text) for b in inside) >= sum(len(b.text) for b in blocks)
+    blocks = inside if marked else blocks
+    return marked, [b.text for b in blocks], [b.link for b in blocks]
+
 
+def whole_runs(blocks: list[str], links: list[bool]) -> list[tuple[int, int]]:
+    """First and last block of the runs to compare.
+
+    They are the shortest runs of whole blocks with ``SHARED_TOKENS`` tokens that begin or end at each
+    block. Every longer run that pages share is covered by such runs. A short link, such as a menu
+    item, is a run of its own.
+    """
+    sizes = np.array([len(b.split()) for b in blocks], np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    last = np.searchsorted(ends, starts + SHARED_TOKENS).tolist()
+    first = (np.searchsorted(starts, ends - SHARED_TOKENS, side="right") - 1).tolist()
+    runs = {(i, j) for i, j in enumerate(last) if j < len(blocks)} | {(i, j) for j, i in enumerate(first) if i >= 0}
+    return sorted(runs | {(i, i) for i, link in enumerate(links) if link})
 
-def _suffixes(words: list[str], marked: bool) -> list[int]:
-    """A hash of the first tokens of each suffix of a block; a shorter block has itself alone, or
-    nothing inside an article, where it can be a common heading."""
-    if marked and len(words) < SHARED_TOKENS:
-        return []
-    last = max(1, len(words) - SHARED_TOKENS + 1)
-    hashes = [xxhash.xxh64_intdigest("\0".join(words[i:i + SHARED_TOKENS])) for i in range(last)]
-    return np.array(hashes, np.uint64).view(np.int64).tolist()
+
+def _digests(values: list[str | bytes]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(v) for v in values], np.uint64).view(np.int64)
+
+
+def compared_runs(site: str, blocks: list[str], links: list[bool]) -> tuple[np.ndarray, list[int | None], list[int], list[int]]:
+    """Hash, main text's hash, first and last block of each run of a page.
+
+    The main text is the longest block outside the run. It is None if it is much shorter than the run:
+    then the run can be the main text itself, as where a host shows one article on several pages.
+    """
+    runs = whole_runs(blocks, links)
+    own = _digests(blocks)
+    by_length = sorted(dict(zip(own.tolist(), blocks)).items(), key=lambda b: (-len(b[1]), b[0]))
+    mains = []
+    for i, j in runs:
+        within = set(own[i:j + 1].tolist())
+        main, text = next((b for b in by_length if b[0] not in within), (None, ""))
+        mains.append(main if len(text) >= MAIN_SHARE * sum(len(b) for b in blocks[i:j + 1]) else None)
+    return _digests([site.encode() + own[i:j + 1].tobytes() for i, j in runs]), mains, [i for i, _ in runs], [j for _, j in runs]
 
 
 def _host(url: str | None) -> str:
@@ -136,54 +203,40 @@ def _host(url: str | None) -> str:
         return ""
 
 
-def unique_runs(blocks: list[str], marked: bool, shared: set[int]) -> list[str]:
-    """The blocks without the token runs whose suffixes are ``shared``; all of them if an article would be empty."""
-    kept = []
-    for words in map(str.split, blocks):
-        covered = {k for i, h in enumerate(_suffixes(words, marked)) if h in shared for k in range(i, i + SHARED_TOKENS)}
-        kept.append(" ".join(w for i, w in enumerate(words) if i not in covered))
-    return [k for k in kept if k] or (blocks if marked else [])
-
-
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page, its blocks joined by line breaks.
 
-    A null or empty page has an empty text. A run is furniture if it stands on at least
-    ``LEAST_PAGES`` pages and ``LEAST_SHARE`` of the host's pages. Pages count once for each
-    different main text, which is the longest block besides the run's own.
+    A null or empty page has an empty text. A run is furniture once ``LEAST_PAGES`` pages of the host
+    with different main texts have it. Articles are compared with articles only, and one is never
+    removed as a whole.
     """
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            parsed = [page_blocks(h) for h in frame["html"]]
-            sites = [xxhash.xxh64_intdigest(f"{m} {_host(u)}") for (m, _), u in zip(parsed, frame["url"])]
-            yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "site": np.array(sites, np.uint64).view(np.int64),
-                                "marked": [m for m, _ in parsed], "text": ["\n".join(b) for _, b in parsed]})
-
-    def suffixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = []
-            for site, marked, text in zip(frame["site"], frame["marked"], frame["text"]):
-                blocks = text.split("\n") if text else []
-                longest = [*sorted(set(blocks), key=lambda b: (-len(b), b))[:2], "", ""]
-                first, second = np.array([xxhash.xxh64_intdigest(b) for b in longest[:2]], np.uint64).view(np.int64).tolist()
-                found += [(h, second if b == longest[0] else first, site) for b in set(blocks) for h in _suffixes(b.split(), marked)]
-                if len(found) >= BATCH_ROWS:
-                    yield pd.DataFrame(found, columns=["run", "main", "site"], dtype="int64")
-                    found = []
-            yield pd.DataFrame(found, columns=["run", "main", "site"], dtype="int64")
+            rows = []
+            for page_id, url, html in zip(frame["page_id"], frame["url"], frame["html"]):
+                marked, blocks, links = page_blocks(html)
+                rows.append((page_id, url, marked, "\n".join(blocks), *compared_runs(f"{marked} {_host(url)} ", blocks, links)))
+            yield pd.DataFrame(rows, columns=["page_id", "url", "marked", "text", "run", "main", "first", "last"]).astype({"page_id": "Int64"})
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [text if shared is None else "\n".join(unique_runs(text.split("\n"), marked, set(shared)))
-                     for marked, text, shared in zip(frame["marked"], frame["text"], frame["shared"])]
+            texts = []
+            for text, marked, spans in zip(frame["text"], frame["marked"], frame["spans"]):
+                if spans is not None:
+                    gone = {k for s in spans for k in range(s["first"], s["last"] + 1)}
+                    kept = [b for i, b in enumerate(text.split("\n")) if i not in gone]
+                    text = "\n".join(kept) if kept or not marked else text
+                texts.append(text)
             yield pd.DataFrame({"page_id": frame["page_id"].astype("Int64"), "url": frame["url"], "text": texts})
 
-    parsed = save_shared(pages.select("page_id", "url", "html").mapInPandas(
-        parse, "page_id long, url string, site long, marked boolean, text string"), "pages")
-    sizes = parsed.groupBy("site").agg(F.count(F.lit(1)).alias("size"))
-    runs = parsed.select("site", "marked", "text").mapInPandas(suffixes, "run long, main long, site long")
-    common = runs.groupBy("site", "run").agg(F.count_distinct("main").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
-    shared = save_shared(common.join(sizes, "site").where(F.col("pages") >= LEAST_SHARE * F.col("size"))
-                         .groupBy("site").agg(F.collect_list("run").alias("shared")), "shared")
-    return parsed.join(shared, "site", "left").select("page_id", "url", "marked", "text", "shared").mapInPandas(
+    parsed = pages.select("page_id", "url", "html").mapInPandas(
+        parse, "page_id long, url string, marked boolean, text string, run array<long>, main array<long>, first array<int>, last array<int>")
+    parsed = save_shared(parsed.withColumn("row", F.monotonically_increasing_id()), "pages")
+    mains = parsed.select(F.explode(F.arrays_zip("run", "main")).alias("r")).select("r.*")
+    shared = save_shared(mains.groupBy("run").agg(F.count_distinct("main").alias("pages"))
+                         .where(F.col("pages") >= LEAST_PAGES).select("run"), "shared")
+    runs = parsed.select("row", F.explode(F.arrays_zip("run", "first", "last")).alias("r")).select("row", "r.*")
+    spans = save_shared(runs.join(shared, "run", "left_semi").groupBy("row").agg(
+        F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    return parsed.select("row", "page_id", "url", "marked", "text").join(spans, "row", "left").drop("row").mapInPandas(
         clean, "page_id long, url string, text string")
