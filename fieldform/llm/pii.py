@@ -4,7 +4,7 @@ Mail addresses, IP addresses, payment cards and phone numbers are found by patte
 not enough where a nearby term, such as a name, occurs almost only together with one of them. The
 corpus shows how strongly a term reveals an entity: its disclosure is the pointwise mutual
 information of term and entity as a share of the entity's own information. Terms above the threshold
-are masked as well, in the texts that hold the entity.
+are masked as well, in every text that holds them. So are passwords, keys and tokens.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ PATTERNS = {
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9]){12,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}{4,}+"
-NEAR_CHARS = 60
+# A value counts as a secret if it has letters and digits and such a name stands before it.
+SECRET_NAME = r"""(?i)(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|(?:access|private|secret|auth)[_-]?key|credential)s?["\x27]?\s{0,3}[:=]"""
+SECRET = (r"""(?<![A-Za-z0-9_+/.~-])(?<=""" + SECRET_NAME.replace("(?i)", "(?i:", 1) + r""")\s{0,3}["\x27]?)[A-Za-z0-9_+/.~-]{8,}+={0,2}""")
+TERM = r"\p{L}{2,}+"
+NEAR_CHARS = 400
 LEAST_CONTEXTS = 3
 LEAST_DISCLOSURE = 0.95
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
@@ -75,53 +78,59 @@ def find_entities(documents: DataFrame) -> DataFrame:
     return rows.withColumn("spans", F.concat(*valid)).drop(*[f"_{kind}" for kind in KINDS])
 
 
+def find_secrets(documents: DataFrame) -> DataFrame:
+    """Adds ``secrets``: passwords, keys and tokens that a text gives to a name such as ``token = ...``."""
+    mixed = lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]")
+    found = F.filter(find_spans("text", "r'" + SECRET + "'", "secret"), mixed)
+    return documents.withColumn("secrets", F.when(F.col("text").rlike(SECRET_NAME), found).otherwise(F.expr(f"cast(array() as {SPAN})")))
+
+
+def _words(text: Column | str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
-    """(entity, pattern): for each entity value, a pattern of the terms that give it away.
+    """The distinct ``term`` values that give an entity away.
 
     ``found`` has ``row``, ``text`` and ``spans`` of the texts with personal data. A term counts if it
-    stands near the entity in at least three different surroundings, so copies of one text prove
-    nothing. How often it occurs elsewhere is counted over all documents.
+    stands near the entity in at least three different surroundings, and in at least half as many as
+    texts, so copies of one text prove nothing, edited or not. The term itself is no part of its
+    surroundings. How often it occurs elsewhere is counted over all documents.
     """
     near = found.select("row", "text", F.explode("spans").alias("s")).select(
         "row", F.lower("s.value").alias("entity"),
-        F.expr(f"lower(substring(text, greatest(1, s.start + 1 - {NEAR_CHARS}), least(s.start, {NEAR_CHARS})))").alias("before"),
-        F.expr(f"lower(substring(text, s.end + 1, {NEAR_CHARS}))").alias("after"))
-    words = F.array_distinct(F.concat(*[F.regexp_extract_all(c, F.lit(TERM), F.lit(0)) for c in ("before", "after")]))
-    terms = near.withColumn("words", words).select(
-        "row", "entity", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("surroundings"),
-        F.explode("words").alias("term"))
-    together = save_shared(terms.groupBy("entity", "term").agg(
-        F.count_distinct("row").alias("both"), F.count_distinct("surroundings").alias("contexts"))
-        .where(F.col("contexts") >= LEAST_CONTEXTS), "terms")
-    entities = found.select("row", F.explode("spans.value").alias("value")).groupBy(F.lower("value").alias("entity")).agg(
-        F.count_distinct("row").alias("with_entity"))
-    words_of = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    with_term = (documents.select(F.explode(words_of).alias("term"))
+        F.expr(f"substring(text, greatest(1, s.start + 1 - {NEAR_CHARS}), least(s.start, {NEAR_CHARS}))").alias("before"),
+        F.expr(f"substring(text, s.end + 1, {NEAR_CHARS})").alias("after"))
+    words = near.withColumn("words", F.array_union(_words("before"), _words("after"))).withColumn(
+        "hashes", F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 2))
+    terms = words.select("row", "entity", "hashes", F.explode("words").alias("term"))
+    others = F.when(F.get("hashes", F.lit(0)) == F.xxhash64("term"), F.get("hashes", F.lit(1))).otherwise(F.get("hashes", F.lit(0)))
+    by_text = terms.groupBy("entity", "term", "row").agg(F.min(others).alias("surroundings"))
+    together = save_shared(by_text.groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("both"), F.count_distinct("surroundings").alias("contexts"))
+        .where((F.col("contexts") >= LEAST_CONTEXTS) & (2 * F.col("contexts") >= F.col("both"))), "terms")
+    entities = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity")).groupBy(
+        "entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    with_term = (documents.select(F.explode(_words("text")).alias("term"))
                  .join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
     total = documents.count()
     given_term = F.ln(F.least(F.lit(1.0), F.col("both") / F.col("with_term")))
     disclosure = 1 - given_term / F.ln(F.col("with_entity") / F.lit(float(total + 1)))
     strong = together.join(with_term, "term").join(entities, "entity").where(disclosure >= LEAST_DISCLOSURE)
-    return save_shared(strong.groupBy("entity").agg(F.concat(
-        F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern")), "revealing")
-
-
-def find_private(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",), keep_text: bool = False) -> DataFrame:
-    """The columns in ``keep`` with ``text``, ``spans`` (personal data) and ``terms`` (spans of revealing
-    terms). Unless ``keep_text`` is set, ``text`` is null where a text has neither."""
-    rows = find_entities(documents.select(*keep, *{"text"} - set(keep)))
-    some = F.size("spans") > 0
-    text = F.col("text") if keep_text else F.when(some, F.col("text"))
-    rows = save_shared(rows.select(*[c for c in keep if c != "text"], F.monotonically_increasing_id().alias("row"), "spans",
-                                   text.alias("text")), "private")
-    found = rows.where(some)
-    patterns = revealing_terms(found.select("row", "text", "spans"), documents)
-    own = (found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-           .join(patterns, "entity").groupBy("row").agg(F.array_join(F.sort_array(F.collect_set("pattern")), "|").alias("pattern")))
-    given = save_shared(found.select("row", "text").join(own, "row").select("row", find_spans("text", "pattern", "term").alias("terms")), "given")
-    none = F.expr(f"cast(array() as {SPAN})")
-    judged = found.join(given, "row", "left").withColumn("terms", F.coalesce("terms", none))
-    return judged.unionByName(rows.where(~some).withColumn("terms", none)).drop("row")
+    return save_shared(strong.select("term").distinct(), "revealing")
+
+
+def find_private(documents: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns in ``keep`` with ``text`` (null becomes empty), ``spans`` (personal data) and ``terms``
+    (spans of secrets and then of revealing terms, which count in every text that holds them)."""
+    rows = find_secrets(find_entities(documents.select(*keep, *{"text"} - set(keep))))
+    rows = save_shared(rows.withColumn("row", F.monotonically_increasing_id()), "private")
+    revealing = revealing_terms(rows.where(F.size("spans") > 0).select("row", "text", "spans"), rows.select("text"))
+    own = rows.select("row", F.explode(_words("text")).alias("term")).join(revealing, "term", "left_semi").groupBy("row").agg(F.concat(
+        F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
+    given = rows.join(save_shared(own, "own-terms"), "row", "left")
+    terms = F.when(F.col("pattern").isNotNull(), find_spans("text", "pattern", "term")).otherwise(F.expr(f"cast(array() as {SPAN})"))
+    return given.withColumn("terms", F.concat("secrets", terms)).drop("row", "secrets", "pattern")
 
 
 def mask(text: str, spans: str) -> Column:
@@ -133,7 +142,8 @@ def mask(text: str, spans: str) -> Column:
 
 
 def sanitise(documents: DataFrame) -> DataFrame:
-    """The documents with personal data and revealing terms masked in ``text``; null text becomes empty."""
-    private = find_private(documents, tuple(documents.columns), keep_text=True)
-    changed = F.when(F.size("spans") > 0, mask("text", "concat(spans, terms)")).otherwise(F.col("text"))
-    return private.withColumn("text", changed).select(documents.columns)
+    """The documents with personal data, secrets and revealing terms masked in ``text``; null text becomes empty."""
+    rest = F.struct(F.lit(True), *[c for c in documents.columns if c != "text"]).alias("rest")  # keeps clashing names apart
+    private = find_private(documents.select(rest, "text"), ("rest",))
+    masked = F.when(F.size("spans") + F.size("terms") > 0, mask("text", "concat(spans, terms)")).otherwise(F.col("text"))
+    return private.select(*[(masked if c == "text" else F.col("rest")[c]).alias(c) for c in documents.columns])

@@ -72,13 +72,13 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sanitise_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document holds personal data, and terms that reveal it."""
+    """Where each document holds personal data, secrets, and terms that reveal a person."""
     rows = pii.find_private(read_table(spark, tables_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     of = lambda kind: lambda s: s["kind"] == kind
     counts = [F.size(F.filter("spans", of(kind))).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return rows.select("doc_id", *counts, F.sha2(listed(F.col("spans")), 256).alias("base_sha256"),
-                       listed(F.concat("spans", "terms")).alias("spans"))
+                       listed(F.concat("spans", "terms")).alias("spans"), (F.size("spans") + F.size("terms")).cast("long").alias("n_spans"))
 
 
 def link_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
