@@ -9,21 +9,16 @@ never changed, and a replayed micro-batch gives the same result.
   watermark, so rows arriving months late still count toward their own day; each micro-batch
   appends the keys it changed with their new totals and the batch id, and the current table is
   the newest total per key (a replayed batch repeats identical rows).
-* :func:`start_wide_merge` keeps a stored wide table with the latest upload per response (later
-  ``created``, then larger ``cce_id``). A batch writes the parts of the table it touches into a new
-  folder; one small file then names the folders in use, so a stop leaves the old table or the new
-  one. Merging a batch again, or an older upload that comes late, changes nothing.
+* :func:`start_wide_merge` appends wide rows to a plain Parquet table, of which :func:`current_wide`
+  shows the latest upload per response (later ``created``, then larger ``cce_id``). Merging a batch
+  again, or an older upload that comes late, changes nothing there.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from fieldform.functions.json import is_json_object
 from fieldform.operators import extract, pivot
@@ -104,48 +99,13 @@ def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ---- wide table kept current by response -------------------------------------------------------
 
-MERGE_STATE = "sequence long, parts array<string>, columns string"
-
-
-def _merge_state(spark: SparkSession, out_dir: str) -> Row:
-    """The newest state: the folder that holds each part now (null: no rows yet), and the table's schema."""
-    return spark.read.schema(MERGE_STATE).parquet(f"{out_dir}/states").orderBy(F.col("sequence").desc()).first()
-
-
-def _add_merge_state(spark: SparkSession, out_dir: str, sequence: int, parts: list[str | None], columns: str | None) -> None:
-    state = spark.createDataFrame([(sequence, parts, columns)], MERGE_STATE)
-    state.coalesce(1).write.mode("append").parquet(f"{out_dir}/states")
-
-
 def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, checkpoint_dir: str,
-                     available_now: bool = True, parts: int = 32) -> StreamingQuery:
-    """Merge the wide rows of every arriving micro-batch into the stored table.
-
-    The table is cut into ``parts`` by a hash of the response; choose so many that one part fits a
-    task. The number is fixed by the table's first batch. Only parts that a batch touches are written
-    anew. Replaced folders stay, for readers that still use them, and can be removed when no state
-    in use names them.
-    """
+                     available_now: bool = True) -> StreamingQuery:
+    """Add the wide rows of every arriving micro-batch to a stored Parquet table; see :func:`current_wide`."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = _merge_state(spark, out_dir)
-        held = list(state.parts)
-        part = F.pmod(F.xxhash64("response_id"), F.lit(len(held))).cast("int")
-        touched = [r.part for r in batch.select(part.alias("part")).distinct().collect()]
         ext = extract.submissions_to_extract(spread(latest_uploads(batch), batch), spec)
-        rows = wide = pivot.wide_from_extract(ext, spec, by="question")
-        replaced = [f"{out_dir}/{held[p]}" for p in touched if held[p]]
-        if replaced:
-            rows = wide.unionByName(spark.read.schema(wide.schema).parquet(*replaced))
-        newest = Window.partitionBy("part", "response_id").orderBy(latest_upload_order().desc())
-        version = f"rows/{uuid.uuid4().hex}"
-        (rows.withColumn("part", part).repartition("part").withColumn("_nth", F.row_number().over(newest))
-         .where("_nth = 1").drop("_nth").write.partitionBy("part").parquet(f"{out_dir}/{version}"))
-        for p in touched:
-            held[p] = f"{version}/part={p}"
-        _add_merge_state(spark, out_dir, state.sequence + 1, held, wide.schema.json())
-
-    _add_merge_state(stream.sparkSession, out_dir, 0, [None] * parts, None)
+        pivot.wide_from_extract(ext, spec, by="question").write.mode("append").parquet(f"{out_dir}/wide")
+
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint_dir}/wide_merge")
     return trigger(writer, available_now).start()
 
@@ -153,14 +113,11 @@ def start_wide_merge(stream: DataFrame, spec: Questionnaire, out_dir: str, check
 def current_wide(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per response: its latest upload's wide row (later created, then larger cce_id).
 
-    A plain read of the parts that the newest state names.
+    Replaced uploads and copies are dropped in each task before the shuffle.
     """
-    state = _merge_state(spark, out_dir)
-    if state.columns is None:
-        raise ValueError("no batch has been merged yet")
-    schema = StructType.fromJson(json.loads(state.columns))
-    paths = [f"{out_dir}/{p}" for p in state.parts if p]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    newest = Window.partitionBy("response_id").orderBy(latest_upload_order().desc())
+    rows = spark.read.parquet(f"{out_dir}/wide")
+    return rows.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1").drop("_nth")
 
 
 def run_to_completion(queries: list[StreamingQuery] | StreamingQuery, timeout_s: int | None = None) -> None:

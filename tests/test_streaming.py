@@ -84,11 +84,24 @@ def test_merging_again_or_late_changes_nothing(spark, small_dir, scratch):
     states = []
     for n, part in enumerate(("newer", "older", "newer")):
         stream = streams.submissions_stream(spark, f"{run}/{part}")
-        streams.run_to_completion(streams.start_wide_merge(stream, spec, f"{run}/out", f"{run}/chk{n}", parts=4))
+        streams.run_to_completion(streams.start_wide_merge(stream, spec, f"{run}/out", f"{run}/chk{n}"))
         states.append(sorted(map(str, streams.current_wide(spark, f"{run}/out").collect())))
     assert len(states[0]) == latest.count() and states[0] == states[1] == states[2]
 
 
+def test_a_merge_stopped_midway_is_made_good(spark, small_dir, scratch):
+    """A stop can leave some files of a batch behind; the batch then runs again on the same checkpoints."""
+    spec = spec_from_tables(spark, small_dir)
+    run = tempfile.mkdtemp(prefix="stopped-", dir=scratch)
+    start = lambda out, chk: streams.run_to_completion(streams.start_wide_merge(
+        streams.submissions_stream(spark, f"{small_dir}/submissions.parquet"), spec, out, chk))
+    start(f"{run}/whole", f"{run}/a")
+    spark.read.parquet(f"{run}/whole/wide").where("hash(cce_id) % 3 = 0").write.parquet(f"{run}/out/wide")
+    start(f"{run}/out", f"{run}/b")
+    whole, again = (sorted(map(str, streams.current_wide(spark, f"{run}/{name}").collect())) for name in ("whole", "out"))
+    assert whole and whole == again
+
+
 def test_a_table_may_be_one_file_or_a_folder(spark, small_dir, arriving):
     folder, second, rows = arriving
     second()
