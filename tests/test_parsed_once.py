@@ -10,3 +10,7 @@ def parses(df) -> int:
 
 def test_failures_per_question(spark, small_dir):
     assert parses(audit_queries.audit_failures_by_question(spark, small_dir)) == 1
+
+
+def test_preview_of_failures(spark, small_dir):
+    assert parses(audit_queries.audit_failure_preview(spark, small_dir)) == 1
