@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import (
-    distinct_key_count, is_json_object, nested_object, object_text, strict_members, variant_text,
+    distinct_key_count, is_json_object, strict_members, variant_member, variant_text,
 )
+from fieldform.operators.computed import with_computed, with_members
 from fieldform.spec import Questionnaire
 
 MULTI_SELECT_BASES = ("q_type_coffee_sourced", "q_coffee_form", "q_recieve_coffee_from")
@@ -55,8 +56,9 @@ def candidate_fields(submissions: DataFrame) -> DataFrame:
     key keeps its last value, at either level.
     """
     members = ("name", "phone", "id_number")
-    candidate = nested_object(object_text(F.col("responses")), "q_candidate_info", members)
-    return submissions.select("cce_id", *[variant_text(candidate[m]).alias(f"candidate_{m}") for m in members])
+    parsed = with_members(submissions, ["q_candidate_info"]).select("cce_id", "_doc")
+    found = with_computed(parsed, {m: variant_member(F.col("_doc.q_candidate_info"), m) for m in members})
+    return found.select("cce_id", *[variant_text(F.col(m)).alias(f"candidate_{m}") for m in members])
 
 
 def multi_select_keys(spec: Questionnaire) -> list[str]:

@@ -1,6 +1,6 @@
 """Answer documents are the largest part of an upload: a query parses each of them once."""
 
-from fieldform.plans import audit_queries
+from fieldform.plans import audit_queries, submission_queries
 
 
 def parses(df) -> int:
@@ -14,3 +14,7 @@ def test_failures_per_question(spark, small_dir):
 
 def test_preview_of_failures(spark, small_dir):
     assert parses(audit_queries.audit_failure_preview(spark, small_dir)) == 1
+
+
+def test_candidate_fields(spark, small_dir):
+    assert parses(submission_queries.extract_candidate_fields(spark, small_dir)) == 1
