@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fieldform.operators.fieldwork import EARTH_RADIUS_KM, great_circle_km, valid_places
+from fieldform.operators.fieldwork import EARTH_RADIUS_KM, great_circle_km, latest_places
 from fieldform.operators.pairing import pairs_by_key
 from fieldform.operators.respondents import latest_uploads
 from fieldform.sources.tables import save_shared
@@ -63,7 +63,7 @@ def nearby_businesses(submissions: DataFrame, metres: float = NEARBY_METRES) ->
     the poles are places like any other. A point stands in every cube within half the distance, one to eight.
     The middle between two near points is in a cube that both stand in, and the pair counts there alone.
     """
-    places = valid_places(latest_uploads(submissions), ["cce_id"])
+    places = latest_places(submissions, ["cce_id"])
     lat, lon, radius = F.radians("latitude"), F.radians("longitude"), EARTH_RADIUS_KM * 1000
     points = places.withColumns({"x": radius * F.cos(lat) * F.cos(lon), "y": radius * F.cos(lat) * F.sin(lon), "z": radius * F.sin(lat)})
     reach, width = metres / 2 + 0.01, 2 * metres  # a centimetre for rounding

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldform.functions.json import (
-    is_json_object, let_last_key_win, nested_object, object_text, variant_is_number, variant_is_string, variant_present, variant_text,
-    variant_type,
+    is_json_object, let_last_key_win, variant_is_number, variant_is_string, variant_member, variant_present, variant_text, variant_type,
 )
 from fieldform.functions.numbers import lenient_number
 from fieldform.functions.text import strip_text
 from fieldform.operators.audit import judged
-from fieldform.operators.respondents import latest_uploads, selected_categories_from_payload
+from fieldform.operators.computed import with_computed, with_members
+from fieldform.operators.respondents import latest_of_each, latest_uploads, selected_categories_from_payload
 from fieldform.sources.tables import save_shared
 from fieldform.spec import Questionnaire
 
@@ -38,10 +38,9 @@ def business_answers(submissions: DataFrame, spec: Questionnaire, answers: dict[
     latest = latest_uploads(submissions)
     suffixes = [c.suffix for c in spec.categories]
     keys = [key.format(s=s) for s in suffixes for key in answers.values()]
-    doc = F.from_json(object_text(F.col("responses")), "struct<" + ",".join(f"`{k}`:variant" for k in keys) + ">")
     own = F.array(*[F.struct(F.lit(s).alias("suffix"), *[F.col("_doc")[key.format(s=s)].alias(name)
                                                          for name, key in answers.items()]) for s in suffixes])
-    details = latest.select("cce_id", doc.alias("_doc")).select("cce_id", F.inline(own))
+    details = with_members(latest, keys).select("cce_id", F.inline(own))
     return selected_categories_from_payload(latest, spec).join(details, ["cce_id", "suffix"])
 
 
@@ -90,12 +89,18 @@ def with_previous(rows: DataFrame, group: str, order: list[str], carried: list[s
     return before.select(*rows.columns, F.when(previous[group] == F.col(group), previous).alias("previous"))
 
 
-def valid_places(submissions: DataFrame, carried: list[str]) -> DataFrame:
-    """The ``carried`` columns with ``latitude`` and ``longitude``, of submissions whose GPS answer is a place on earth."""
-    place = nested_object(object_text(F.col("responses")), "q_vca_gps", ["latitude", "longitude"])
-    read = submissions.select(*carried, place.alias("_place")).select(
-        *carried, *[lenient_number(variant_text(F.col("_place")[name])).alias(name) for name in ("latitude", "longitude")])
-    return read.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+def latest_places(submissions: DataFrame, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns with ``latitude`` and ``longitude``, of each response's latest upload if its GPS answer is
+    a place on earth. Places are read before the latest upload is sought, so that no document is shuffled."""
+    names = ("latitude", "longitude")
+    kept = list(dict.fromkeys(["response_id", "created", "cce_id", *carried]))
+    read = with_members(submissions, ["q_vca_gps"]).select(*kept, "_doc")
+    for step in (lambda name: variant_member(F.col("_doc.q_vca_gps"), name), lambda name: variant_text(F.col(name)),
+                 lambda name: lenient_number(F.col(name))):
+        read = with_computed(read, {f"_{name}": step(name) for name in names}).select(
+            *kept, "_doc", *[F.col(f"_{name}").alias(name) for name in names])
+    return latest_of_each(read.select(*kept, *names)).where(
+        "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").select(*carried, *names)
 
 
 def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
@@ -108,10 +113,9 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
 
 def travel_speeds(submissions: DataFrame) -> DataFrame:
     """Gap, distance and speed between consecutive interviews of an enumerator."""
-    timed = latest_uploads(submissions).where(
-        "submitted_by_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL AND end_time >= start_time")
-    placed = valid_places(timed, ["cce_id", "submitted_by_id", "start_time", "end_time"])
-    rows = with_previous(placed, "submitted_by_id", ["start_time", "cce_id"], ["cce_id", "end_time", "latitude", "longitude"])
+    placed = latest_places(submissions, ["cce_id", "submitted_by_id", "start_time", "end_time"])
+    timed = placed.where("submitted_by_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL AND end_time >= start_time")
+    rows = with_previous(timed, "submitted_by_id", ["start_time", "cce_id"], ["cce_id", "end_time", "latitude", "longitude"])
     rows = rows.where("previous IS NOT NULL")
     micros = lambda c: F.unix_micros(c.cast("timestamp"))
     gap = (micros(F.col("start_time")) - micros(F.col("previous.end_time"))) / 1e6

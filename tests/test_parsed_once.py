@@ -1,5 +1,6 @@
 """Answer documents are the largest part of an upload: a query parses each of them once."""
 
+from fieldform.operators import fieldwork
 from fieldform.plans import audit_queries, submission_queries
 
 
@@ -18,3 +19,11 @@ def test_preview_of_failures(spark, small_dir):
 
 def test_candidate_fields(spark, small_dir):
     assert parses(submission_queries.extract_candidate_fields(spark, small_dir)) == 1
+
+
+def test_places(spark, small_dir):
+    """The one shuffle, which picks the latest upload, carries no documents."""
+    places = fieldwork.latest_places(submission_queries.submissions(spark, small_dir), ["cce_id"])
+    assert parses(places) == 1
+    shuffled = places._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in shuffled
