@@ -126,10 +126,9 @@ def csv_dump_audit_job(spark: SparkSession, tables_dir: str, stamp: str | None =
     each upload fails (null when out of scope). The failure log is saved as CSV, nothing when empty."""
     out = new_run_dir(spark, "csv_dump_audit", stamp or run_stamp())
     write_csv(submissions(spark, tables_dir), f"{out}/dump")
-    dump = read_text_csv(spark, f"{out}/dump")
-    audit.judged(dump).write.parquet(f"{out}/judged")
+    audit.judged(read_text_csv(spark, f"{out}/dump")).write.parquet(f"{out}/judged")
     judged = spark.read.parquet(f"{out}/judged")
-    write_csv(audit.failure_log(judged, dump), f"{out}/failed_checks_csv", skip_empty=True)
+    write_csv(audit.failure_log(judged, judged), f"{out}/failed_checks_csv", skip_empty=True)
     return judged.select("cce_id", "in_scope", F.col("failures.question").alias("failed_questions"))
 
 

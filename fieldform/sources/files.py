@@ -2,7 +2,8 @@
 
 CSV dumps are read as all-text: only an empty field is null and the text ``NA`` stays text;
 quoted fields may span lines. Writers keep leading and trailing spaces (Spark's CSV writer
-trims by default) and quote fields with quotes or line breaks.
+trims by default) and quote fields with quotes or line breaks. A file whose fields may span lines
+can't be split, so one task reads it whole; writers start a new file after ``RECORDS_PER_FILE``.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+RECORDS_PER_FILE = 10_000
+
 CSV_READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
@@ -26,6 +29,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "maxRecordsPerFile": str(RECORDS_PER_FILE),
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
 

@@ -50,3 +50,11 @@ def test_jdbc_query_single_and_parallel(spark, small_dir):
                            lower_bound=bounds[0], upper_bound=bounds[1], num_partitions=4)
     assert many.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in many.collect()) == want
+
+
+def test_large_dumps_are_many_files(spark, scratch):
+    """A dump file is read by one task, so its size must not grow with the table."""
+    path = f"{scratch}/many_files"
+    write_csv(spark.range(25_000).coalesce(1), path)
+    written = read_text_csv(spark, path)
+    assert len(written.inputFiles()) == 3 and written.distinct().count() == 25_000
