@@ -27,3 +27,9 @@ def test_places(spark, small_dir):
     assert parses(places) == 1
     shuffled = places._jdf.queryExecution().sparkPlan().toString()
     assert "Join" not in shuffled
+
+
+def test_journeys_shuffle_no_documents(spark, small_dir):
+    places = fieldwork.latest_places(submission_queries.submissions(spark, small_dir), ["cce_id", "submitted_by_id", "start_time", "end_time"])
+    window = places._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert parses(places) == 1 and "Window" in window and "responses" not in window and "_doc" not in window
