@@ -39,7 +39,7 @@ def list_items(c: Column) -> Column:
     empty = F.array().cast("array<string>")
     return (
         F.when(t.isNull() | (t == ""), empty)
-        .when((first == "[") & as_array.isNotNull(), _string_items(as_array))
+        .when(first == "[", F.coalesce(_string_items(as_array), F.array(t)))
         .when(first.isin('"', "'") & wrapped.isNotNull() & (F.size(wrapped) == 1), _string_items(wrapped))
         .when((first == "{") & is_object, empty)
         .otherwise(F.array(t))

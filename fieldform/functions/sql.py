@@ -92,7 +92,7 @@ def list_items(x: str) -> str:
     wrapped = f"from_json(concat('[', {x}, ']'), 'array<variant>')"
     first = f"substring({x}, 1, 1)"
     return (f"CASE WHEN {x} IS NULL OR {x} = '' THEN {EMPTY_STRINGS} "
-            f"WHEN {first} = '[' AND {as_array} IS NOT NULL THEN {_string_items(as_array)} "
+            f"WHEN {first} = '[' THEN coalesce({_string_items(as_array)}, array({x})) "
             f"WHEN {first} IN ('\"', '\\'') AND {wrapped} IS NOT NULL AND size({wrapped}) = 1 THEN {_string_items(wrapped)} "
             f"WHEN {first} = '{{' AND {json_object_test(x)} THEN {EMPTY_STRINGS} "
             f"ELSE array({x}) END")

@@ -1,5 +1,8 @@
 """Answer documents are the largest part of an upload: a query parses each of them once."""
 
+from pyspark.sql import functions as F
+
+from fieldform.functions.json import strict_members
 from fieldform.operators import fieldwork
 from fieldform.plans import audit_queries, submission_queries
 
@@ -33,3 +36,8 @@ def test_journeys_shuffle_no_documents(spark, small_dir):
     places = fieldwork.latest_places(submission_queries.submissions(spark, small_dir), ["cce_id", "submitted_by_id", "start_time", "end_time"])
     window = places._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
     assert parses(places) == 1 and "Window" in window and "responses" not in window and "_doc" not in window
+
+
+def test_extracted_members(spark, small_dir):
+    rows = submission_queries.submissions(spark, small_dir)
+    assert parses(rows.select(strict_members(F.col("responses"), "q_vca_age:string").alias("answers"))) == 1
